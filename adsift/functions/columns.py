@@ -72,7 +72,7 @@ def digest_to_id(md5) -> Column:
 def yyyymmdd_to_date(s) -> Column:
     """Parse exactly eight digits as a calendar date; NULL when not a real date."""
     s = col(s)
-    return F.when(s.rlike("^[0-9]{8}$"), F.try_to_date(s, F.lit("yyyyMMdd")))
+    return F.when(s.rlike("^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
 
 
 def batch_date(csv_file) -> Column:
