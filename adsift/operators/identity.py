@@ -170,8 +170,7 @@ def match_or_register(items: DataFrame, index: DataFrame, order: list, max_round
     """
     spark = items.sparkSession
     entries = index_entries(index)
-    ranked = global_rank(items.select("file_md5", "features", "n", *[c for c in order if isinstance(c, str)]),
-                         order, "_rank")
+    ranked = global_rank(items, order, "_rank")
     ranked = cut_lineage(ranked)
     by_index = best_entry(ranked.select("file_md5", "features", "n"), entries, "file_md5",
                           sample_min, reference_min).select("file_md5", "meta_id")

@@ -195,6 +195,40 @@ def match_retry_dispatch(requests: DataFrame, as_of=None, active_seconds=S.MATCH
     return match_task_fields(requests.join(chosen, "id", "left_semi"), with_feature_dir=True)
 
 
+def required_keys(queue: str) -> tuple:
+    if queue in ("fetch", "fetch_retry"):
+        return S.FETCH_KEYS
+    if queue == "match":
+        return S.MATCH_KEYS
+    return S.MATCH_RETRY_KEYS
+
+
+def missing_keys(body, keys) -> F.Column:
+    """Required keys absent from a JSON object body, sorted; NULL when the body is not a JSON object."""
+    present = F.json_object_keys(C.col(body))
+    return F.when(present.isNotNull(), F.array_sort(F.array_except(F.array(*[F.lit(k) for k in keys]), present)))
+
+
+def validate_tasks(messages: DataFrame, queues=("fetch", "fetch_retry")) -> DataFrame:
+    """Fetch task records checked for their seven required keys (presence only)."""
+    recs = messages.where(F.col("queue").isin(*queues)).dropDuplicates(["queue", "msg_offset"])
+    miss = missing_keys("body", S.FETCH_KEYS)
+    return recs.select("queue", "msg_offset", (F.coalesce(F.size(miss) == 0, F.lit(False))).alias("valid"),
+                       miss.alias("missing"))
+
+
+def scan_days(requests: DataFrame, days=None) -> DataFrame:
+    """Requests of one day, a list of days, or every day when ``days`` is empty.
+
+    The filter is on the partition column of a day-partitioned table, so
+    only the chosen days are read.
+    """
+    r = requests
+    if days:
+        r = r.where(F.col("url_date").isin([F.lit(d).cast("date") for d in days]))
+    return r.select("id", "url_date", "csv_file", "csv_file_number", "status", "match_meta")
+
+
 # ---------------------------------------------------------------- claims
 
 def claim(requests: DataFrame, selected_ids: DataFrame, kind: str) -> DataFrame:
@@ -304,3 +338,11 @@ def match_retry_dispatch_job(spark: SparkSession, root: str) -> DataFrame:
 
 def claim_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return claim_requests(_req(spark, root), "first")
+
+
+def validate_tasks_job(spark: SparkSession, root: str) -> DataFrame:
+    return validate_tasks(read_table(spark, root, "task_messages"))
+
+
+def scan_days_job(spark: SparkSession, root: str) -> DataFrame:
+    return scan_days(_req(spark, root))
