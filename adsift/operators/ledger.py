@@ -84,9 +84,9 @@ def pending_files(ledger: DataFrame) -> DataFrame:
 
 
 PENDING_FILES_SQL = """
-SELECT daily, status, list_sort(list_distinct(list_filter(coalesce(files, []), x -> NOT list_contains(coalesce(im_files, []), x)))) AS pending
+SELECT daily, status, list_sort(list_distinct(list_filter(coalesce(files, []), lambda x: NOT list_contains(coalesce(im_files, []), x)))) AS pending
 FROM input_ledger
-WHERE len(list_filter(coalesce(files, []), x -> NOT list_contains(coalesce(im_files, []), x))) > 0
+WHERE len(list_filter(coalesce(files, []), lambda x: NOT list_contains(coalesce(im_files, []), x))) > 0
 """
 
 

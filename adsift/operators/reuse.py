@@ -171,7 +171,9 @@ def digest_donors(requests: DataFrame) -> DataFrame:
     """Lowest-id searched row with an identifier, per digest."""
     return requests.where((F.col("status") == "query_success") & F.col("match_meta").isNotNull()
                           & F.col("file_md5").isNotNull()) \
-        .groupBy("file_md5").agg(F.min_by(F.struct(F.col("id").alias("donor_id"), "match_meta", "feature_dir"), "id")
+        .groupBy("file_md5").agg(F.min_by(F.struct(F.col("id").alias("donor_id"), "match_meta", "feature_dir"),
+                                          # Ties on a repeated id prefer the row with stored features.
+                                          F.struct("id", F.col("feature_dir").isNull(), "feature_dir", "match_meta"))
                                  .alias("_d")) \
         .select("file_md5", "_d.donor_id", "_d.match_meta", "_d.feature_dir")
 
@@ -184,8 +186,9 @@ def reuse_by_digest(requests: DataFrame) -> DataFrame:
 
 
 REUSE_BY_DIGEST_SQL = """
-WITH d AS (SELECT file_md5, arg_min(id, id) AS donor_id, arg_min(match_meta, id) AS match_meta,
-                  arg_min(feature_dir, id) AS feature_dir
+WITH d AS (SELECT file_md5, min(id) AS donor_id,
+                  arg_min_null(match_meta, (id, feature_dir IS NULL, feature_dir, match_meta)) AS match_meta,
+                  arg_min_null(feature_dir, (id, feature_dir IS NULL, feature_dir, match_meta)) AS feature_dir
            FROM url_requests WHERE status = 'query_success' AND match_meta IS NOT NULL AND file_md5 IS NOT NULL
            GROUP BY file_md5)
 SELECT r.id, d.donor_id, d.match_meta, d.feature_dir
