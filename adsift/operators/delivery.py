@@ -26,11 +26,6 @@ from adsift.functions import columns as C
 from adsift.sources.tables import read_table
 
 REQUEST_REPORT_HEADER = ["ad_idc", "url", "filename", "publisher_name", "metaID"]
-CSV_OPTIONS = {
-    "header": "true", "sep": ",", "quote": '"', "escape": '"', "lineSep": "\r\n", "nullValue": "",
-    "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,21 +34,42 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def csv_field(c) -> F.Column:
+    """One field in the standard dialect: quoted only when it holds a comma, quote or line break."""
+    v = F.coalesce(F.col(c).cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(v.rlike('[,"\r\n]'), quoted).otherwise(v)
+
+
+def csv_record(columns: list[str]) -> F.Column:
+    return F.concat_ws(",", *[csv_field(c) for c in columns])
+
+
 def export_grouped_csv(df: DataFrame, out_root: str, dir_col: str, name_col: str, order: list,
                        columns: list[str], compression: str = "gzip") -> list[str]:
     """Write one CSV per (``dir_col``, ``name_col``) group under ``out_root``.
 
-    Rows are written in ``order`` with a header of ``columns``.  Returns the
-    relative paths written.  ``compression`` is ``gzip`` (the default) or ``none``.
+    Rows are written in ``order`` after a header of ``columns``.  Records are
+    formatted with built-in expressions and written as text, so values keep
+    their bytes exactly.  Returns the relative paths written.
+    ``compression`` is ``gzip`` (the default) or ``none``.
     """
     spark = df.sparkSession
     staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     target = F.concat_ws("/", F.col(dir_col), F.col(name_col))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    out = df.withColumn("_target", target)
-    out = out.repartition("_target").sortWithinPartitions("_target", *order_cols).select("_target", *columns)
-    out.write.option("compression", compression).options(**CSV_OPTIONS) \
-        .option("maxRecordsPerFile", 0).partitionBy("_target").csv(staging)
+    data = df.withColumn("_target", target).withColumn("_h", F.lit(1))
+    sort_keys = [f"_o{i}" for i in range(len(order_cols))]
+    for k, c in zip(sort_keys, order_cols):
+        data = data.withColumn(k, c)
+    data = data.select("_target", "_h", *sort_keys, csv_record(columns).alias("value"))
+    header = data.select("_target").distinct().select(
+        "_target", F.lit(0).alias("_h"), *[F.lit(None).alias(k) for k in sort_keys],
+        F.lit(",".join(columns)).alias("value"))
+    out = data.unionByName(header, allowMissingColumns=True)
+    out = out.repartition("_target").sortWithinPartitions("_target", "_h", *sort_keys).select("_target", "value")
+    out.write.option("compression", compression).option("lineSep", "\r\n") \
+        .option("maxRecordsPerFile", 0).partitionBy("_target").text(staging)
     fs, root = _fs(spark, staging)
     written = []
     jvm = spark._jvm
