@@ -99,9 +99,13 @@ def fallback_url(url, extensions=S.FALLBACK_EXTENSIONS) -> Column:
     u = col(url)
     tries = []
     for ext in extensions:
-        pattern = "(.*/.+?" + ext.replace(".", r"\.") + r")\?"
+        # The leftmost match of the unanchored pattern always starts at a line start, because
+        # ``.*`` can absorb any prefix of the line; anchoring there gives the same match
+        # without retrying every start position, which is cubic on long URLs.  Only LF ends a
+        # line (UNIX_LINES), as in the usual regular-expression dialect of scripting languages.
+        pattern = "(?dm)^(.*/.+?" + ext.replace(".", r"\.") + r")\?"
         tries.append(F.when(u.rlike(pattern), F.regexp_extract(u, pattern, 1)))
-    return F.coalesce(*tries)
+    return F.when(u.contains("?"), F.coalesce(*tries))
 
 
 def day_dir(kind: str, day) -> Column:

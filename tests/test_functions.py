@@ -75,3 +75,22 @@ def test_blank_keys_never_equal(spark):
     k = df.select("id", C.blank_to_null("v").alias("k"))
     joined = k.alias("a").join(k.alias("b"), F.col("a.k") == F.col("b.k")).count()
     assert joined == 1
+
+
+def test_fallback_matches_unanchored_search_on_real_urls(spark, sf001):
+    import re
+
+    import duckdb
+    urls = [u for (u,) in duckdb.connect().execute(
+        f"select distinct url from '{sf001}/url_requests.parquet'").fetchall()]
+    urls += ["a/b\nc/d.mp4?x", "x\n/y.flv?z", "/" * 50 + "?", "h.example/a\r/b.mp4?q"]
+
+    def search(u):
+        for ext in (".mp4", ".f4v", ".flv", ".m4a", ".ogg", ".mp3", ".wav", ".swf", ""):
+            m = re.search(r"(.*/.+?" + re.escape(ext) + r")\?", u)
+            if m:
+                return m.group(1)
+        return None
+    df = spark.createDataFrame([(u,) for u in urls], "v string")
+    got = {r.v: r.f for r in df.select("v", C.fallback_url("v").alias("f")).collect()}
+    assert got == {u: search(u) for u in urls}
