@@ -22,6 +22,10 @@ def global_rank(df: DataFrame, order: list, name: str = "rank", limit: int | Non
         return top.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("int"))
     sorted_df = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols) \
         .withColumn("_mid", F.monotonically_increasing_id())
+    # The position depends on how the shuffle is read; adaptive execution may read it with
+    # different partition coalescing in different consumers, so it is materialised once.
+    from adsift.session import cut_lineage
+    sorted_df = cut_lineage(sorted_df)
     sorted_df = sorted_df.withColumn("_pid", F.shiftright("_mid", _POS_BITS)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1))
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

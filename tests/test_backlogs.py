@@ -94,3 +94,14 @@ def test_global_rank_matches_row_number(spark):
     ranked = global_rank(df, ["k", "id"], "rank")
     got = sorted((r.k, r.rank) for r in ranked.collect())
     assert got == [(k, k + 1) for k in range(5000)]
+
+
+def test_global_rank_consistent_under_adaptive_coalescing(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(0, 3000).select(((F.col("id") * 7919) % 3000).alias("k")).repartition(5).cache()
+        ranked = global_rank(df, ["k"], "rank").cache()
+        assert ranked.count() == 3000
+        assert sorted(r.rank for r in ranked.collect()) == list(range(1, 3001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
