@@ -172,8 +172,8 @@ def match_or_register(items: DataFrame, index: DataFrame, order: list, max_round
     entries = index_entries(index)
     ranked = global_rank(items, order, "_rank")
     ranked = cut_lineage(ranked)
-    by_index = best_entry(ranked.select("file_md5", "features", "n"), entries, "file_md5",
-                          sample_min, reference_min).select("file_md5", "meta_id")
+    by_index = cut_lineage(best_entry(ranked.select("file_md5", "features", "n"), entries, "file_md5",
+                                      sample_min, reference_min).select("file_md5", "meta_id"))
     rest = ranked.join(by_index, "file_md5", "left_anti").select("file_md5", "features", "n", "_rank")
     # Edges of the similarity graph among the remaining items, from earlier to later item.
     pairs = similar_sets(rest.select(F.col("_rank").alias("r"), "features", "n"),
@@ -181,6 +181,9 @@ def match_or_register(items: DataFrame, index: DataFrame, order: list, max_round
                          sample_min, reference_min, same=True)
     edges = cut_lineage(pairs.select(F.col("key_a").alias("src"), F.col("key_b").alias("dst")))
     state = cut_lineage(rest.select(F.col("_rank").alias("r"), F.lit("U").alias("st")))
+    if edges.isEmpty():
+        # No two remaining items match each other: every one of them registers.
+        state = state.select("r", F.lit("L").alias("st"))
     for _ in range(max_rounds):
         undecided = state.where(F.col("st") == "U")
         if undecided.isEmpty():
