@@ -197,6 +197,118 @@ def parse_request_files(drops: DataFrame) -> DataFrame:
     return files.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
+def _qualify(spark: SparkSession, path: str) -> str:
+    """The qualified path, as ``binaryFile`` and ``_metadata.file_path`` report it."""
+    jvm = spark._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hp).toString()
+
+
+def _first_line(spark: SparkSession, path: str) -> str | None:
+    """Header line of a gzipped file, decompressing only its start; None when unreadable."""
+    jvm = spark._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hp)
+    try:
+        reader = jvm.java.io.BufferedReader(
+            jvm.java.io.InputStreamReader(jvm.java.util.zip.GZIPInputStream(stream), "UTF-8"))
+        line = reader.readLine()
+    except Exception:
+        return None
+    finally:
+        stream.close()
+    if line is None:
+        return None
+    return line.lstrip("\ufeff").rstrip("\r")
+
+
+def _gzip_complete(contents: pd.Series) -> pd.Series:
+    """Whether each gzip stream decompresses to its end; output is discarded chunk by chunk."""
+    out = []
+    for b in contents:
+        d = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        ok = True
+        try:
+            mv = memoryview(b)
+            for i in range(0, len(mv), 1 << 20):
+                d.decompress(mv[i:i + (1 << 20)])
+            ok = d.eof
+        except zlib.error:
+            ok = False
+        out.append(ok)
+    return pd.Series(out, dtype=bool)
+
+
+def complete_gzip_files(spark: SparkSession, paths: list[str]) -> set:
+    """The paths whose gzip stream is complete, checked in parallel tasks."""
+    ship_package(spark)
+    check = F.pandas_udf(_gzip_complete, "boolean")
+    df = spark.read.format("binaryFile").load(paths)
+    rows = df.select("path", check("content").alias("ok")).where("ok").select("path").collect()
+    return {r.path for r in rows}
+
+
+def read_request_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Parse gzipped request CSV files stored as files, with Spark's CSV reader.
+
+    The counterpart of :func:`parse_request_files` for drops that live on a
+    shared file system.  Files are grouped by header so that columns bind by
+    name, each group is read with ``multiLine`` (one task per file, in file
+    order), and records are numbered per file from their scan position.
+    Returns the same columns: a file row (``record_no`` 0) then the records.
+    """
+    import re as _re
+
+    from pyspark.sql import Window
+
+    groups: dict = {}
+    bad = []
+    complete = complete_gzip_files(spark, paths) if paths else set()
+    qualified = {p: _qualify(spark, p) for p in paths}
+    for p in paths:
+        if qualified[p] not in complete:
+            bad.append((p, 0, None, None, None, None, "corrupt"))
+            continue
+        header = _first_line(spark, p)
+        cols = None if header is None else [c.strip() for c in next(csv.reader([header]))]
+        if cols is None or any(c not in cols for c in REQUEST_COLUMNS):
+            bad.append((p, 0, None, None, None, None, "missing_column" if header is not None else "corrupt"))
+        else:
+            groups.setdefault(tuple(cols), []).append(p)
+    parts = []
+    for cols, files in groups.items():
+        schema = ", ".join(f"`{_re.sub('`', '', c)}` string" for c in cols)
+        df = (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
+              .option("escape", '"').option("nullValue", "\u0000").option("emptyValue", "")
+              .option("enforceSchema", "false").option("mode", "PERMISSIVE").csv(files))
+        names = spark.createDataFrame([(qualified[f], f) for f in files], "_uri string, path string")
+        # An unquoted empty field reads as NULL; the record holds an empty string there.
+        df = df.select(F.col("_metadata.file_path").alias("_uri"),
+                       *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in REQUEST_COLUMNS],
+                       F.monotonically_increasing_id().alias("_pos"))
+        # Bounded by the number of files of the drop.
+        df = df.join(F.broadcast(names), "_uri").drop("_uri")
+        parts.append(df)
+    schema_out = PARSED_SCHEMA
+    spark_rows = spark.createDataFrame(bad, schema_out)
+    if not parts:
+        return spark_rows
+    recs = parts[0]
+    for d in parts[1:]:
+        recs = recs.unionByName(d)
+    # One file is one split, read in order, so the scan position orders its records.
+    w = Window.partitionBy("path").orderBy("_pos")
+    recs = recs.withColumn("record_no", F.row_number().over(w).cast("long")).drop("_pos")
+    files_ok = spark.createDataFrame([(p,) for fs in groups.values() for p in fs], "path string")
+    file_rows = files_ok.select("path", F.lit(0).cast("long").alias("record_no"),
+                                *[F.lit(None).cast("string").alias(c) for c in REQUEST_COLUMNS],
+                                F.lit(None).cast("string").alias("file_error"))
+    recs = recs.select("path", "record_no", *REQUEST_COLUMNS, F.lit(None).cast("string").alias("file_error"))
+    return file_rows.unionByName(recs).unionByName(spark_rows)
+
+
 def read_requests(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record_no") > 0).select("path", *REQUEST_COLUMNS)
 

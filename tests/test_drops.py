@@ -90,3 +90,23 @@ def test_verify_creatives_statuses(spark):
              (f"{cdir}/filelist.txt", ("\n\n".join(names) + "\n").encode())]
     got = {r.number: (r.status, r.file_size) for r in D.verify_creatives(drop_df(spark, files)).collect()}
     assert got == {1: ("ok", 64), 2: ("md5_err", 7), 3: ("ok", 0), 4: ("no_exists", 0)}
+
+
+def test_file_reader_equals_blob_parser(spark, sf001, tmp_path):
+    import duckdb
+    rows = duckdb.connect().execute(
+        f"select path, content from '{sf001}/drop_files.parquet' where path like '%.csv.gz'").fetchall()
+    rows.append((f"{BASE}/url_20161019-9.csv.gz", gz(F1)))
+    rows.append((f"{BASE}/url_20161019-8.csv.gz", gz(F2)[:-9]))
+    paths = []
+    for p, c in rows:
+        local = str(tmp_path / p.lstrip("/"))
+        import os
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        open(local, "wb").write(c)
+        paths.append(local)
+    got = D.read_request_csv_files(spark, paths)
+    want = D.parse_request_files(drop_df(spark, [(str(tmp_path / p.lstrip("/")), c) for p, c in rows]))
+    cols = ["path", "record_no", "ad_idc", "url", "filename", "publisher_name", "file_error"]
+    a, b = got.select(cols), want.select(cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

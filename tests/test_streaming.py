@@ -80,3 +80,17 @@ def test_queue_throughput_counts_every_record(spark, sf001, tmp_path):
     got = throughput_report(spark.read.parquet(f"{out}/records"))
     msgs = read_table(spark, sf001, "task_messages")
     assert got.agg(F.sum("records")).first()[0] == msgs.dropDuplicates(["queue", "msg_offset"]).count()
+
+
+def test_drop_stream_equals_one_batch(spark, sf001, tmp_path):
+    results = []
+    for parts in (1, 4):
+        root = str(tmp_path / f"t{parts}")
+        stage(spark, sf001, root, parts)
+        out = ST.stream_drops(spark, root, str(tmp_path / f"o{parts}"), max_files_per_trigger=1)
+        results.append(spark.read.parquet(f"{out}/outcomes").drop("batch"))
+    a, b = results
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # Every listed file of a directory with a manifest gets one outcome.
+    assert a.groupBy("dir", "csv_file").count().where("count > 1").count() == 0
