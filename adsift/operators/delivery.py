@@ -84,7 +84,7 @@ def export_grouped_csv(df: DataFrame, out_root: str, dir_col: str, name_col: str
         dest = jvm.org.apache.hadoop.fs.Path(f"{out_root.rstrip('/')}/{rel}")
         fs.mkdirs(dest.getParent())
         if fs.exists(dest):
-            fs.delete(dest, False)
+            raise FileExistsError(f"{rel} is already published under {out_root}; deliver into a new folder")
         if not fs.rename(parts[0].getPath(), dest):
             raise RuntimeError(f"could not publish {rel}")
         written.append(rel)
@@ -109,7 +109,7 @@ def write_manifests(spark: SparkSession, out_root: str, suffix: str = ".csv.gz")
         by_dir.setdefault(r["dir"], []).append(r["line"])
     for d, ls in by_dir.items():
         fs, p = _fs(spark, f"{d}/filelist.txt")
-        out = fs.create(p, True)
+        out = fs.create(p, False)
         out.write(bytearray(("\n".join(ls) + "\n").encode("utf-8")))
         out.close()
     return lines.select("dir", "name", "line")

@@ -268,6 +268,57 @@ FROM payloads WHERE content IS NOT NULL GROUP BY md5(content) HAVING count(*) >=
 """
 
 
+def fetch_failure_reasons(requests: DataFrame, payloads: DataFrame, max_partial: int = 52_428_800) -> DataFrame:
+    """Why fetches fail, per domain and day.
+
+    A failed request is ``unreachable`` when its URL serves nothing,
+    ``broken`` when the transfer breaks, ``oversize`` when its partial size
+    is beyond what retries take, and ``other`` otherwise.  Steers which
+    failures are worth retrying.
+    """
+    p = payloads.select("url", F.lit(True).alias("_present"), F.col("content").isNull().alias("_broken"))
+    failed = requests.where(F.col("status") == "download_failed").select("url", "url_date",
+                                                                         C.blank_to_null("domain").alias("domain"),
+                                                                         "file_size", "download_count")
+    j = failed.join(p, "url", "left")
+    reason = (F.when(F.col("file_size") > max_partial, "oversize")
+              .when(F.col("_present").isNull(), "unreachable")
+              .when(F.col("_broken"), "broken").otherwise("other"))
+    return j.groupBy("domain", "url_date", reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("download_count"), F.lit(0)).cast("long").alias("attempts"))
+
+
+FETCH_FAILURE_REASONS_SQL = """
+SELECT nullif(r.domain, '') AS domain, r.url_date,
+       CASE WHEN r.file_size > 52428800 THEN 'oversize' WHEN p.url IS NULL THEN 'unreachable'
+            WHEN p.content IS NULL THEN 'broken' ELSE 'other' END AS reason,
+       count(*) AS requests, coalesce(sum(r.download_count), 0)::BIGINT AS attempts
+FROM url_requests r LEFT JOIN payloads p ON p.url = r.url
+WHERE r.status = 'download_failed'
+GROUP BY 1, 2, 3
+"""
+
+
+def creative_match_quality(creatives: DataFrame) -> DataFrame:
+    """Per creative batch: entries registered as new content, matched to known content, and bad."""
+    return creatives.groupBy("video_date").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.col("status") == "insert_ok").alias("registered"),
+        F.count_if(F.col("status") == "dna_ok").alias("matched"),
+        F.count_if(F.col("status").isin("md5_err", "no_exists", "dna_err")).alias("bad"),
+        F.countDistinct("match_meta").alias("identifiers"))
+
+
+CREATIVE_MATCH_QUALITY_SQL = """
+SELECT video_date, count(*) AS entries, count(*) FILTER (WHERE status = 'insert_ok') AS registered,
+       count(*) FILTER (WHERE status = 'dna_ok') AS matched,
+       count(*) FILTER (WHERE status IN ('md5_err', 'no_exists', 'dna_err')) AS bad,
+       count(DISTINCT match_meta) AS identifiers
+FROM creatives GROUP BY video_date
+"""
+
+
 # ---------------------------------------------------------------- jobs
 
 def request_state_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -320,3 +371,11 @@ def redelivery_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_payload_urls_job(spark: SparkSession, root: str) -> DataFrame:
     return shared_payload_urls(read_table(spark, root, "payloads"))
+
+
+def fetch_failure_reasons_job(spark: SparkSession, root: str) -> DataFrame:
+    return fetch_failure_reasons(read_table(spark, root, "url_requests"), read_table(spark, root, "payloads"))
+
+
+def creative_match_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    return creative_match_quality(read_table(spark, root, "creatives"))

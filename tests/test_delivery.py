@@ -40,9 +40,15 @@ def test_request_report_round_trip(spark, sf001, tmp_path):
         name, digest = line.split("    ")
         assert hashlib.md5(open(os.path.join(day, name), "rb").read()).hexdigest() == digest
     assert lines.count() == len(written)
-    # A rerun publishes the same bytes again.
-    again = DL.write_request_report(report, out)
+    # A rerun into a new folder publishes the same bytes; the published folder is never overwritten.
+    out2 = str(tmp_path / "out2")
+    again = DL.write_request_report(report, out2)
     assert again == written
+    for rel in written:
+        assert open(os.path.join(out, rel), "rb").read() == open(os.path.join(out2, rel), "rb").read()
+    import pytest
+    with pytest.raises(Exception):
+        DL.write_request_report(report, out)
 
 
 def test_quoting_dialect(spark, tmp_path):

@@ -29,6 +29,8 @@ CASES = [
     (delivery.request_report_job, delivery.REQUEST_REPORT_SQL),
     (delivery.exact_identity_report_job, delivery.EXACT_IDENTITY_REPORT_SQL),
     (creatives.creative_report_job, creatives.CREATIVE_REPORT_SQL),
+    (monitoring.fetch_failure_reasons_job, monitoring.FETCH_FAILURE_REASONS_SQL),
+    (monitoring.creative_match_quality_job, monitoring.CREATIVE_MATCH_QUALITY_SQL),
 ]
 
 
