@@ -31,15 +31,19 @@ from adsift.sources.tables import read_table
 
 # ---------------------------------------------------------------- fingerprints
 
-def payload_fingerprints(payloads: DataFrame) -> DataFrame:
+def payload_fingerprints(payloads: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One row per distinct payload: file_md5, features, n_features, error.
 
     Copies are collapsed by digest before any block is hashed; the
-    aggregation runs map-side first, so each partition ships one copy.
+    aggregation runs map-side first, so each partition ships one copy.  With
+    ``only`` (a ``file_md5`` column) just those digests are kept, before any
+    payload bytes move.
     """
-    distinct = payloads.where(F.col("content").isNotNull()) \
-        .select(C.md5_hex("content").alias("file_md5"), "content") \
-        .groupBy("file_md5").agg(F.any_value("content").alias("content"))
+    hashed = payloads.where(F.col("content").isNotNull()) \
+        .select(C.md5_hex("content").alias("file_md5"), "content")
+    if only is not None:
+        hashed = hashed.join(only.select("file_md5").distinct(), "file_md5", "left_semi")
+    distinct = hashed.groupBy("file_md5").agg(F.any_value("content").alias("content"))
     fp = distinct.select("file_md5", block_features("content").alias("features"))
     return fp.select("file_md5", "features", F.size("features").cast("int").alias("n_features"),
                      (F.size("features") == 0).alias("error"))
@@ -226,7 +230,7 @@ def register_content(requests: DataFrame, payloads: DataFrame, index: DataFrame)
     cand = requests.where((F.col("status") == "query_success") & F.col("match_meta").isNull()
                           & F.col("file_md5").isNotNull()) \
         .groupBy("file_md5").agg(F.min(F.struct("url_date", "id")).alias("_first"))
-    fps = payload_fingerprints(payloads).where(~F.col("error")).select("file_md5", "features")
+    fps = payload_fingerprints(payloads, only=cand).where(~F.col("error")).select("file_md5", "features")
     cand = cand.join(fps, "file_md5").withColumn("meta_id", C.digest_to_id("file_md5"))
     cand = cand.join(index.select("meta_id").distinct(), "meta_id", "left_anti")
     ranked = global_rank(cand, [F.col("_first"), F.col("file_md5")], "rank")

@@ -18,7 +18,7 @@ def match_digests(tasks: DataFrame, requests: DataFrame, payloads: DataFrame, in
     donors = digest_donors(requests).select("file_md5", F.col("match_meta").alias("d_meta"), "donor_id")
     t = tasks.join(donors, "file_md5", "left")
     todo = t.where(F.col("donor_id").isNull()).select("file_md5").distinct()
-    fps = I.payload_fingerprints(payloads).join(todo, "file_md5", "left_semi") \
+    fps = I.payload_fingerprints(payloads, only=todo) \
         .select("file_md5", "features", F.col("n_features").alias("n"))
     hits = I.best_entry(fps, I.index_entries(index), "file_md5").select("file_md5", F.col("meta_id").alias("m_meta"))
     searched = fps.select("file_md5", (F.col("n") > 0).alias("has_fp")).join(hits, "file_md5", "left")
