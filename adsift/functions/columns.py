@@ -19,14 +19,14 @@ def col(c) -> Column:
 
 
 def as_of_lit(as_of=None) -> Column:
-    """A timestamp literal for ``as_of`` (default :data:`settings.DEFAULT_AS_OF`)."""
+    """A timestamp literal for ``as_of`` (default :data:`settings.DEFAULT_AS_OF`), read as UTC."""
     t = as_of or S.DEFAULT_AS_OF
     if isinstance(t, str):
-        return F.to_timestamp(F.lit(t))
+        t = _dt.datetime.fromisoformat(t)
     if t.tzinfo is None:
         t = t.replace(tzinfo=_dt.timezone.utc)
-    # The session time zone is UTC, so the text is read as a UTC instant.
-    return F.to_timestamp(F.lit(t.astimezone(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")))
+    # An aware datetime becomes the same instant whatever the session time zone.
+    return F.lit(t.astimezone(_dt.timezone.utc)).cast("timestamp")
 
 
 def as_of_day(as_of=None) -> _dt.date:

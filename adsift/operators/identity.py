@@ -117,6 +117,53 @@ def best_entry(samples: DataFrame, entries: DataFrame, sample_key: str = "file_m
         .select(sample_key, "b.meta_id", "b.seq", "b.shared")
 
 
+def build_token_index(index: DataFrame, reference_min=S.REFERENCE_MIN_PERCENT) -> tuple[DataFrame, DataFrame]:
+    """A reusable search structure for the index: feature frequencies and each entry's prefix tokens.
+
+    Returns (``freq``: f, df) and (``prefix``: seq, f).  Stored once, it
+    spares every search from re-tokenising the whole index.  Prefix filtering
+    stays exact for any fixed order shared by both sides, so the stored
+    frequencies are that order; features a sample has and the index lacks
+    count as frequency 0.
+    """
+    entries = index_entries(index).where(F.col("n") > 0)
+    tokens = _tokens(entries, "seq")
+    freq = tokens.groupBy("f").agg(F.count(F.lit(1)).alias("df"))
+    prefix = _prefix_tokens(tokens, freq, reference_min).select(F.col("_k").alias("seq"), "f")
+    return freq, prefix
+
+
+def write_token_index(index: DataFrame, path: str, reference_min=S.REFERENCE_MIN_PERCENT) -> None:
+    """Store the token index under ``path`` (``freq`` and ``prefix``), partitioned for the feature join."""
+    freq, prefix = build_token_index(index, reference_min)
+    freq.write.mode("errorifexists").parquet(f"{path}/freq")
+    prefix.repartition("f").write.mode("errorifexists").parquet(f"{path}/prefix")
+
+
+def best_entry_indexed(samples: DataFrame, entries: DataFrame, freq: DataFrame, prefix: DataFrame,
+                       sample_key: str = "file_md5", sample_percent=S.SAMPLE_MIN_PERCENT,
+                       reference_percent=S.REFERENCE_MIN_PERCENT) -> DataFrame:
+    """:func:`best_entry` against a stored token index; same result, without re-tokenising the index."""
+    S_ = samples.where(F.col("n") > 0)
+    st = _tokens(S_, sample_key)
+    f0 = freq.select("f", "df")
+    st = st.join(f0, "f", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    w = Window.partitionBy("_k").orderBy("df", "f")
+    sp = st.withColumn("_pos", F.row_number().over(w)) \
+        .where(F.col("_pos") <= F.col("n") - min_overlap(F.col("n"), sample_percent) + 1).select("_k", "f")
+    pairs = sp.join(prefix.select(F.col("seq").alias("_seq"), "f"), "f").select("_k", "_seq").distinct()
+    ent = entries.where(F.col("n") > 0).select(F.col("seq").alias("_seq"), "meta_id", F.col("features").alias("_fe"),
+                                               F.col("n").alias("_ne"))
+    cand = pairs.join(S_.select(F.col(sample_key).alias("_k"), "features", "n"), "_k").join(ent, "_seq")
+    cand = cand.where((min_overlap(F.col("n"), sample_percent) <= F.col("_ne"))
+                      & (min_overlap(F.col("_ne"), reference_percent) <= F.col("n")))
+    cand = cand.withColumn("shared", F.size(F.array_intersect("features", "_fe")).cast("int"))
+    ok = enough(F.col("shared"), F.col("n"), sample_percent) & enough(F.col("shared"), F.col("_ne"), reference_percent)
+    return cand.where(ok).groupBy(F.col("_k").alias(sample_key)) \
+        .agg(F.min_by(F.struct("meta_id", F.col("_seq").alias("seq"), "shared"), "_seq").alias("b")) \
+        .select(sample_key, "b.meta_id", "b.seq", "b.shared")
+
+
 def match_content(payloads: DataFrame, index: DataFrame, sample_min=S.SAMPLE_MIN_PERCENT,
                   reference_min=S.REFERENCE_MIN_PERCENT) -> DataFrame:
     """Each distinct payload's earliest-registered index entry that it and the entry contain enough of."""

@@ -230,7 +230,7 @@ def task_id(body) -> F.Column:
     """A task body's ``id`` as bigint, also when written as a digit string; NULL otherwise."""
     raw = F.get_json_object(C.col(body), "$.id")
     return F.when(F.json_object_keys(C.col(body)).isNotNull() & raw.rlike(r"^\s*-?[0-9]+\s*$"),
-                  F.trim(raw).try_cast("bigint") if hasattr(F.Column, "try_cast") else F.trim(raw).cast("bigint"))
+                  F.trim(raw).try_cast("bigint"))
 
 
 def redelivery_counts(messages: DataFrame) -> DataFrame:

@@ -109,3 +109,16 @@ def test_short_sample_inside_large_entry_does_not_match(spark):
 def test_explain_has_no_cartesian_product(spark, sf001):
     plan = I.match_content_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_stored_token_index_gives_the_same_matches(spark, sf001, tmp_path):
+    from adsift.sources.tables import read_table
+    index = read_table(spark, sf001, "content_index")
+    path = str(tmp_path / "tokens")
+    I.write_token_index(index, path)
+    fps = I.payload_fingerprints(read_table(spark, sf001, "payloads")) \
+        .select("file_md5", "features", F.col("n_features").alias("n"))
+    got = I.best_entry_indexed(fps, I.index_entries(index), spark.read.parquet(f"{path}/freq"),
+                               spark.read.parquet(f"{path}/prefix"))
+    want = I.match_content_job(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
