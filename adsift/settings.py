@@ -6,7 +6,7 @@ defaults, chosen to reproduce the established daily workflow.
 
 import datetime as _dt
 
-# Reference instant used when a caller gives none: the day after the last
+# Instant used when a caller gives none: the day after the last
 # request day, at noon UTC.  Operators never read the wall clock.
 DEFAULT_AS_OF = _dt.datetime(2016, 10, 29, 12, 0, 0, tzinfo=_dt.timezone.utc)
 
