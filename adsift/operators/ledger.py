@@ -38,6 +38,10 @@ def upsert_by_key(old: DataFrame, new: DataFrame, keys: list[str], keep_from_old
     one with the largest ``old_pick`` when old rows repeat a key).
     """
     kept = old.join(new.select(*keys).distinct(), keys, "left_anti")
+    if old_pick:
+        # Old rows repeating a key keep only the one with the largest ``old_pick``.
+        cols = old.columns
+        kept = kept.groupBy(*keys).agg(F.max_by(F.struct(*cols), old_pick).alias("_o")).select("_o.*")
     carry = [c for c in keep_from_old if c in old.columns]
     if carry:
         pick = old_pick or carry[0]

@@ -160,3 +160,12 @@ def test_apply_fetch_outcomes_twice_changes_nothing(spark, sf001):
     once = W.apply_fetch_outcomes(req_df, outcomes)
     twice = W.apply_fetch_outcomes(once, outcomes)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_reused_rows_take_the_run_roots_path(spark):
+    rows = [req(1, "long_name_000.mp4", 0, status="downloading", url="h.example/a/x.mp4"),
+            req(2, "long_name_000.mp4", 30, status="downloading", url="h.example/a/y.mp4")]
+    df = spark.createDataFrame(rows, REQ_SCHEMA)
+    pays = payload_df(spark, ["h.example/a/x.mp4"])
+    out = {r.id: r.video_path for r in W.apply_fetch_outcomes(df, W.fetch_worker(df, pays)).collect()}
+    assert out[1] == out[2] == "20160601/url_20160601-1.csv.gz/0/1/long_name_000.mp4"
