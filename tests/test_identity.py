@@ -122,3 +122,24 @@ def test_stored_token_index_gives_the_same_matches(spark, sf001, tmp_path):
                                spark.read.parquet(f"{path}/prefix"))
     want = I.match_content_job(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_unmatched_sweep_equals_sequential_model(spark, data_root):
+    from adsift.plans import workers as W
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_root}/{scale}"
+        con = duckdb.connect()
+        P, E = _payloads(root)
+        items = con.execute(
+            f"select file_md5, min((url_date, id)) from '{root}/url_requests.parquet' "
+            f"where status = 'query_success' and match_meta is null and file_md5 is not null "
+            f"and url_date <= date '2016-10-28' group by file_md5").fetchall()
+        ordered = [m for m, _ in sorted(items, key=lambda x: (x[1], x[0]))]
+        usable = [(m, P[m]) for m in ordered if P.get(m)]
+        want = {m: (v[0], "registered" if v[1] == "registered" else "matched")
+                for m, v in match_or_register(usable, [(s, mm, f) for s, (mm, f) in E.items()]).items()}
+        for m in ordered:
+            if not P.get(m):
+                want[m] = (None, "error")
+        got = {r.file_md5: (r.meta_id, r.outcome) for r in W.unmatched_sweep_job(spark, root).collect()}
+        assert got == want, scale
