@@ -89,6 +89,47 @@ def fallback_urls(requests: DataFrame) -> DataFrame:
     return requests.select("url").distinct().select("url", C.fallback_url("url").alias("fallback"))
 
 
+PAYLOAD_SCHEMA = "url string, content binary, served_bytes long, latency_ms int, content_type string"
+
+
+def _fetch_batches(fetcher):
+    import time
+
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for url in pdf["url"]:
+                t = time.monotonic()
+                try:
+                    content, served, ctype = fetcher(url)
+                except Exception:
+                    content, served, ctype = None, 0, None
+                ms = int((time.monotonic() - t) * 1000)
+                rows.append((url, content, int(served if served is not None else len(content or b"")), ms, ctype))
+            yield pd.DataFrame(rows, columns=["url", "content", "served_bytes", "latency_ms", "content_type"])
+    return run
+
+
+def fetch_urls(urls: DataFrame, fetcher, parallelism: int | None = None) -> DataFrame:
+    """Fetch every distinct URL with a caller-supplied function, as rows shaped like ``payloads``.
+
+    ``fetcher(url)`` returns (content or None, bytes served, content type) and
+    may raise, which counts as a failed transfer.  URLs are spread over
+    ``parallelism`` tasks, which bounds how many fetches run at once.  The
+    result can be stored by content address and passed to the workers in
+    place of the ``payloads`` table.
+    """
+    from adsift.session import ship_package
+
+    ship_package(urls.sparkSession)
+    u = urls.select("url").where(F.col("url").isNotNull()).distinct()
+    if parallelism:
+        u = u.repartition(int(parallelism), "url")
+    return u.mapInPandas(_fetch_batches(fetcher), PAYLOAD_SCHEMA)
+
+
 # ---------------------------------------------------------------- reuse by name
 
 def _key_present():

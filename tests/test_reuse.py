@@ -169,3 +169,24 @@ def test_reused_rows_take_the_run_roots_path(spark):
     pays = payload_df(spark, ["h.example/a/x.mp4"])
     out = {r.id: r.video_path for r in W.apply_fetch_outcomes(df, W.fetch_worker(df, pays)).collect()}
     assert out[1] == out[2] == "20160601/url_20160601-1.csv.gz/0/1/long_name_000.mp4"
+
+
+def _made_up_fetcher(url):
+    # Made-up transfer for the test: some URLs serve bytes, one breaks, others are unreachable.
+    if url.endswith("broken.mp4"):
+        return None, 1234, None
+    if url.startswith("h.example/a/"):
+        return (url * 4).encode(), None, "video/mp4"
+    raise OSError("unreachable")
+
+
+def test_fetch_urls_feeds_the_fetch_worker(spark):
+    rows = [req(1, "long_name_000.mp4", 0, status="downloading", url="h.example/a/x.mp4"),
+            req(2, "long_name_001.mp4", 0, status="downloading", url="h.example/b/broken.mp4"),
+            req(3, "long_name_002.mp4", 0, status="downloading", url="h.example/c/none.mp4")]
+    df = spark.createDataFrame(rows, REQ_SCHEMA)
+    fetched = RU.fetch_urls(df, _made_up_fetcher, parallelism=2)
+    got = {r.url: (r.content is not None, r.served_bytes) for r in fetched.collect()}
+    assert got["h.example/b/broken.mp4"] == (False, 1234) and got["h.example/a/x.mp4"][0]
+    out = {r.id: (r.outcome, r.file_size) for r in W.fetch_worker(df, fetched).collect()}
+    assert out[1][0] == "fetched" and out[2] == ("failed", 1234) and out[3] == ("failed", 0)
