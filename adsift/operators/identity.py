@@ -164,11 +164,30 @@ def best_entry_indexed(samples: DataFrame, entries: DataFrame, freq: DataFrame,
         .select(sample_key, "b.meta_id", "b.seq", "b.shared")
 
 
+def load_token_index(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A token index stored by :func:`write_token_index`."""
+    return spark.read.parquet(f"{path}/freq"), spark.read.parquet(f"{path}/prefix")
+
+
+def search(samples: DataFrame, index: DataFrame, sample_key: str = "file_md5", token_index=None,
+           sample_min=S.SAMPLE_MIN_PERCENT, reference_min=S.REFERENCE_MIN_PERCENT) -> DataFrame:
+    """Lowest-seq matching entry per sample, using a stored token index when one is given.
+
+    A stored token index must have been built from this ``index`` with the
+    same ``reference_min``.
+    """
+    entries = index_entries(index)
+    if token_index is None:
+        return best_entry(samples, entries, sample_key, sample_min, reference_min)
+    freq, prefix = token_index
+    return best_entry_indexed(samples, entries, freq, prefix, sample_key, sample_min, reference_min)
+
+
 def match_content(payloads: DataFrame, index: DataFrame, sample_min=S.SAMPLE_MIN_PERCENT,
-                  reference_min=S.REFERENCE_MIN_PERCENT) -> DataFrame:
+                  reference_min=S.REFERENCE_MIN_PERCENT, token_index=None) -> DataFrame:
     """Each distinct payload's earliest-registered index entry that it and the entry contain enough of."""
     fps = payload_fingerprints(payloads).select("file_md5", "features", F.col("n_features").alias("n"))
-    return best_entry(fps, index_entries(index), "file_md5", sample_min, reference_min)
+    return search(fps, index, "file_md5", token_index, sample_min, reference_min)
 
 
 def approx_match_content(payloads: DataFrame, index: DataFrame, max_df: int = 64,

@@ -143,3 +143,14 @@ def test_unmatched_sweep_equals_sequential_model(spark, data_root):
                 want[m] = (None, "error")
         got = {r.file_md5: (r.meta_id, r.outcome) for r in W.unmatched_sweep_job(spark, root).collect()}
         assert got == want, scale
+
+
+def test_match_worker_with_stored_token_index(spark, sf001, tmp_path):
+    from adsift.plans import workers as W
+    from adsift.sources.tables import read_table
+    req, pay, idx = (read_table(spark, sf001, t) for t in ("url_requests", "payloads", "content_index"))
+    path = str(tmp_path / "tok")
+    I.write_token_index(idx, path)
+    a = W.match_worker(req, pay, idx, token_index=I.load_token_index(spark, path))
+    b = W.match_worker(req, pay, idx)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
