@@ -110,3 +110,25 @@ def test_file_reader_equals_blob_parser(spark, sf001, tmp_path):
     cols = ["path", "record_no", "ad_idc", "url", "filename", "publisher_name", "file_error"]
     a, b = got.select(cols), want.select(cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_discover_drops_readiness(spark):
+    acct = "/sftp/acct07/DailyInput/2016_10"
+    files = [(f"{acct}/20161022/filelist.txt", b"url_20161022-1.csv.gz abc\n"),
+             (f"{acct}/20161022/url_20161022-1.csv.gz", gz(F2)),
+             (f"{acct}/20161023/filelist.txt", b" \n\n"),
+             (f"{acct}/20161024/url_20161024-1.csv.gz", gz(F2))]
+    got = {r.day.isoformat(): (r.manifest, r.ready, r.files)
+           for r in D.discover_drops(drop_df(spark, files)).collect()}
+    assert len(got) == 7
+    assert got["2016-10-22"] == (True, True, 1)
+    assert got["2016-10-23"] == (True, False, 0)
+    assert got["2016-10-24"] == (False, False, 1)
+    assert got["2016-10-25"] == (False, False, 0)
+
+
+def test_publish_manifest_lines(spark):
+    from adsift.operators.delivery import publish_manifest
+    files = [(f"{BASE}/a.csv.gz", b"x"), (f"{BASE}/b.CSV.GZ", b"y"), (f"{BASE}/filelist.txt", b"")]
+    got = {r.name: r.line for r in publish_manifest(drop_df(spark, files)).collect()}
+    assert got == {"a.csv.gz": "a.csv.gz    " + hashlib.md5(b"x").hexdigest()}

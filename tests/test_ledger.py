@@ -60,3 +60,17 @@ def test_pending_files_treats_null_as_empty(spark):
                                 (2, dt.date(2016, 6, 2), ["a"], "import_ok", ["a"], None)], LEDGER)
     got = [(r.daily, r.pending) for r in L.pending_files(df).collect()]
     assert got == [(dt.date(2016, 6, 1), ["a", "b"])]
+
+
+def test_alerts_cover_failed_gates_and_deliveries(spark, sf001):
+    from adsift.sources.tables import read_table
+    t = {n: read_table(spark, sf001, n) for n in ("drop_files", "input_ledger", "return_ledger", "creative_days",
+                                                  "creatives")}
+    alerts = L.derive_alerts(t["drop_files"], t["input_ledger"], t["return_ledger"], t["creative_days"], t["creatives"])
+    kinds = {r.kind for r in alerts.select("kind").distinct().collect()}
+    failed_days = t["creative_days"].where("status = false").count()
+    assert alerts.where("kind = 'creative_gate_failed'").count() == failed_days
+    delivered = t["return_ledger"].where("status = 'upload_ok'").count()
+    assert alerts.where("kind = 'report_delivered'").count() == 2 * delivered
+    assert {"customer", "operator"} >= {r.audience for r in alerts.select("audience").distinct().collect()}
+    assert "request_manifest_missing" in kinds
