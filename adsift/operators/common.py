@@ -54,3 +54,17 @@ def first_by(order: list[Column | str], value: Column | str) -> Column:
     """``min_by`` over a composite order, for picking one row per group without a window."""
     key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     return F.min_by(F.col(value) if isinstance(value, str) else value, key)
+
+
+def group_rank(df: DataFrame, group: list[str], order: list, name: str = "rank") -> DataFrame:
+    """1-based rank within each ``group`` in ``order`` (which must make rows unique within a group).
+
+    Unlike a window partitioned by the group, a group holding a large share
+    of the rows is spread over many tasks: rows get a global rank in
+    (group, order) with range partitioning, and each group's first rank,
+    found by a partial aggregation, is subtracted.
+    """
+    ranked = global_rank(df, [*group, *order], "_g")
+    first = ranked.groupBy(*group).agg(F.min("_g").alias("_g0"))
+    out = null_safe_join(ranked, first, list(group), "inner")
+    return out.withColumn(name, (F.col("_g") - F.col("_g0") + 1)).drop("_g", "_g0")

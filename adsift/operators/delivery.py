@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from adsift import settings as S
 from adsift.functions import columns as C
+from adsift.operators.common import group_rank
 from adsift.sources.tables import read_table
 
 REQUEST_REPORT_HEADER = ["ad_idc", "url", "filename", "publisher_name", "metaID"]
@@ -129,10 +130,10 @@ def request_report(requests: DataFrame, days=None) -> DataFrame:
     r = requests
     if days:
         r = r.where(F.col("url_date").isin([F.lit(d).cast("date") for d in days]))
-    # One group is one customer file, so numbering within it is a bounded sort.
-    w = Window.partitionBy("url_date", "csv_file").orderBy("csv_file_number", "id")
+    r = r.select("url_date", "csv_file", "csv_file_number", "id", "ad_idc", "url", "file_name", "domain", "match_meta")
+    r = group_rank(r, ["url_date", "csv_file"], ["csv_file_number", "id"], "line")
     return r.select("url_date", C.result_file_name("csv_file").alias("result_file"),
-                    F.row_number().over(w).cast("long").alias("line"), "ad_idc", "url",
+                    F.col("line").cast("long").alias("line"), "ad_idc", "url",
                     C.null_to_blank("file_name").alias("filename"), C.null_to_blank("domain").alias("publisher_name"),
                     C.result_label("match_meta").alias("metaID"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adsift import settings as S
 from adsift.functions import columns as C
+from adsift.operators.common import group_rank
 from adsift.sources.drops import CREATIVE_MANIFEST
 from adsift.sources.tables import read_table
 
@@ -199,12 +200,12 @@ FROM creatives GROUP BY video_date
 
 def problem_files(creatives: DataFrame) -> DataFrame:
     """A day's bad entries: checksum errors, then missing files, then matcher errors."""
-    bad = creatives.where(F.col("status").isin(*BAD_CREATIVE))
-    kind_order = F.when(F.col("status") == "md5_err", 0).when(F.col("status") == "no_exists", 1).otherwise(2)
-    # A creative batch is bounded by the size of one manifest, so ordering per day is cheap.
-    w = Window.partitionBy("video_date").orderBy(kind_order, "number", "id")
-    return bad.select("video_date", F.row_number().over(w).cast("int").alias("position"),
-                      F.col("status").alias("reason"), "filename")
+    bad = creatives.where(F.col("status").isin(*BAD_CREATIVE)).select("video_date", "status", "number", "id",
+                                                                       "filename")
+    bad = bad.withColumn("_kind", F.when(F.col("status") == "md5_err", 0).when(F.col("status") == "no_exists", 1)
+                         .otherwise(2))
+    bad = group_rank(bad, ["video_date"], ["_kind", "number", "id"], "position")
+    return bad.select("video_date", F.col("position").cast("int"), F.col("status").alias("reason"), "filename")
 
 
 PROBLEM_FILES_SQL = """

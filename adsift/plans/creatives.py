@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift import settings as S
 from adsift.functions import columns as C
 from adsift.functions.fingerprint import block_features
+from adsift.operators.common import global_rank, group_rank
 from adsift.operators import identity as I
 from adsift.operators.ledger import failure_gate, upsert_creatives
 from adsift.sources import drops as D
@@ -85,11 +86,10 @@ def creative_report(creatives: DataFrame, days=None) -> DataFrame:
     c = creatives
     if days:
         c = c.where(F.col("video_date").isin([F.lit(d).cast("date") for d in days]))
-    # A day's batch is one manifest, so numbering within a day is a bounded sort.
-    w = Window.partitionBy("video_date").orderBy("number", "id")
+    c = group_rank(c.select("video_date", "number", "id", "filename", "match_meta"), ["video_date"],
+                   ["number", "id"], "line")
     return c.select("video_date", C.creative_report_name("video_date").alias("report_file"),
-                    F.row_number().over(w).cast("long").alias("line"), "filename",
-                    C.result_label("match_meta").alias("metaID"))
+                    F.col("line").cast("long").alias("line"), "filename", C.result_label("match_meta").alias("metaID"))
 
 
 CREATIVE_REPORT_SQL = """
@@ -126,13 +126,13 @@ def run_creative_day_ingest(spark: SparkSession, tables_root: str, out_root: str
     entries = cut_lineage(creative_day_ingest(drops, index, cdays, as_of))
     merged = upsert_creatives(old, new_creative_rows(entries, as_of))
     base_id = old.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    merged = merged.withColumn("id", F.coalesce("id", base_id + F.row_number().over(
-        Window.orderBy("video_date", "number"))))
+    fresh = global_rank(merged.where(F.col("id").isNull()), ["video_date", "number"], "_n") \
+        .withColumn("id", (base_id + F.col("_n")).cast("long")).drop("_n")
+    merged = merged.where(F.col("id").isNotNull()).unionByName(fresh)
     merged.write.mode("errorifexists").parquet(f"{out_root}/creatives.parquet")
     reg = entries.where(F.col("status") == "insert_ok").join(
         drops.select(F.concat(C.dir_name("path")).alias("dir"), C.base_name("path").alias("filename"),
                      block_features("content").alias("features")), ["dir", "filename"])
-    from adsift.operators.common import global_rank
     reg = global_rank(reg.select(F.col("match_meta").alias("meta_id"), "features", "ord1", "number"),
                       ["ord1", "number"], "rank")
     index.unionByName(I.registrations_to_index(reg, index, "creative", as_of)) \

@@ -261,8 +261,6 @@ def read_request_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     import re as _re
 
-    from pyspark.sql import Window
-
     groups: dict = {}
     bad = []
     complete = complete_gzip_files(spark, paths) if paths else set()
@@ -298,9 +296,13 @@ def read_request_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     recs = parts[0]
     for d in parts[1:]:
         recs = recs.unionByName(d)
-    # One file is one split, read in order, so the scan position orders its records.
-    w = Window.partitionBy("path").orderBy("_pos")
-    recs = recs.withColumn("record_no", F.row_number().over(w).cast("long")).drop("_pos")
+    # A gzipped file is one split, read whole and in order, so its records hold consecutive scan
+    # positions; the record number is the distance from the file's first position.
+    from adsift.session import cut_lineage
+    recs = cut_lineage(recs)
+    first = recs.groupBy("path").agg(F.min("_pos").alias("_first"))
+    recs = recs.join(first, "path").withColumn("record_no", (F.col("_pos") - F.col("_first") + 1).cast("long")) \
+        .drop("_pos", "_first")
     files_ok = spark.createDataFrame([(p,) for fs in groups.values() for p in fs], "path string")
     file_rows = files_ok.select("path", F.lit(0).cast("long").alias("record_no"),
                                 *[F.lit(None).cast("string").alias(c) for c in REQUEST_COLUMNS],
