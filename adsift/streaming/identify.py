@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift import settings as S
 from adsift.operators import identity as I
 from adsift.operators.monitoring import task_id
 from adsift.operators.reuse import digest_donors
