@@ -235,16 +235,16 @@ def match_or_register(items: DataFrame, index: DataFrame, order: list, max_round
     columns.  Each item takes the lowest-seq matching entry of ``index``;
     failing that, the earliest earlier *registered* item it matches; failing
     that it registers under its digest.  Returns file_md5, meta_id, outcome
-    (matched_index, matched_item, registered), order_rank and, for registered
-    items, ``seq`` continuing after the index's largest seq.
+    (matched_index, matched_item, registered), order_rank (the position among
+    items that match nothing in the index) and, for registered items, ``seq``
+    continuing after the index's largest seq.
     """
-    spark = items.sparkSession
     entries = index_entries(index)
-    ranked = global_rank(items, order, "_rank")
-    ranked = cut_lineage(ranked)
-    by_index = cut_lineage(best_entry(ranked.select("file_md5", "features", "n"), entries, "file_md5",
+    by_index = cut_lineage(best_entry(items.select("file_md5", "features", "n"), entries, "file_md5",
                                       sample_min, reference_min).select("file_md5", "meta_id"))
-    rest = ranked.join(by_index, "file_md5", "left_anti").select("file_md5", "features", "n", "_rank")
+    # Only items that match nothing in the index take part in the ordered registration.
+    ranked = cut_lineage(global_rank(items.join(by_index.select("file_md5"), "file_md5", "left_anti"), order, "_rank"))
+    rest = ranked.select("file_md5", "features", "n", "_rank")
     # Edges of the similarity graph among the remaining items, from earlier to later item.
     pairs = similar_sets(rest.select(F.col("_rank").alias("r"), "features", "n"),
                          rest.select(F.col("_rank").alias("r"), "features", "n"), "r", "r",
@@ -285,8 +285,8 @@ def match_or_register(items: DataFrame, index: DataFrame, order: list, max_round
         .join(keyed.select(F.col("r").alias("leader"), F.col("file_md5").alias("_lm")), "leader") \
         .select("file_md5", C.digest_to_id("_lm").alias("meta_id"), F.lit("matched_item").alias("outcome"),
                 F.col("dst").alias("order_rank"), F.lit(None).cast("long").alias("seq"))
-    matched = by_index.join(keyed, "file_md5").select(
-        "file_md5", "meta_id", F.lit("matched_index").alias("outcome"), F.col("r").alias("order_rank"),
+    matched = by_index.select(
+        "file_md5", "meta_id", F.lit("matched_index").alias("outcome"), F.lit(None).cast("long").alias("order_rank"),
         F.lit(None).cast("long").alias("seq"))
     return matched.unionByName(followers).unionByName(registered)
 
