@@ -49,6 +49,39 @@ def payload_fingerprints(payloads: DataFrame, only: DataFrame | None = None) ->
                      (F.size("features") == 0).alias("error"))
 
 
+def store_fingerprints(fingerprints: DataFrame, store_path: str) -> DataFrame:
+    """Append fingerprints of digests not yet in the store at ``store_path``; return what was added.
+
+    The store is append-only: each call writes new files and never rewrites
+    old ones, so a digest's features are computed and stored once.
+    """
+    spark = fingerprints.sparkSession
+    jvm = spark._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(store_path)
+    exists = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
+    new = fingerprints.select("file_md5", "features", "n_features", "error").dropDuplicates(["file_md5"])
+    if exists:
+        new = new.join(spark.read.parquet(store_path).select("file_md5"), "file_md5", "left_anti")
+    new = cut_lineage(new)
+    new.write.mode("append").parquet(store_path)
+    return new
+
+
+def fingerprints_to_compute(payloads: DataFrame, store_path: str, only: DataFrame | None = None) -> DataFrame:
+    """Fingerprints of the payloads whose digest the store at ``store_path`` lacks."""
+    spark = payloads.sparkSession
+    jvm = spark._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(store_path)
+    if not hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp):
+        return payload_fingerprints(payloads, only)
+    stored = spark.read.parquet(store_path).select("file_md5")
+    hashed = payloads.where(F.col("content").isNotNull()).select(C.md5_hex("content").alias("file_md5"))
+    todo = hashed.join(stored, "file_md5", "left_anti")
+    if only is not None:
+        todo = todo.join(only.select("file_md5"), "file_md5", "left_semi")
+    return payload_fingerprints(payloads, todo)
+
+
 def index_entries(index: DataFrame) -> DataFrame:
     """Index entries, one per ``seq`` (rows equal in seq are copies), with distinct features."""
     e = index.select("meta_id", "seq", F.array_sort(F.array_distinct("features")).alias("features")) \

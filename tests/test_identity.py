@@ -154,3 +154,18 @@ def test_match_worker_with_stored_token_index(spark, sf001, tmp_path):
     a = W.match_worker(req, pay, idx, token_index=I.load_token_index(spark, path))
     b = W.match_worker(req, pay, idx)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_fingerprint_store_adds_each_digest_once(spark, sf001, tmp_path):
+    from adsift.sources.tables import read_table
+    pay = read_table(spark, sf001, "payloads")
+    store = str(tmp_path / "fps")
+    first_half = pay.where("url < 'm'")
+    added1 = I.store_fingerprints(I.payload_fingerprints(first_half), store).count()
+    todo = I.fingerprints_to_compute(pay, store)
+    added2 = I.store_fingerprints(todo, store).count()
+    again = I.store_fingerprints(I.payload_fingerprints(pay), store).count()
+    total = I.payload_fingerprints(pay).count()
+    stored = spark.read.parquet(store)
+    assert added1 + added2 == total and again == 0
+    assert stored.count() == stored.select("file_md5").distinct().count() == total
