@@ -168,3 +168,14 @@ def test_name_reuse_equals_sequential_model(spark, sf001, tmp_path):
     out = ST.stream_name_reuse(spark, root, str(tmp_path / "o"), max_files_per_trigger=1)
     got = {r.id: (r.outcome, r.brother_id, r.file_md5) for r in spark.read.parquet(f"{out}/outcomes").collect()}
     assert got == name_reuse_model(sf001)
+
+
+def test_task_intake_restart_repeats_nothing(spark, sf001, tmp_path):
+    root = str(tmp_path / "t")
+    stage(spark, sf001, root, 3)
+    out = str(tmp_path / "o")
+    ST.stream_task_intake(spark, root, out, max_files_per_trigger=1)
+    first = spark.read.parquet(f"{out}/records").count()
+    ST.stream_task_intake(spark, root, out, max_files_per_trigger=1)
+    recs = spark.read.parquet(f"{out}/records")
+    assert recs.count() == first == recs.select("queue", "msg_offset").distinct().count()
