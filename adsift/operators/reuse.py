@@ -130,6 +130,28 @@ def fetch_urls(urls: DataFrame, fetcher, parallelism: int | None = None) -> Data
     return u.mapInPandas(_fetch_batches(fetcher), PAYLOAD_SCHEMA)
 
 
+def store_payloads(payloads: DataFrame, store_path: str) -> DataFrame:
+    """Append the bytes of payloads not yet stored, addressed by digest; return what was added.
+
+    The store is a table partitioned by the first two hex digits of the
+    digest.  Writing by content address makes a rerun of a fetch harmless:
+    bytes already stored are skipped, and nothing is ever rewritten.
+    """
+    from adsift.session import cut_lineage
+
+    spark = payloads.sparkSession
+    jvm = spark._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(store_path)
+    exists = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
+    p = payloads.where(F.octet_length("content") > 0).select(C.md5_hex("content").alias("file_md5"), "content")
+    new = p.groupBy("file_md5").agg(F.any_value("content").alias("content"))
+    if exists:
+        new = new.join(spark.read.parquet(store_path).select("file_md5"), "file_md5", "left_anti")
+    new = cut_lineage(new.withColumn("bucket", F.substring("file_md5", 1, 2)))
+    new.write.mode("append").partitionBy("bucket").parquet(store_path)
+    return new.select("file_md5", F.octet_length("content").cast("long").alias("size"))
+
+
 # ---------------------------------------------------------------- reuse by name
 
 def _key_present():

@@ -190,3 +190,16 @@ def test_fetch_urls_feeds_the_fetch_worker(spark):
     assert got["h.example/b/broken.mp4"] == (False, 1234) and got["h.example/a/x.mp4"][0]
     out = {r.id: (r.outcome, r.file_size) for r in W.fetch_worker(df, fetched).collect()}
     assert out[1][0] == "fetched" and out[2] == ("failed", 1234) and out[3] == ("failed", 0)
+
+
+def test_payload_store_is_content_addressed(spark, sf001, tmp_path):
+    from adsift.sources.tables import read_table
+    pay = read_table(spark, sf001, "payloads")
+    store = str(tmp_path / "store")
+    a = RU.store_payloads(pay.where("url < 'k'"), store).count()
+    b = RU.store_payloads(pay, store).count()
+    c = RU.store_payloads(pay, store).count()
+    stored = spark.read.parquet(store)
+    distinct = pay.where("octet_length(content) > 0").selectExpr("md5(content)").distinct().count()
+    assert a + b == distinct and c == 0 and stored.count() == distinct
+    assert stored.where("md5(content) <> file_md5").count() == 0
