@@ -173,17 +173,36 @@ def write_token_index(index: DataFrame, path: str, reference_min=S.REFERENCE_MIN
     prefix.repartition("f").write.mode("errorifexists").parquet(f"{path}/prefix")
 
 
+def _prefix_under(tokens: DataFrame, freq: DataFrame, percent: int) -> DataFrame:
+    """Prefix tokens of each set under a stored frequency order; unknown features count as 0."""
+    t = tokens.join(freq.select("f", "df"), "f", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    w = Window.partitionBy("_k").orderBy("df", "f")
+    return t.withColumn("_pos", F.row_number().over(w)) \
+        .where(F.col("_pos") <= F.col("n") - min_overlap(F.col("n"), percent) + 1).select("_k", "f")
+
+
+def extend_token_index(new_rows: DataFrame, path: str, reference_min=S.REFERENCE_MIN_PERCENT) -> DataFrame:
+    """Append the prefix tokens of newly registered index rows to a stored token index.
+
+    The stored frequencies stay as they are: prefixes of new entries are
+    taken under that same order, which keeps every search exact.  A full
+    rebuild refreshes the order when the index has grown a lot.
+    """
+    spark = new_rows.sparkSession
+    freq = spark.read.parquet(f"{path}/freq")
+    entries = index_entries(new_rows).where(F.col("n") > 0)
+    prefix = _prefix_under(_tokens(entries, "seq"), freq, reference_min).select(F.col("_k").alias("seq"), "f")
+    prefix = cut_lineage(prefix)
+    prefix.repartition("f").write.mode("append").parquet(f"{path}/prefix")
+    return prefix
+
+
 def best_entry_indexed(samples: DataFrame, entries: DataFrame, freq: DataFrame, prefix: DataFrame,
                        sample_key: str = "file_md5", sample_percent=S.SAMPLE_MIN_PERCENT,
                        reference_percent=S.REFERENCE_MIN_PERCENT) -> DataFrame:
     """:func:`best_entry` against a stored token index; same result, without re-tokenising the index."""
     S_ = samples.where(F.col("n") > 0)
-    st = _tokens(S_, sample_key)
-    f0 = freq.select("f", "df")
-    st = st.join(f0, "f", "left").withColumn("df", F.coalesce("df", F.lit(0)))
-    w = Window.partitionBy("_k").orderBy("df", "f")
-    sp = st.withColumn("_pos", F.row_number().over(w)) \
-        .where(F.col("_pos") <= F.col("n") - min_overlap(F.col("n"), sample_percent) + 1).select("_k", "f")
+    sp = _prefix_under(_tokens(S_, sample_key), freq, sample_percent)
     pairs = sp.join(prefix.select(F.col("seq").alias("_seq"), "f"), "f").select("_k", "_seq").distinct()
     ent = entries.where(F.col("n") > 0).select(F.col("seq").alias("_seq"), "meta_id", F.col("features").alias("_fe"),
                                                F.col("n").alias("_ne"))

@@ -169,3 +169,17 @@ def test_fingerprint_store_adds_each_digest_once(spark, sf001, tmp_path):
     stored = spark.read.parquet(store)
     assert added1 + added2 == total and again == 0
     assert stored.count() == stored.select("file_md5").distinct().count() == total
+
+
+def test_extended_token_index_stays_exact(spark, sf001, tmp_path):
+    from adsift.sources.tables import read_table
+    index = read_table(spark, sf001, "content_index")
+    path = str(tmp_path / "tok")
+    cut = index.agg(F.expr("percentile_disc(0.5) within group (order by seq)")).first()[0]
+    I.write_token_index(index.where(F.col("seq") <= cut), path)
+    I.extend_token_index(index.where(F.col("seq") > cut), path)
+    fps = I.payload_fingerprints(read_table(spark, sf001, "payloads")) \
+        .select("file_md5", "features", F.col("n_features").alias("n"))
+    got = I.search(fps, index, token_index=I.load_token_index(spark, path))
+    want = I.match_content_job(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
