@@ -39,6 +39,16 @@ def as_of_day(as_of=None) -> _dt.date:
     return t.date()
 
 
+def utc_day(ts) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(col(ts)) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+
+
 def blank_to_null(c) -> Column:
     """NULL for NULL or the empty string, so that blank keys never join."""
     c = col(c)

@@ -231,8 +231,12 @@ def derive_alerts(drops: DataFrame, input_ledger: DataFrame, return_ledger: Data
 
     spark = drops.sparkSession
     yesterday = _day(as_of, -1)
-    t = C.as_of_lit(as_of)
-    past_cutoff = F.date_format(t, "HH:mm:ss") > F.lit("11:00:00")
+    t = as_of or S.DEFAULT_AS_OF
+    if isinstance(t, str):
+        t = _dt.datetime.fromisoformat(t)
+    if t.tzinfo is not None:
+        t = t.astimezone(_dt.timezone.utc)
+    past_cutoff = F.lit(t.time() > _dt.time(11, 0, 0))
     disc = discover_drops(drops, as_of=as_of)
     a1 = disc.where(~F.col("ready") & (F.col("day") >= F.lit(yesterday)) & past_cutoff).select(
         "day", F.lit("request_manifest_missing").alias("kind"),

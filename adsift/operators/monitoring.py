@@ -207,7 +207,7 @@ def index_coverage_report(index: DataFrame) -> DataFrame:
     """Entries, identifiers, repeated registrations and mean fingerprint size per source and day."""
     first = index.groupBy("meta_id").agg(F.min("seq").alias("_first"))
     rows = index.join(first, "meta_id").select(
-        "source", F.to_date("registered_at").alias("day"), "meta_id",
+        "source", C.utc_day("registered_at").alias("day"), "meta_id",
         (F.col("seq") > F.col("_first")).alias("_repeat"),
         F.size(F.array_distinct("features")).alias("_n"))
     return rows.groupBy("source", "day").agg(
