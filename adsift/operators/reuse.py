@@ -31,17 +31,23 @@ def reusable_name(file_name, min_bytes=S.REUSE_MIN_NAME_BYTES) -> F.Column:
 
 # ---------------------------------------------------------------- fetch resolution
 
+def payload_facts(payloads: DataFrame) -> DataFrame:
+    """What each URL serves, reduced to digest and sizes so that content never crosses a shuffle."""
+    return payloads.select("url", F.lit(True).alias("present"),
+                           ((F.col("content").isNotNull()) & (F.octet_length("content") > 0)).alias("ok"),
+                           F.when(F.octet_length("content") > 0, C.md5_hex("content")).alias("md5"),
+                           F.octet_length("content").cast("long").alias("len"),
+                           F.col("served_bytes").alias("served"), F.col("latency_ms").alias("latency"))
+
+
 def resolve_urls(urls: DataFrame, payloads: DataFrame, url_col: str = "url", prefix: str = "") -> DataFrame:
     """Join each URL to what it serves: ok, file_md5, size, served bytes and latency.
 
-    The payload bytes are reduced to digest and length before the join, so
-    content never crosses the shuffle.
+    Every lookup uses the same payload projection, so lookups of several URL
+    columns share one scan and one exchange of the payload table.
     """
-    p = payloads.select(F.col("url").alias(url_col), F.lit(True).alias(f"{prefix}present"),
-                        ((F.col("content").isNotNull()) & (F.octet_length("content") > 0)).alias(f"{prefix}ok"),
-                        F.when(F.octet_length("content") > 0, C.md5_hex("content")).alias(f"{prefix}md5"),
-                        F.octet_length("content").cast("long").alias(f"{prefix}len"),
-                        F.col("served_bytes").alias(f"{prefix}served"), F.col("latency_ms").alias(f"{prefix}latency"))
+    facts = payload_facts(payloads)
+    p = facts.select(F.col("url").alias(url_col), *[F.col(c).alias(f"{prefix}{c}") for c in facts.columns if c != "url"])
     out = urls.join(p, url_col, "left")
     return out.withColumn(f"{prefix}present", F.coalesce(f"{prefix}present", F.lit(False))) \
         .withColumn(f"{prefix}ok", F.coalesce(f"{prefix}ok", F.lit(False)))
