@@ -243,7 +243,8 @@ def export_requests(requests: DataFrame, out_root: str, group_cols=("url_date",
         ext = ".csv.gz" if compression == "gzip" else ".csv"
         name = F.concat_ws("_", *[F.col(c).cast("string") for c in group_cols]) if group_cols else F.lit("export")
         name = F.concat(name, F.lit(ext))
-    df = df.withColumn("_dir", F.lit("")).withColumn("_name", name)
+    # No folder: concat_ws skips the NULL, so the name alone is the path under out_root.
+    df = df.withColumn("_dir", F.lit(None).cast("string")).withColumn("_name", name)
     return export_grouped_csv(df, out_root, "_dir", "_name", list(order), list(columns), compression)
 
 

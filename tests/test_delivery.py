@@ -73,3 +73,22 @@ def test_due_days_wait_for_cutoff(spark, sf001):
     early = dt.datetime(2016, 10, 29, 8, 0, 0, tzinfo=dt.timezone.utc)
     assert DL.due_delivery_days(req, led, early).count() == 0
     assert DL.due_delivery_days(req, led).count() > 0
+
+
+def test_custom_export_grouping_order_columns_and_names(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    req = read_table(spark, sf001, "url_requests").where("url_date <= '2016-06-05'")
+    out = str(tmp_path / "custom")
+    written = DL.export_requests(
+        req, out, group_cols=("url_date",), order=("id",), columns=("ad_idc", "label"), compression="none",
+        rewrite=lambda df: df.withColumn("label", F.coalesce("match_meta", F.lit("Fail"))),
+        name=F.concat(F.lit("by_day/"), F.date_format("url_date", "yyyyMMdd"), F.lit(".csv")))
+    days = sorted(r.url_date.strftime("%Y%m%d") for r in req.select("url_date").distinct().collect())
+    assert written == [f"by_day/{d}.csv" for d in days]
+    for d in days:
+        text = open(os.path.join(out, "by_day", f"{d}.csv"), newline="").read()
+        lines = text.split("\r\n")
+        assert lines[0] == "ad_idc,label" and lines[-1] == ""
+        want = [f"{r.ad_idc},{r.match_meta or 'Fail'}" for r in
+                req.where(F.date_format("url_date", "yyyyMMdd") == d).orderBy("id").collect()]
+        assert lines[1:-1] == want
