@@ -31,3 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def sha256(text: Column) -> Column:
     """Lowercase hex SHA-256 of a string's UTF-8 bytes, or of bytes."""
     return F.sha2(text, 256)
+
+
+def merged_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges joined where they touch or overlap, in order."""
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted(ranges):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(stop, out[-1][1])
+        else:
+            out.append((start, stop))
+    return out

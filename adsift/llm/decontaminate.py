@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.common import id_and_text, read_table, sha256, stored
+from adsift.llm.common import id_and_text, merged_ranges, read_table, sha256, stored
 from adsift.llm.words import WORD, WORD_PATTERN, gram_hashes, word_hashes
 from adsift.operators.common import null_safe_join
 from adsift.session import ship_package
@@ -88,17 +88,6 @@ def agreeing_runs(words: np.ndarray, item: np.ndarray, shifts: set[int]) -> list
     return found
 
 
-def _merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ranges joined where they touch or overlap, in order."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted(runs):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(stop, out[-1][1])
-        else:
-            out.append((start, stop))
-    return out
-
-
 def _extended(candidates: DataFrame) -> DataFrame:
     """Extend the hits of each document row (``text``, ``hits``) and keep those of a whole window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +102,7 @@ def _extended(candidates: DataFrame) -> DataFrame:
                     if own := agreeing_runs(words, read(hit["item_text"]), set(hit["shifts"])):
                         runs += own
                         names.update(hit["item_ids"])
-                spans.append([{"start": a, "stop": b} for a, b in _merged(runs)])
+                spans.append([{"start": a, "stop": b} for a, b in merged_ranges(runs)])
                 items.append(sorted(names))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"],
