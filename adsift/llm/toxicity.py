@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.common import id_and_text, read_table, stored
+from adsift.llm.common import id_and_text, stored
 from adsift.llm.words import gram_hashes, word_hashes
 from adsift.session import ship_package
+from adsift.sources.tables import read_table
 
 BITS = 20  # features are hashed to 2^20 weights
 BIAS = 0  # the weight that every text has
@@ -54,16 +55,16 @@ class Ftrl:
         self.pull[index] += error - (np.sqrt(squares + error * error) - np.sqrt(squares)) / self.alpha * weights
 
 
-def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = EPOCHS) -> dict[int, float]:
-    """Weights other than zero, by feature, from rows of ``doc_id``, ``text`` and ``label``.
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = EPOCHS) -> dict[int, float]:
+    """Weights other than zero, by feature, from ``doc_id`` and ``text`` and the ``label`` of some ids.
 
-    At most ``max_examples`` rows are used, chosen by a hash of their id, so one task can
-    learn from them in sequence.  Rows without a label or id are left out.
+    At most ``max_examples`` labels are used, chosen by a hash of their id, so one task can
+    learn from them in sequence.  Labels without a value, an id or a document are left out.
     """
-    ship_package(examples.sparkSession)
+    ship_package(docs.sparkSession)
     order = F.xxhash64("doc_id")
-    chosen = examples.select("doc_id", "label").where("doc_id is not null and label is not null").orderBy(order, "doc_id", "label")
-    chosen = stored(chosen.limit(max_examples).select("doc_id").distinct(), "training-rows")
+    known = labels.where("label is not null").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = stored(known.orderBy(order, "doc_id", "label").limit(max_examples), "training-labels")
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +83,8 @@ def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = EPO
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], names=["feature", "weight"])
 
-    rows = examples.where("label is not null").join(chosen, "doc_id").select(order.alias("order"), F.col("label").cast("int"), "text")
+    # The sample's size is fixed, so texts stay where they are.
+    rows = docs.join(F.broadcast(chosen), "doc_id").select(order.alias("order"), F.col("label").cast("int"), "text")
     prepared = rows.mapInArrow(prepare, "order bigint, label int, features array<int>")
     learned = prepared.repartition(1).sortWithinPartitions("order").mapInArrow(learn, "feature bigint, weight double")
     return {row.feature: row.weight for row in learned.collect()}  # at most 2^BITS weights
@@ -119,7 +121,7 @@ def held_out(doc_id: F.Column) -> F.Column:
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
     """Weights learned from the labelled documents that are not held out."""
     known = labels.select("doc_id", F.col("toxic").alias("label")).where(~held_out(F.col("doc_id")))
-    return fit(id_and_text(docs, "doc_id", "text").join(known, "doc_id"))
+    return fit(id_and_text(docs, "doc_id", "text"), known)
 
 
 def score_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
