@@ -26,7 +26,11 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
     if not len(text):
         return np.arange(0)
     greater = _before_smaller(text)
-    direct = np.array(sorted(np.flatnonzero(~greater).tolist(), key=lambda i: data[i:i + depth]), np.int64)
+    direct = np.flatnonzero(~greater)
+    # Sorting by the first eight bytes leaves the full comparison little to do.
+    first = np.ndarray(text.shape, ">u8", data + bytes(7), strides=(1,))[direct].astype(np.uint64)
+    string = data.decode("latin-1")  # compares as its bytes do, only faster
+    direct = np.array(sorted(direct[np.argsort(first)].tolist(), key=lambda i: string[i:i + depth]), np.int64)
     limits = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
 
