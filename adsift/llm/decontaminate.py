@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.common import id_and_text, merged_ranges, read_table, sha256, stored
+from adsift.llm.common import id_and_text, merged_ranges, sha256, stored
 from adsift.llm.words import WORD, WORD_PATTERN, gram_hashes, word_hashes
 from adsift.operators.common import null_safe_join
 from adsift.session import ship_package
+from adsift.sources.tables import read_table
 
 WINDOW = 10  # words of an item that make a document contaminated
 GRAM = 5

@@ -20,7 +20,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.common import id_and_text, read_table, sha256, stored
+from adsift.llm.common import id_and_text, sha256, stored
+from adsift.sources.tables import read_table
 
 MIN_CHUNK = 512
 MAX_CHUNK = 4096

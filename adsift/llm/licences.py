@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.common import id_and_text, read_table
+from adsift.llm.common import id_and_text
+from adsift.sources.tables import read_table
 
 # Sentences of licence texts, normalised: lower case, "licence" as "license", words only.
 SENTENCES = {

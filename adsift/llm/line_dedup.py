@@ -12,8 +12,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.common import id_and_text, read_table, sha256, stored
+from adsift.llm.common import id_and_text, sha256, stored
 from adsift.operators.common import null_safe_join
+from adsift.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
 

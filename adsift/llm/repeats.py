@@ -22,10 +22,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.common import id_and_text, merged_ranges, read_table, sha256, stored
+from adsift.llm.common import id_and_text, merged_ranges, sha256, stored
 from adsift.llm.suffixes import repeated_windows
 from adsift.operators.common import null_safe_join
 from adsift.session import ship_package
+from adsift.sources.tables import read_table
 
 WINDOW = 400  # bytes of the shortest passage that counts
 GRAM = 32  # bytes of the strings whose smallest hash is the anchor
