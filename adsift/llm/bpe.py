@@ -15,19 +15,23 @@ The ids of a piece are computed once per worker and cached.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+from tiktoken import Encoding
 
-from adsift.llm.common import id_and_text, read_table, sha256
+from adsift.llm.common import id_and_text, sha256
 from adsift.session import ship_package
+from adsift.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -41,8 +45,9 @@ SHORT_ENDINGS = "stmd"  # 's 't 'm 'd
 LONG_ENDINGS = ("re", "ve", "ll")  # 're 've 'll
 
 _ROW = 1024  # characters of a row whose functions are composed
-_GROUP_CHARS = 1 << 20  # characters of the texts handled together
-_CACHED_PIECES = 300_000
+_TAIL = 16  # characters at its end that are tried first
+_GROUP_BYTES = 1 << 20  # bytes of the texts handled together
+_CACHED_PIECES = 400_000
 
 
 @cache
@@ -96,9 +101,13 @@ def _states(symbols: np.ndarray) -> np.ndarray:
     steps = np.full(rows * _ROW, BREAK, np.uint8)
     steps[:len(symbols)] = symbols
     steps = np.ascontiguousarray(steps.reshape(rows, _ROW).T) * np.uint8(8)
-    composed = np.tile(np.arange(8, dtype=np.uint8), (rows, 1))
-    for step in steps:
-        composed = after[step[:, None] + composed]
+    # Most symbols lead to one state from any other, so a row's last characters mostly decide where it ends.
+    for last in (_TAIL, _ROW):
+        composed = np.tile(np.arange(8, dtype=np.uint8), (rows, 1))
+        for step in steps[-last:]:
+            composed = after[step[:, None] + composed]
+        if (composed == composed[:, :1]).all():
+            break
     state = np.empty(rows, np.uint8)
     now = CLOSED
     for row, function in enumerate(composed.tolist()):
@@ -122,45 +131,28 @@ def piece_starts(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
     return joined, np.flatnonzero(_automaton()[1][symbols, _states(symbols)]), breaks
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of a piece: the adjacent pair of lowest rank is merged, leftmost first, until none has a rank."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    end = list(range(1, size + 1))  # of the part that begins here; 0 once it is merged away
-    before = list(range(-1, size))  # beginning of the part that ends here
-    heap = [(ranks[piece[i:i + 2]], i, i + 1, i + 2) for i in range(size - 1) if piece[i:i + 2] in ranks]
-    heapq.heapify(heap)
-    while heap:
-        _, start, middle, stop = heapq.heappop(heap)
-        if end[start] != middle or end[middle] != stop:
-            continue
-        end[start], end[middle], before[stop] = stop, 0, start
-        if start and (rank := ranks.get(piece[before[start]:stop])) is not None:
-            heapq.heappush(heap, (rank, before[start], start, stop))
-        if stop < size and (rank := ranks.get(piece[start:end[stop]])) is not None:
-            heapq.heappush(heap, (rank, start, stop, end[stop]))
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at:end[at]]])
-        at = end[at]
-    return ids
-
-
 class Vocabulary(dict):
-    """Encoded pieces by their text, computed when first asked for."""
+    """Encoded pieces by their text, computed when first asked for.
+
+    A full cache becomes the older one, from which pieces return when they are asked for again.
+    """
 
     def __init__(self, data: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
-        self.tokens = dict(map(reversed, self.ranks.items()))
-        self.sizes = np.zeros(max(self.tokens) + 1, np.int32)
-        for rank, token in self.tokens.items():
-            self.sizes[rank] = len(token)
+        self.older: dict[str, bytes] = {}
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
+        self.tokens = dict(map(reversed, ranks.items()))
+        # The pattern takes a piece as it is, so the library only merges pairs.
+        self.merge_pairs = Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        by_id = [self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)]
+        self.sizes = np.fromiter(map(len, by_id), np.int64, len(by_id))
+        self.places = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(by_id), np.uint8)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _CACHED_PIECES:
+            self.older = dict(self)
             self.clear()
-        ids = np.array(merge_pairs(piece.encode("utf-8", "replace"), self.ranks), np.int32).tobytes()
+        ids = self.older.get(piece) or array("i", self.merge_pairs(piece)).tobytes()
         self[piece] = ids
         return ids
 
@@ -175,8 +167,13 @@ class Vocabulary(dict):
         total = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)))
         return np.frombuffer(b"".join(found), np.int32), np.diff(total[np.searchsorted(starts, breaks)], prepend=0)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode_all(self, rows: pa.ListArray) -> pa.Array:
+        """The bytes that each row of ids stands for, gathered from the tokens' bytes in one step."""
+        ids, ends = rows.flatten().to_numpy(), np.concatenate(([0], np.cumsum(pc.list_value_length(rows).to_numpy())))
+        sizes = self.sizes[ids]
+        places = np.concatenate(([0], np.cumsum(sizes)))
+        data = self.bytes[np.arange(places[-1]) + np.repeat(self.places[ids] - places[:-1], sizes)]
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(places[ends].astype(np.int32)), pa.py_buffer(data)])
 
 
 @cache
@@ -190,24 +187,24 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
         return file.read()
 
 
-def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about _GROUP_CHARS characters together."""
-    start = chars = 0
-    for at, text in enumerate(texts):
-        chars += len(text)
-        if chars >= _GROUP_CHARS:
-            yield start, at + 1
-            start, chars = at + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def _groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about _GROUP_BYTES together."""
+    start = size = 0
+    for at, length in enumerate(pc.binary_length(texts).to_pylist(), 1):
+        size += length
+        if size >= _GROUP_BYTES or at == len(texts):
+            yield start, at
+            start, size = at, 0
 
 
-def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text",
+           with_decoded: bool = False) -> DataFrame:
     """Token ids of every text.
 
     Returns one row per input row: ``doc_id``, ``ids`` and ``offsets``, the byte at which each
     token begins in the text's UTF-8 form.  Null and empty texts have no tokens.  Strings that
-    look like special tokens are ordinary text.
+    look like special tokens are ordinary text.  ``with_decoded`` adds ``decoded``, as :func:`decode`
+    does, without moving the ids to another task first.
     """
     docs = id_and_text(docs, id_col, text_col)
     ship_package(docs.sparkSession)
@@ -216,18 +213,19 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _vocabulary(shared.value)
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for start, stop in _groups(texts):
-                ids, counts = own.encode(texts[start:stop])
+            for start, stop in _groups(batch["text"]):
+                ids, counts = own.encode(batch["text"].slice(start, stop - start).to_pylist())
                 ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
                 places = np.concatenate(([0], np.cumsum(own.sizes[ids], dtype=np.int64)))
                 offsets = places[:-1] - np.repeat(places[ends[:-1]], counts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(start, stop - start), pa.ListArray.from_arrays(ends, ids),
-                     pa.ListArray.from_arrays(ends, offsets.astype(np.int32))], names=["doc_id", "ids", "offsets"])
+                columns = {"doc_id": batch["doc_id"].slice(start, stop - start), "ids": pa.ListArray.from_arrays(ends, ids),
+                           "offsets": pa.ListArray.from_arrays(ends, offsets.astype(np.int32))}
+                if with_decoded:
+                    columns["decoded"] = own.decode_all(columns["ids"])
+                yield pa.RecordBatch.from_pydict(columns)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {id_type}, ids array<int>, offsets array<int>")
+    decoded = ", decoded binary" if with_decoded else ""
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, offsets array<int>{decoded}")
 
 
 def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -235,19 +233,17 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def text_of(ids):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _vocabulary(shared.value)
-        return ids.map(lambda row: own.decode(row.tolist()))
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, own.decode_all(batch["ids"])], names=[*batch.schema.names, "decoded"])
 
-    return encoded.withColumn("decoded", text_of("ids"))
+    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
 
 def encode_and_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    vocabulary = read_vocabulary()
-    encoded = encode(read_table(spark, tables_dir, "documents"), vocabulary).select("doc_id", "ids")
+    encoded = encode(read_table(spark, tables_dir, "documents"), read_vocabulary(), with_decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decode(encoded, vocabulary).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(ids).alias("ids_sha256"),
-        sha256(F.col("decoded")).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(ids).alias("ids_sha256"),
+                          sha256(F.col("decoded")).alias("decoded_sha256"))

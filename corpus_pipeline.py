@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.llm import bpe, decontaminate, exact_dedup, simhash, toxicity
-from adsift.llm.common import read_table, stored
+from adsift.llm.common import stored
+from adsift.sources.tables import read_table
 
 TOXIC_FROM = 0.5  # score at which a document is rejected
 
@@ -65,9 +66,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    encoded = bpe.encode(docs, vocabulary).select("doc_id", "ids", F.size("ids").alias("n_tokens"))
-    return bpe.decode(encoded, vocabulary).withColumn("text", F.decode("decoded", "UTF-8")).drop("decoded")
+    encoded = bpe.encode(docs, bpe.read_vocabulary(), with_decoded=True)
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
