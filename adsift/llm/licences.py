@@ -70,7 +70,7 @@ GRANTS = ["licensed under", "released under", "distributed under", "this work is
           "this software is licensed under", "available under"]
 
 # Every known sentence holds one of these, so texts without any need no reading.
-CUES = r"(?i)licen[sc]e|permission|redistribut|warrant|liable|public domain"
+CUES = r"(?i)licen[sc]e|permission|redistribut|warrant|liable|public domain|(?:released|distributed|available)\s+under"
 
 
 def _catalogue() -> dict[str, str]:

@@ -48,10 +48,10 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     go to the first.  Only smaller ids can be originals.  Rows without an id are dropped, and so
     are rows that repeat one, but for one.  Null texts are empty.
     """
-    parsed = passages(F.col("text"))
+    parsed = F.col("parsed")
     own = F.array_join(F.transform(F.filter(parsed, lambda p: p["level"] == 0), lambda p: p["line"]), "\n")
     ids = messages.select(messages[id_col].alias("message_id"), F.coalesce(messages[text_col], F.lit("")).alias("text"))
-    read = stored(ids.where("message_id is not null").groupBy("message_id").agg(F.max("text").alias("text")).select(
+    read = stored(ids.where("message_id is not null").groupBy("message_id").agg(F.max("text").alias("text")).select("message_id", passages(F.col("text")).alias("parsed")).select(
         "message_id", own.alias("text"), _longest(parsed, 1).alias("quoted"), _longest(parsed, 2).alias("before"),
         F.array_distinct(F.transform(F.filter(parsed, lambda p: p["level"] == 0), lambda p: p["hash"])).alias("said")), "messages")
     # One row per passage and context, however many messages share them.
