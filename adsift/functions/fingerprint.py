@@ -20,7 +20,7 @@ def block_features(content: str = "content", block: int = S.BLOCK_BYTES) -> Colu
     n = f"cast(floor(octet_length({content}) / {block}) as int)"
     feats = (f"transform(sequence(0, {n} - 1), i -> "
              f"cast(conv(substr(md5(substring({content}, i * {block} + 1, {block})), 1, 16), 16, -10) as bigint))")
-    return F.when(F.expr(n) > 0, F.array_sort(F.array_distinct(F.expr(feats)))) \
+    return F.when(F.expr(n) > 0, F.sort_array(F.array_distinct(F.expr(feats)))) \
         .otherwise(F.array().cast("array<bigint>"))
 
 

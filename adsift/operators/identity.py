@@ -34,17 +34,15 @@ from adsift.sources.tables import read_table
 def payload_fingerprints(payloads: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One row per distinct payload: file_md5, features, n_features, error.
 
-    Copies are collapsed by digest before any block is hashed; the
-    aggregation runs map-side first, so each partition ships one copy.  With
-    ``only`` (a ``file_md5`` column) just those digests are kept, before any
-    payload bytes move.
+    Features are computed in the scan, so payload bytes never cross a shuffle;
+    the copies of a digest are collapsed afterwards, map-side first.  With
+    ``only`` (a ``file_md5`` column) just those digests are kept.
     """
-    hashed = payloads.where(F.col("content").isNotNull()) \
-        .select(C.md5_hex("content").alias("file_md5"), "content")
+    fp = payloads.where(F.col("content").isNotNull()) \
+        .select(C.md5_hex("content").alias("file_md5"), block_features("content").alias("features"))
     if only is not None:
-        hashed = hashed.join(only.select("file_md5").distinct(), "file_md5", "left_semi")
-    distinct = hashed.groupBy("file_md5").agg(F.any_value("content").alias("content"))
-    fp = distinct.select("file_md5", block_features("content").alias("features"))
+        fp = fp.join(only.select("file_md5").distinct(), "file_md5", "left_semi")
+    fp = fp.groupBy("file_md5").agg(F.any_value("features").alias("features"))
     return fp.select("file_md5", "features", F.size("features").cast("int").alias("n_features"),
                      (F.size("features") == 0).alias("error"))
 
@@ -84,7 +82,7 @@ def fingerprints_to_compute(payloads: DataFrame, store_path: str, only: DataFram
 
 def index_entries(index: DataFrame) -> DataFrame:
     """Index entries, one per ``seq`` (rows equal in seq are copies), with distinct features."""
-    e = index.select("meta_id", "seq", F.array_sort(F.array_distinct("features")).alias("features")) \
+    e = index.select("meta_id", "seq", F.sort_array(F.array_distinct("features")).alias("features")) \
         .dropDuplicates(["seq"])
     return e.withColumn("n", F.size("features").cast("int"))
 
@@ -100,7 +98,13 @@ def _prefix_tokens(tokens: DataFrame, freq: DataFrame, percent: int) -> DataFram
     t = tokens.join(freq, "f")
     w = Window.partitionBy("_k").orderBy("df", "f")
     t = t.withColumn("_pos", F.row_number().over(w))
-    return t.where(F.col("_pos") <= F.col("n") - min_overlap(F.col("n"), percent) + 1).select("_k", "f")
+    return t.where(F.col("_pos") <= F.col("n") - min_overlap(F.col("n"), percent) + 1).select("_k", "n", "f")
+
+
+def _sizes_allow(n_left, n_right, left_percent: int, right_percent: int) -> F.Column:
+    """Whether two sets are close enough in size for each to hold the other's required share."""
+    return (min_overlap(F.col(n_left), left_percent) <= F.col(n_right)) \
+        & (min_overlap(F.col(n_right), right_percent) <= F.col(n_left))
 
 
 def similar_sets(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -119,19 +123,20 @@ def similar_sets(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     # Document frequency of each feature over both sides orders the prefixes.
     all_tokens = lt.select("f") if same else lt.select("f").unionAll(rt.select("f"))
     freq = all_tokens.groupBy("f").agg(F.count(F.lit(1)).alias("df"))
-    lp = _prefix_tokens(lt, freq, left_percent)
+    # Either set of an unordered pair may be the left one, so both prefixes follow the smaller share.
+    low = min(left_percent, right_percent)
+    lp = _prefix_tokens(lt, freq, low if same else left_percent)
     rp = lp if same else _prefix_tokens(rt, freq, right_percent)
-    pairs = lp.withColumnRenamed("_k", "_l").join(rp.withColumnRenamed("_k", "_r"), "f") \
-        .select("_l", "_r")
+    near = _sizes_allow("_nl", "_nr", low, low) if same else _sizes_allow("_nl", "_nr", left_percent, right_percent)
     if same:
-        pairs = pairs.where(F.col("_l") < F.col("_r"))
-    pairs = pairs.distinct()
+        near &= F.col("_l") < F.col("_r")
+    # Sizes and order are tested inside the feature join, before any pair leaves it.
+    pairs = lp.select(F.col("_k").alias("_l"), F.col("n").alias("_nl"), "f").join(
+        rp.select(F.col("_k").alias("_r"), F.col("n").alias("_nr"), F.col("f").alias("_f")), (F.col("f") == F.col("_f")) & near) \
+        .select("_l", "_r").distinct()
     lsets = L.select(F.col(left_key).alias("_l"), F.col("features").alias("_fl"), F.col("n").alias("n_left"))
     rsets = R.select(F.col(right_key).alias("_r"), F.col("features").alias("_fr"), F.col("n").alias("n_right"))
     cand = pairs.join(lsets, "_l").join(rsets, "_r")
-    # Sizes alone rule out pairs where one side is too small to reach the other's threshold.
-    cand = cand.where((min_overlap(F.col("n_left"), left_percent) <= F.col("n_right"))
-                      & (min_overlap(F.col("n_right"), right_percent) <= F.col("n_left")))
     cand = cand.withColumn("shared", F.size(F.array_intersect("_fl", "_fr")).cast("int"))
     ok = enough(F.col("shared"), F.col("n_left"), left_percent) & enough(F.col("shared"), F.col("n_right"), right_percent)
     out = cand.where(ok).select(F.col("_l").alias(left_key if not same else "key_a"),
@@ -153,7 +158,7 @@ def best_entry(samples: DataFrame, entries: DataFrame, sample_key: str = "file_m
 def build_token_index(index: DataFrame, reference_min=S.REFERENCE_MIN_PERCENT) -> tuple[DataFrame, DataFrame]:
     """A reusable search structure for the index: feature frequencies and each entry's prefix tokens.
 
-    Returns (``freq``: f, df) and (``prefix``: seq, f).  Stored once, it
+    Returns (``freq``: f, df) and (``prefix``: seq, f, n).  Stored once, it
     spares every search from re-tokenising the whole index.  Prefix filtering
     stays exact for any fixed order shared by both sides, so the stored
     frequencies are that order; features a sample has and the index lacks
@@ -162,7 +167,7 @@ def build_token_index(index: DataFrame, reference_min=S.REFERENCE_MIN_PERCENT) -
     entries = index_entries(index).where(F.col("n") > 0)
     tokens = _tokens(entries, "seq")
     freq = tokens.groupBy("f").agg(F.count(F.lit(1)).alias("df"))
-    prefix = _prefix_tokens(tokens, freq, reference_min).select(F.col("_k").alias("seq"), "f")
+    prefix = _prefix_tokens(tokens, freq, reference_min).select(F.col("_k").alias("seq"), "f", "n")
     return freq, prefix
 
 
@@ -178,7 +183,7 @@ def _prefix_under(tokens: DataFrame, freq: DataFrame, percent: int) -> DataFrame
     t = tokens.join(freq.select("f", "df"), "f", "left").withColumn("df", F.coalesce("df", F.lit(0)))
     w = Window.partitionBy("_k").orderBy("df", "f")
     return t.withColumn("_pos", F.row_number().over(w)) \
-        .where(F.col("_pos") <= F.col("n") - min_overlap(F.col("n"), percent) + 1).select("_k", "f")
+        .where(F.col("_pos") <= F.col("n") - min_overlap(F.col("n"), percent) + 1).select("_k", "n", "f")
 
 
 def extend_token_index(new_rows: DataFrame, path: str, reference_min=S.REFERENCE_MIN_PERCENT) -> DataFrame:
@@ -191,7 +196,7 @@ def extend_token_index(new_rows: DataFrame, path: str, reference_min=S.REFERENCE
     spark = new_rows.sparkSession
     freq = spark.read.parquet(f"{path}/freq")
     entries = index_entries(new_rows).where(F.col("n") > 0)
-    prefix = _prefix_under(_tokens(entries, "seq"), freq, reference_min).select(F.col("_k").alias("seq"), "f")
+    prefix = _prefix_under(_tokens(entries, "seq"), freq, reference_min).select(F.col("_k").alias("seq"), "f", "n")
     prefix = cut_lineage(prefix)
     prefix.repartition("f").write.mode("append").parquet(f"{path}/prefix")
     return prefix
@@ -203,12 +208,12 @@ def best_entry_indexed(samples: DataFrame, entries: DataFrame, freq: DataFrame,
     """:func:`best_entry` against a stored token index; same result, without re-tokenising the index."""
     S_ = samples.where(F.col("n") > 0)
     sp = _prefix_under(_tokens(S_, sample_key), freq, sample_percent)
-    pairs = sp.join(prefix.select(F.col("seq").alias("_seq"), "f"), "f").select("_k", "_seq").distinct()
+    ep = prefix.select(F.col("seq").alias("_seq"), F.col("f").alias("_f"), F.col("n").alias("_np"))
+    pairs = sp.join(ep, (F.col("f") == F.col("_f")) & _sizes_allow("n", "_np", sample_percent, reference_percent)) \
+        .select("_k", "_seq").distinct()
     ent = entries.where(F.col("n") > 0).select(F.col("seq").alias("_seq"), "meta_id", F.col("features").alias("_fe"),
                                                F.col("n").alias("_ne"))
     cand = pairs.join(S_.select(F.col(sample_key).alias("_k"), "features", "n"), "_k").join(ent, "_seq")
-    cand = cand.where((min_overlap(F.col("n"), sample_percent) <= F.col("_ne"))
-                      & (min_overlap(F.col("_ne"), reference_percent) <= F.col("n")))
     cand = cand.withColumn("shared", F.size(F.array_intersect("features", "_fe")).cast("int"))
     ok = enough(F.col("shared"), F.col("n"), sample_percent) & enough(F.col("shared"), F.col("_ne"), reference_percent)
     return cand.where(ok).groupBy(F.col("_k").alias(sample_key)) \
@@ -242,22 +247,23 @@ def match_content(payloads: DataFrame, index: DataFrame, sample_min=S.SAMPLE_MIN
     return search(fps, index, "file_md5", token_index, sample_min, reference_min)
 
 
-def approx_match_content(payloads: DataFrame, index: DataFrame, max_df: int = 64,
+def approx_match_content(payloads: DataFrame, index: DataFrame, sketch: int = 64,
                          sample_min=S.SAMPLE_MIN_PERCENT, reference_min=S.REFERENCE_MIN_PERCENT) -> DataFrame:
-    """Like :func:`match_content`, finding candidates only through features held by at most ``max_df`` sets.
+    """Like :func:`match_content`, finding candidates through a small sketch of each set.
 
-    Skips the per-set prefix ordering entirely; candidates are still verified
-    exactly, so every reported pair truly matches.  A payload whose only
-    shared features are very common can be missed.
+    A sketch holds the ``sketch`` smallest hashes of a set's features (all of
+    a smaller set), which needs no count of how common features are.  Two sets
+    that share 22% of both have at least 12% of their union in common, so their
+    sketches miss each other once in thousands of pairs, however popular
+    either content is.  Candidates are verified exactly.
     """
+    hashes = F.slice(F.sort_array(F.transform("features", lambda f: F.xxhash64(f))), 1, int(sketch))
     fps = payload_fingerprints(payloads).select("file_md5", "features", F.col("n_features").alias("n")) \
         .where(F.col("n") > 0)
     ent = index_entries(index).where(F.col("n") > 0)
-    lt = fps.select("file_md5", F.explode("features").alias("f"))
-    rt = ent.select(F.col("seq").alias("_seq"), F.explode("features").alias("f"))
-    freq = lt.select("f").unionAll(rt.select("f")).groupBy("f").agg(F.count(F.lit(1)).alias("df"))
-    common = freq.where(F.col("df") > max_df).select("f")
-    pairs = lt.join(common, "f", "left_anti").join(rt.join(common, "f", "left_anti"), "f") \
+    lt = fps.select("file_md5", "n", F.explode(hashes).alias("h"))
+    rt = ent.select(F.col("seq").alias("_seq"), F.col("n").alias("_n"), F.explode(hashes).alias("_h"))
+    pairs = lt.join(rt, (F.col("h") == F.col("_h")) & _sizes_allow("n", "_n", sample_min, reference_min)) \
         .select("file_md5", "_seq").distinct()
     cand = pairs.join(fps, "file_md5").join(
         ent.select(F.col("seq").alias("_seq"), "meta_id", F.col("features").alias("_fe"),
@@ -279,7 +285,7 @@ def similar_payload_pairs(payloads: DataFrame, threshold=S.SAMPLE_MIN_PERCENT) -
 
 # ---------------------------------------------------------------- registration
 
-def match_or_register(items: DataFrame, index: DataFrame, order: list, max_rounds: int = 200,
+def match_or_register(items: DataFrame, index: DataFrame, order: list,
                       sample_min=S.SAMPLE_MIN_PERCENT, reference_min=S.REFERENCE_MIN_PERCENT) -> DataFrame:
     """Resolve items in ``order`` against an index that grows as items register.
 
@@ -300,16 +306,14 @@ def match_or_register(items: DataFrame, index: DataFrame, order: list, max_round
     # Edges of the similarity graph among the remaining items, from earlier to later item.
     pairs = similar_sets(rest.select(F.col("_rank").alias("r"), "features", "n"),
                          rest.select(F.col("_rank").alias("r"), "features", "n"), "r", "r",
-                         sample_min, reference_min, same=True)
+                         reference_min, sample_min, same=True)  # the earlier item is the reference
     edges = cut_lineage(pairs.select(F.col("key_a").alias("src"), F.col("key_b").alias("dst")))
     state = cut_lineage(rest.select(F.col("_rank").alias("r"), F.lit("U").alias("st")))
     if edges.isEmpty():
         # No two remaining items match each other: every one of them registers.
         state = state.select("r", F.lit("L").alias("st"))
-    for _ in range(max_rounds):
-        undecided = state.where(F.col("st") == "U")
-        if undecided.isEmpty():
-            break
+    # Every round settles at least the earliest undecided item, so the loop ends.
+    while not (undecided := state.where(F.col("st") == "U")).isEmpty():
         inc = edges.join(state.withColumnRenamed("r", "src").withColumnRenamed("st", "src_st"), "src") \
             .join(undecided.select(F.col("r").alias("dst")), "dst") \
             .groupBy("dst").agg(F.max(F.col("src_st") == "L").alias("any_l"),
@@ -320,9 +324,6 @@ def match_or_register(items: DataFrame, index: DataFrame, order: list, max_round
             .when(~F.coalesce("any_u", F.lit(False)), F.lit("L"))
             .otherwise(F.lit("U")).alias("st"))
         state = cut_lineage(nxt)
-    else:
-        if not state.where(F.col("st") == "U").isEmpty():
-            raise RuntimeError(f"registration did not settle within {max_rounds} rounds")
     leaders = state.where(F.col("st") == "L").select("r")
     follower_of = edges.join(leaders.withColumnRenamed("r", "src"), "src") \
         .join(state.where(F.col("st") == "F").select(F.col("r").alias("dst")), "dst") \

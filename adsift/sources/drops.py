@@ -16,6 +16,8 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import itertools
+import sys
 import zlib
 
 import pandas as pd
@@ -78,7 +80,8 @@ def read_creative_manifest(drops: DataFrame) -> DataFrame:
 def verify_manifest_lines(drops: DataFrame) -> DataFrame:
     """Each manifest line with its failure reason (NULL when the file is present with that digest)."""
     lines = read_checksum_manifest(drops)
-    blobs = scan_blobs(drops).select("dir", F.col("name").alias("file_name"), F.col("md5").alias("_actual"))
+    files = drops.where(F.col("path").contains("/DailyInput/") & ~F.col("path").endswith("/filelist.txt"))
+    blobs = scan_blobs(files).select("dir", F.col("name").alias("file_name"), F.col("md5").alias("_actual"))
     j = lines.join(blobs, ["dir", "file_name"], "left")
     reason = (F.when(F.col("bad"), "bad_line")
               .when(F.col("_actual").isNull(), "missing")
@@ -103,7 +106,8 @@ def verify_manifest(drops: DataFrame) -> DataFrame:
 def verify_creatives(drops: DataFrame) -> DataFrame:
     """Each creative manifest entry checked for presence and for the digest named by its file name."""
     entries = read_creative_manifest(drops)
-    blobs = scan_blobs(drops).select("dir", F.col("name").alias("filename"), F.col("md5").alias("_actual"),
+    files = drops.where(F.col("path").contains("/ReferenceCreative/") & ~F.col("path").endswith("/filelist.txt"))
+    blobs = scan_blobs(files).select("dir", F.col("name").alias("filename"), F.col("md5").alias("_actual"),
                                      F.col("size").alias("_size"))
     j = entries.join(blobs, ["dir", "filename"], "left")
     expected = F.substring("filename", 1, 32)
@@ -144,44 +148,40 @@ def discover_drops(drops: DataFrame, first=None, last=None, as_of=None) -> DataF
 
 # ---------------------------------------------------------------- request CSV files
 
-def _parse_one(path: str, data) -> list:
-    """Records of one gzipped request CSV; a file-level row (record 0) carries the verdict."""
-    try:
-        raw = gzip.decompress(bytes(data))
-    except (OSError, EOFError, zlib.error):
-        return [(path, 0, None, None, None, None, "corrupt")]
-    text = raw.decode("utf-8-sig", errors="replace")
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = None
-    out = []
-    n = 0
-    try:
-        for row in reader:
-            if not row:
-                continue
-            if header is None:
-                header = {name.strip(): i for i, name in enumerate(row)}
-                if any(c not in header for c in REQUEST_COLUMNS):
-                    return [(path, 0, None, None, None, None, "missing_column")]
-                idx = [header[c] for c in REQUEST_COLUMNS]
-                continue
-            n += 1
-            vals = [row[i] if i < len(row) else None for i in idx]
-            out.append((path, n, *vals, None))
-    except csv.Error:
-        return [(path, 0, None, None, None, None, "malformed")]
-    if header is None:
-        return [(path, 0, None, None, None, None, "missing_column")]
-    return [(path, 0, None, None, None, None, None)] + out
+_CHUNK_RECORDS = 20_000  # records handed on at once, which bounds a task's memory
+PARSED_COLUMNS = [c.split()[0] for c in PARSED_SCHEMA.split(", ")]
+
+
+def _file_row(path: str, error: str | None) -> tuple:
+    return (path, 0, None, None, None, None, error)
+
+
+def _records(path: str, data: bytes):
+    """Rows of one gzipped request CSV: its file row, then its records in order.
+
+    The stream is read to its end first, so a damaged file gives its file row only.
+    """
+    if not _is_complete(data):
+        yield _file_row(path, "corrupt")
+        return
+    csv.field_size_limit(sys.maxsize)  # the default limit would reject a file for one long field
+    text = io.TextIOWrapper(gzip.GzipFile(fileobj=io.BytesIO(data)), encoding="utf-8-sig", errors="replace", newline="")
+    rows = (row for row in csv.reader(text) if row)
+    header = {name.strip(): i for i, name in enumerate(next(rows, []))}
+    if any(c not in header for c in REQUEST_COLUMNS):
+        yield _file_row(path, "missing_column")
+        return
+    yield _file_row(path, None)
+    places = [header[c] for c in REQUEST_COLUMNS]
+    for n, row in enumerate(rows, 1):
+        yield (path, n, *(row[i] if i < len(row) else None for i in places), None)
 
 
 def _parse_batches(batches):
-    cols = ["path", "record_no", "ad_idc", "url", "filename", "publisher_name", "file_error"]
     for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(_parse_one(path, content))
-        yield pd.DataFrame(rows, columns=cols)
+        rows = (row for path, content in zip(pdf["path"], pdf["content"]) for row in _records(path, bytes(content or b"")))
+        while chunk := list(itertools.islice(rows, _CHUNK_RECORDS)):
+            yield pd.DataFrame(chunk, columns=PARSED_COLUMNS)
 
 
 def parse_request_files(drops: DataFrame) -> DataFrame:
@@ -224,21 +224,19 @@ def _first_line(spark: SparkSession, path: str) -> str | None:
     return line.lstrip("\ufeff").rstrip("\r")
 
 
+def _is_complete(data: bytes) -> bool:
+    """Whether a gzip file decompresses to its end; output is discarded piece by piece."""
+    try:
+        with gzip.GzipFile(fileobj=io.BytesIO(data)) as file:
+            while file.read(1 << 20):
+                pass
+    except (OSError, EOFError, zlib.error):
+        return False
+    return len(data) > 0
+
+
 def _gzip_complete(contents: pd.Series) -> pd.Series:
-    """Whether each gzip stream decompresses to its end; output is discarded chunk by chunk."""
-    out = []
-    for b in contents:
-        d = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        ok = True
-        try:
-            mv = memoryview(b)
-            for i in range(0, len(mv), 1 << 20):
-                d.decompress(mv[i:i + (1 << 20)])
-            ok = d.eof
-        except zlib.error:
-            ok = False
-        out.append(ok)
-    return pd.Series(out, dtype=bool)
+    return contents.map(lambda b: _is_complete(bytes(b or b""))).astype(bool)
 
 
 def complete_gzip_files(spark: SparkSession, paths: list[str]) -> set:
