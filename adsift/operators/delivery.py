@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from adsift import settings as S
 from adsift.functions import columns as C
 from adsift.operators.common import group_rank
+from adsift.operators.ledger import upsert_ledger
+from adsift.session import cut_lineage, scratch_path
+from adsift.sources.store import TableStore
 from adsift.sources.tables import read_table
 
 REQUEST_REPORT_HEADER = ["ad_idc", "url", "filename", "publisher_name", "metaID"]
@@ -110,12 +113,39 @@ def write_manifests(spark: SparkSession, out_root: str, suffix: str = ".csv.gz")
         by_dir.setdefault(r["dir"], []).append(r["line"])
     for d, ls in by_dir.items():
         fs, p = _fs(spark, f"{d}/filelist.txt")
+        if fs.exists(p):  # this folder was finished before
+            continue
         out = fs.create(p, False)
         out.write(bytearray(("\n".join(ls) + "\n").encode("utf-8")))
         out.close()
     return lines.select("dir", "name", "line")
 
 
+def deliver(spark: SparkSession, prepared: str, target: str, files: list[str]) -> None:
+    """Move prepared files into ``target`` and then write a manifest into each of their folders.
+
+    A file that is there already stays as it is: an attempt that was stopped
+    had delivered it, and customers may have read it.
+    """
+    for rel in files:
+        fs, source = _fs(spark, f"{prepared}/{rel}")
+        dest = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/{rel}")
+        fs.mkdirs(dest.getParent())
+        if not fs.exists(dest) and not fs.rename(source, dest):
+            raise RuntimeError(f"could not deliver {rel}")
+    if files:
+        write_manifests(spark, target)
+
+
+def publish(spark: SparkSession, rows: DataFrame, target: str, dir_col: str, name_col: str, order: list,
+            columns: list[str]) -> list[str]:
+    """Write rows as grouped CSV files into a scratch folder and deliver them to ``target``."""
+    prepared = scratch_path(spark, "export")
+    files = export_grouped_csv(rows, prepared, dir_col, name_col, order, columns)
+    deliver(spark, prepared, target, files)
+    return files
+
+
 def publish_manifest(drops: DataFrame, suffix: str = ".csv.gz") -> DataFrame:
     """Manifest lines for the files of each drop folder that end with ``suffix``."""
     f = drops.select(C.dir_name("path").alias("dir"), C.base_name("path").alias("name"), "content") \
@@ -200,33 +230,55 @@ def daily_delivery(requests: DataFrame, return_ledger: DataFrame, as_of=None) ->
                       "publisher_name", "metaID")
 
 
-def run_daily_delivery(spark: SparkSession, tables_root: str, out_root: str, as_of=None) -> DataFrame:
-    """Export every due day, publish manifests, and write the new delivery ledger snapshot."""
-    from adsift.operators.ledger import upsert_ledger
+def run_daily_delivery(store: TableStore, as_of=None, deliver_files=deliver) -> DataFrame:
+    """Export every due day, record it, deliver its files with their manifests, and record that too.
 
-    requests = read_table(spark, tables_root, "url_requests")
-    ledger = read_table(spark, tables_root, "return_ledger")
-    rows = daily_delivery(requests, ledger, as_of)
-    written = write_request_report(rows, out_root)
-    write_manifests(spark, out_root)
-    per_day = rows.groupBy("day").agg(F.array_sort(F.collect_set("result_file")).alias("files"))
+    ``deliver_files(spark, prepared, target, files)`` hands the files over.  If it
+    fails, the days are recorded as ``upload_err`` and are due again next time.
+    Returns the delivered paths.
+    """
+    spark = store.spark
+    rows = cut_lineage(daily_delivery(store.read("url_requests"), store.read("return_ledger"), as_of))
+    prepared = scratch_path(spark, "delivery")
+    files = write_request_report(rows, prepared)
+    per_day = cut_lineage(rows.groupBy("day").agg(F.array_sort(F.collect_set("result_file")).alias("files")))
     t = C.as_of_lit(as_of)
-    # Files were published, so each day moves from export_ok to upload_ok.
-    new = per_day.select(F.col("day").alias("daily"), F.lit("upload_ok").alias("status"), "files",
-                         F.col("files").alias("ul_files"), t.alias("ex_start"), t.alias("ex_end"),
-                         t.alias("ul_start"), t.alias("ul_end"), C.day_dir("DailyReturn", "day").alias("local_dir"),
-                         t.alias("created_at"), t.alias("updated_at"))
-    upsert_ledger(ledger, new).write.mode("errorifexists").parquet(f"{out_root}/return_ledger.parquet")
-    return spark.createDataFrame([(w,) for w in written], "path string")
-
 
-# ---------------------------------------------------------------- grouped export summaries
-
-def export_summary(df: DataFrame, group_cols: list[str], columns: list[str]) -> DataFrame:
-    """One row per file a grouped export writes: the group values, record count and header line."""
-    if not group_cols:
-        return df.agg(F.count(F.lit(1)).alias("rows")).withColumn("header", F.lit(",".join(columns)))
-    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows")).withColumn("header", F.lit(",".join(columns)))
+    def record(status: str) -> None:
+        sent = status == "upload_ok"
+        new = per_day.select(
+            F.col("day").alias("daily"), F.lit(status).alias("status"), "files",
+            F.when(F.lit(sent), F.col("files")).alias("ul_files"), t.alias("ex_start"), t.alias("ex_end"),
+            F.when(F.lit(status != "export_ok"), t).alias("ul_start"), F.when(F.lit(sent), t).alias("ul_end"),
+            C.day_dir("DailyReturn", "day").alias("local_dir"), t.alias("created_at"), t.alias("updated_at"))
+        store.replace("return_ledger", upsert_ledger(store.read("return_ledger"), new))
+
+    record("export_ok")
+    try:
+        deliver_files(spark, prepared, f"{store.state_dir}/files", files)
+    except Exception as error:  # whatever stops a delivery, the days stay due
+        record("upload_err")
+        kind, audience, detail = "delivery_upload_err", ["operator"], F.lit(str(error)[:500])
+        files = []
+    else:
+        record("upload_ok")
+        kind, audience, detail = "report_delivered", ["customer", "operator"], C.file_list_text("files")
+    store.append("alerts", per_day.select("day", F.lit(kind).alias("kind"), F.explode(F.array(*map(F.lit, audience))).alias("audience"),
+                                          detail.alias("detail")))
+    return spark.createDataFrame([(f,) for f in files], "path string")
+
+
+# ---------------------------------------------------------------- grouped exports
+
+def written_files(spark: SparkSession, out_root: str) -> DataFrame:
+    """What the CSV files under ``out_root`` hold: ``path`` below it, ``rows`` after the header, and ``header``."""
+    files = spark.read.option("recursiveFileLookup", "true").option("multiLine", "true").option("escape", '"') \
+        .option("pathGlobFilter", "*.csv*").csv(out_root)
+    line = F.concat_ws(",", *files.columns)
+    read = files.select(F.col("_metadata.file_path").alias("file"), line.alias("line"), F.monotonically_increasing_id().alias("at"))
+    per = read.groupBy("file").agg((F.count(F.lit(1)) - 1).alias("rows"), F.min_by("line", "at").alias("header"))
+    below = F.substring_index("file", f"{out_root.rstrip('/').rsplit('/', 1)[-1]}/", -1)
+    return per.select(F.url_decode(below).alias("path"), "rows", "header")
 
 
 def export_requests(requests: DataFrame, out_root: str, group_cols=("url_date", "csv_file"),
@@ -248,12 +300,6 @@ def export_requests(requests: DataFrame, out_root: str, group_cols=("url_date",
     return export_grouped_csv(df, out_root, "_dir", "_name", list(order), list(columns), compression)
 
 
-def custom_export_summary(requests: DataFrame) -> DataFrame:
-    """Example of a caller's export: one file per domain and day of labelled rows with their label."""
-    df = requests.withColumn("label", C.result_label("match_meta"))
-    return export_summary(df, ["domain", "url_date"], ["ad_idc", "url", "label"])
-
-
 # ---------------------------------------------------------------- jobs
 
 def request_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -273,9 +319,19 @@ def publish_manifest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_grouped_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_summary(read_table(spark, root, "url_requests"), ["url_date", "csv_file"],
-                          ["ad_idc", "url", "file_name", "domain"])
+    """Export every request by day and source file, and report the written files."""
+    out = scratch_path(spark, "grouped-export")
+    export_requests(read_table(spark, root, "url_requests"), out)
+    # Files are named by their group: the day, then the source file.
+    name = F.regexp_replace("path", r"\.csv\.gz$", "")
+    return written_files(spark, out).select(
+        F.substring(name, 1, 10).cast("date").alias("url_date"), F.substring(name, 12, 1 << 20).alias("csv_file"), "rows", "header")
 
 
 def custom_export_job(spark: SparkSession, root: str) -> DataFrame:
-    return custom_export_summary(read_table(spark, root, "url_requests"))
+    """An export with its own grouping, order, label column and names: one file per day, latest requests first."""
+    out = scratch_path(spark, "label-export")
+    export_requests(read_table(spark, root, "url_requests"), out, ["url_date"], [-F.col("id")], ["ad_idc", "url", "label"],
+                    rewrite=lambda df: df.withColumn("label", C.result_label("match_meta")),
+                    name=F.concat(F.lit("labels_"), F.date_format("url_date", "yyyyMMdd"), F.lit(".csv.gz")))
+    return written_files(spark, out)

@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adsift import settings as S
 from adsift.functions import columns as C
-from adsift.operators.common import global_rank, null_safe_join
+from adsift.operators.common import global_rank
+from adsift.operators.identity import similar_sets
 from adsift.operators.requests import FETCHED_STATES, UNFINISHED_STATES
+from adsift.session import cut_lineage
 from adsift.sources.tables import read_table
 
 
@@ -162,23 +165,82 @@ FROM url_requests WHERE file_md5 IS NOT NULL GROUP BY file_md5
 """
 
 
-def distinct_payloads_estimate(requests: DataFrame, rsd: float = 0.01, exact_below_rows: int = 1000) -> DataFrame:
-    """Estimated distinct digests per (day, domain).
+def distinct_payloads_estimate(requests: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Estimated distinct digests per (day, domain), from one theta sketch per group.
 
-    Large groups use a HyperLogLog sketch; groups small enough to count
-    exactly at bounded cost (at most ``exact_below_rows`` rows) are counted
-    exactly, so small cardinalities carry no sketch error.
+    A sketch counts exactly until it holds ``2 ** log2_entries`` distinct values and
+    then estimates with an error of about one percent.  Sketches merge, so a
+    group of any size costs one sketch per task.
     """
-    rows = requests.where(F.col("file_md5").isNotNull()).select("url_date", "domain", "file_md5")
-    g = rows.groupBy("url_date", "domain").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("file_md5", rsd).alias("_approx"))
-    small = g.where(F.col("rows") <= exact_below_rows).select("url_date", "domain")
-    exact = null_safe_join(rows, small, ["url_date", "domain"], "left_semi") \
-        .groupBy("url_date", "domain").agg(F.countDistinct("file_md5").alias("_exact"))
-    out = null_safe_join(g, exact, ["url_date", "domain"], "left")
-    return out.select("url_date", "domain", "rows",
-                      F.coalesce("_exact", "_approx").cast("double").alias("approx_md5"))
+    g = requests.where(F.col("file_md5").isNotNull()).groupBy("url_date", "domain").agg(
+        F.count(F.lit(1)).alias("rows"), F.theta_sketch_agg("file_md5", int(log2_entries)).alias("_sketch"))
+    return g.select("url_date", "domain", "rows", F.theta_sketch_estimate("_sketch").cast("double").alias("approx_md5"))
+
+
+def retry_yield(requests: DataFrame) -> DataFrame:
+    """Per fetch retry: how many requests made it, how many succeeded on it, and how many only later.
+
+    Requests are first counted per number of tries, so the rest works on a
+    handful of rows.
+    """
+    tries = requests.select(F.coalesce("download_count", F.lit(0)).alias("tries"),
+                            F.coalesce(F.col("brother_id") == F.col("id"), F.lit(False)).alias("ok"))
+    per = tries.where("tries > 1").groupBy("tries").agg(F.count(F.lit(1)).alias("n"), F.count_if("ok").alias("n_ok"))
+    # Each number of tries counts towards every retry below it.
+    reached = per.select(F.explode(F.sequence(F.lit(1), F.col("tries") - 1)).alias("retry"), "tries", "n", "n_ok")
+    last = F.col("tries") == F.col("retry") + 1
+    out = reached.groupBy("retry").agg(
+        F.sum("n").alias("tried"), F.sum(F.when(last, F.col("n_ok")).otherwise(0)).alias("succeeded"),
+        F.sum(F.when(~last, F.col("n_ok")).otherwise(0)).alias("later"))
+    return out.select(F.col("retry").cast("int"), "tried", "succeeded", (F.col("succeeded") / F.col("tried")).alias("success_share"),
+                      "later")
+
+
+RETRY_YIELD_SQL = """
+WITH t AS (SELECT coalesce(download_count, 0) AS tries, coalesce(brother_id = id, false) AS ok FROM url_requests),
+     k AS (SELECT unnest(range(1, (SELECT max(tries) FROM t)))::INT AS retry)
+SELECT retry, count(*) AS tried, count(*) FILTER (ok AND tries = retry + 1) AS succeeded,
+       count(*) FILTER (ok AND tries = retry + 1) / count(*) AS success_share,
+       count(*) FILTER (ok AND tries > retry + 1) AS later
+FROM k JOIN t ON tries > retry GROUP BY retry
+"""
+
+
+def creative_placements(creatives: DataFrame, requests: DataFrame) -> DataFrame:
+    """On which domains each supplied creative was seen, how often and when; unseen creatives too."""
+    known = creatives.where(F.col("match_meta").isNotNull()).groupBy(F.col("match_meta").alias("meta_id")).agg(
+        F.min_by("filename", "id").alias("filename"))
+    # Requests are counted before the join, so a popular creative is one row per domain there.
+    seen = requests.where(F.col("match_meta").isNotNull()).groupBy(
+        F.col("match_meta").alias("meta_id"), C.blank_to_null("domain").alias("domain")).agg(
+        F.count(F.lit(1)).alias("requests"), F.min("url_date").alias("first_date"), F.max("url_date").alias("last_date"))
+    return known.join(seen, "meta_id", "left").select(
+        "meta_id", "filename", "domain", F.coalesce("requests", F.lit(0)).cast("long").alias("requests"), "first_date", "last_date")
+
+
+CREATIVE_PLACEMENTS_SQL = """
+WITH c AS (SELECT match_meta AS meta_id, arg_min(filename, id) AS filename FROM creatives WHERE match_meta IS NOT NULL GROUP BY 1),
+     r AS (SELECT match_meta AS meta_id, nullif(domain, '') AS domain, count(*) AS requests,
+                  min(url_date) AS first_date, max(url_date) AS last_date FROM url_requests GROUP BY 1, 2)
+SELECT c.meta_id, filename, domain, coalesce(requests, 0) AS requests, first_date, last_date FROM c LEFT JOIN r USING (meta_id)
+"""
+
+
+def index_duplicates(index: DataFrame, requests: DataFrame, threshold: int = S.REFERENCE_MIN_PERCENT) -> DataFrame:
+    """Index entries that match an earlier entry, with the requests that carry their identifier."""
+    entries = index.groupBy("meta_id").agg(F.min_by(F.struct("seq", "features"), "seq").alias("e")).select(
+        "meta_id", "e.seq", F.sort_array(F.array_distinct(F.array_compact(F.coalesce(
+            "e.features", F.array().cast("array<bigint>"))))).alias("features"))
+    entries = cut_lineage(entries.withColumn("n", F.size("features")))
+    pairs = similar_sets(entries, entries, "seq", "seq", threshold, threshold, same=True)
+    first = pairs.groupBy(F.col("key_b").alias("seq")).agg(F.min(F.struct(F.col("key_a").alias("earlier_seq"), "shared")).alias("m"))
+    names = entries.select("seq", "meta_id")
+    found = first.select("seq", "m.*").join(names, "seq").join(
+        names.select(F.col("seq").alias("earlier_seq"), F.col("meta_id").alias("earlier_id")), "earlier_seq")
+    counts = requests.where(F.col("match_meta").isNotNull()).groupBy(F.col("match_meta").alias("meta_id")).agg(
+        F.count(F.lit(1)).alias("requests"))
+    return found.join(counts, "meta_id", "left").select(
+        "meta_id", "seq", "earlier_id", "earlier_seq", "shared", F.coalesce("requests", F.lit(0)).cast("long").alias("requests"))
 
 
 def heavy_domains_estimate(requests: DataFrame, share: float = 0.01) -> DataFrame:
@@ -226,13 +288,17 @@ FROM content_index c JOIN f USING (meta_id) GROUP BY 1, 2
 """
 
 
-def task_id(body) -> F.Column:
-    """A task body's ``id`` as bigint, also when written as a digit string; NULL otherwise."""
-    raw = F.get_json_object(C.col(body), "$.id")
+def task_number(body, key: str) -> F.Column:
+    """A whole number of a task body, also when written as a digit string; NULL otherwise."""
+    raw = F.get_json_object(C.col(body), f"$.{key}")
     return F.when(F.json_object_keys(C.col(body)).isNotNull() & raw.rlike(r"^\s*-?[0-9]+\s*$"),
                   F.trim(raw).try_cast("bigint"))
 
 
+def task_id(body) -> F.Column:
+    return task_number(body, "id")
+
+
 def redelivery_counts(messages: DataFrame) -> DataFrame:
     """Requests whose task appears more than once on a queue."""
     m = messages.select("queue", "msg_offset", "published_at", task_id("body").alias("id")) \
@@ -379,3 +445,15 @@ def fetch_failure_reasons_job(spark: SparkSession, root: str) -> DataFrame:
 
 def creative_match_quality_job(spark: SparkSession, root: str) -> DataFrame:
     return creative_match_quality(read_table(spark, root, "creatives"))
+
+
+def retry_yield_job(spark: SparkSession, root: str) -> DataFrame:
+    return retry_yield(read_table(spark, root, "url_requests"))
+
+
+def creative_placements_job(spark: SparkSession, root: str) -> DataFrame:
+    return creative_placements(read_table(spark, root, "creatives"), read_table(spark, root, "url_requests"))
+
+
+def index_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    return index_duplicates(read_table(spark, root, "content_index"), read_table(spark, root, "url_requests"))

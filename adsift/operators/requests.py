@@ -254,13 +254,11 @@ def claim(requests: DataFrame, selected_ids: DataFrame, kind: str) -> DataFrame:
                       ok.alias("claimed"))
 
 
-def apply_claims(requests: DataFrame, claims: DataFrame, as_of=None) -> DataFrame:
-    """The request table with claimed rows moved to their new status."""
+def apply_claims(requests: DataFrame, claims: DataFrame) -> DataFrame:
+    """The request table with claimed rows moved to their new status, and nothing else changed."""
     c = claims.where("claimed").select("id", F.col("new_status").alias("_new"))
     out = requests.join(c, "id", "left")
-    return out.withColumn("status", F.coalesce("_new", "status")) \
-        .withColumn("updated_at", F.when(F.col("_new").isNotNull(), C.as_of_lit(as_of)).otherwise(F.col("updated_at"))) \
-        .drop("_new").select(*requests.columns)
+    return out.withColumn("status", F.coalesce("_new", "status")).select(*requests.columns)
 
 
 def claim_requests(requests: DataFrame, kind: str = "first", as_of=None) -> DataFrame:

@@ -165,49 +165,58 @@ def _key_present():
 
 
 def stored_root_days(requests: DataFrame) -> DataFrame:
-    """Stored roots reduced to one (day, lowest id) candidate per key and day, as a sorted list per key."""
+    """Stored roots reduced to the lowest id per key and day, as a sorted list per key.
+
+    Each carries its payload's digest and path, so a borrower needs no second look at the requests.
+    """
     roots = requests.where((F.col("brother_id") == F.col("id")) & _key_present())
-    per_day = roots.groupBy(*KEY, "url_date").agg(F.min("id").alias("rid"))
-    return per_day.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct(F.col("url_date").alias("d"), "rid")))
+    root = F.struct("id", F.col("file_md5").alias("md5"), F.col("video_path").alias("path"))
+    per_day = roots.groupBy(*KEY, "url_date").agg(F.min(root).alias("root"))
+    return per_day.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct(F.col("url_date").alias("d"), "root")))
                                      .alias("_roots"))
 
 
 def donor_within_window(roots_col: str = "_roots", day_col: str = "url_date",
                         window=S.REUSE_WINDOW_DAYS) -> F.Column:
-    """Lowest root id among roots dated at most ``window`` days before the row, or later."""
+    """The root (id, md5, path) of lowest id among those dated at most ``window`` days before the row, or later."""
     cands = F.filter(F.col(roots_col), lambda r: r["d"] >= F.date_sub(F.col(day_col), int(window)))
-    return F.array_min(F.transform(cands, lambda r: r["rid"]))
+    return F.array_min(F.transform(cands, lambda r: r["root"]))
 
 
 def reuse_by_name(requests: DataFrame, window=S.REUSE_WINDOW_DAYS, min_bytes=S.REUSE_MIN_NAME_BYTES) -> DataFrame:
     """Pending requests with a stored root of the same name and domain to borrow from."""
     pending = requests.where(F.col("status").isin("new", "downloading") & reusable_name("file_name", min_bytes)
                              & _key_present()).select("id", *KEY, "url_date")
-    j = pending.join(stored_root_days(requests), list(KEY))
-    d = j.select("id", donor_within_window(window=window).alias("donor_id")).where(F.col("donor_id").isNotNull())
-    donors = requests.select(F.col("id").alias("donor_id"), "file_md5", "video_path")
-    return d.join(donors, "donor_id").select("id", "donor_id", "file_md5", "video_path")
+    d = pending.join(stored_root_days(requests), list(KEY)).select("id", donor_within_window(window=window).alias("d"))
+    return d.where(F.col("d").isNotNull()).select("id", F.col("d.id").alias("donor_id"), F.col("d.md5").alias("file_md5"),
+                                                  F.col("d.path").alias("video_path"))
 
 
 # ---------------------------------------------------------------- anchor recurrence
 
-def anchor_roots(rows: DataFrame, key: list[str], ok_col: str = "ok", window=S.REUSE_WINDOW_DAYS) -> DataFrame:
-    """Per key, the roots chosen by the anchor recurrence, as a sorted list of (d, id).
-
-    Successful rows are first reduced to the lowest id per key and day, which
-    bounds the folded list by the number of days, whatever the key's volume.
-    """
-    cand = rows.where(F.col(ok_col)).groupBy(*key, "url_date").agg(F.min("id").alias("id"))
-    per_key = cand.groupBy(*key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("url_date").alias("d"), F.col("id").alias("id")))).alias("_c"))
-    empty = F.array().cast("array<struct<d:date,id:bigint>>")
-
+def anchor_fold(days: F.Column, window=S.REUSE_WINDOW_DAYS) -> F.Column:
+    """The roots among a sorted list of candidate days ``(d, ...)``: each lies beyond the window of the one before."""
     def step(acc, x):
         last = F.try_element_at(acc, F.lit(-1))
         return F.when((F.size(acc) == 0) | (x["d"] > F.date_add(last["d"], int(window))),
                       F.concat(acc, F.array(x))).otherwise(acc)
 
-    return per_key.select(*key, F.aggregate("_c", empty, step).alias("_roots"))
+    return F.aggregate(days, F.filter(days, lambda x: F.lit(False)), step)
+
+
+def candidate_days(rows: DataFrame, key: list[str], ok_col: str = "ok", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Successful rows reduced to the lowest id per key and day, as a sorted list of (d, id, ...) per key.
+
+    This bounds the list by the number of days, whatever the key's volume.
+    """
+    first = rows.where(F.col(ok_col)).groupBy(*key, "url_date").agg(F.min(F.struct("id", *carry)).alias("x"))
+    entry = F.struct(F.col("url_date").alias("d"), *[F.col(f"x.{c}").alias(c) for c in ("id", *carry)])
+    return first.groupBy(*key).agg(F.array_sort(F.collect_list(entry)).alias("_c"))
+
+
+def anchor_roots(rows: DataFrame, key: list[str], ok_col: str = "ok", window=S.REUSE_WINDOW_DAYS) -> DataFrame:
+    """Per key, the roots chosen by the anchor recurrence, as a sorted list of (d, id)."""
+    return candidate_days(rows, key, ok_col).select(*key, anchor_fold(F.col("_c"), window).alias("_roots"))
 
 
 def current_root(roots_col: str = "_roots") -> F.Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adsift import settings as S
@@ -19,8 +19,11 @@ from adsift.functions import columns as C
 from adsift.functions.fingerprint import block_features
 from adsift.operators.common import global_rank, group_rank
 from adsift.operators import identity as I
+from adsift.operators.delivery import publish
 from adsift.operators.ledger import failure_gate, upsert_creatives
+from adsift.session import cut_lineage
 from adsift.sources import drops as D
+from adsift.sources.store import TableStore
 from adsift.sources.tables import read_table
 
 ENTRY_COLUMNS = ["video_date", "number", "filename", "status", "file_size", "match_meta"]
@@ -64,13 +67,16 @@ def ingest_creatives(drops: DataFrame, index: DataFrame) -> DataFrame:
     return resolve_entries(drops, index)
 
 
+def expected_days(spark: SparkSession, as_of=None) -> DataFrame:
+    """The days whose creative drop may still be ingested."""
+    d0 = C.as_of_day(as_of)
+    first = d0 + _dt.timedelta(days=S.CREATIVE_DAYS[0])
+    return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(d0))).alias("video_date"))
+
+
 def pending_creative_days(drops: DataFrame, creative_days: DataFrame, as_of=None) -> DataFrame:
     """Days from ``as_of`` back three days with no batch ledger row and a non-blank manifest."""
-    d0 = C.as_of_day(as_of)
-    spark = drops.sparkSession
-    grid = spark.range(1).select(F.explode(F.sequence(F.lit(d0 + _dt.timedelta(days=S.CREATIVE_DAYS[0])),
-                                                      F.lit(d0))).alias("video_date"))
-    grid = grid.join(creative_days.select("video_date"), "video_date", "left_anti")
+    grid = expected_days(drops.sparkSession, as_of).join(creative_days.select("video_date"), "video_date", "left_anti")
     ready = D.read_creative_manifest(drops).select("video_date").distinct()
     return grid.join(ready, "video_date", "left_semi")
 
@@ -108,47 +114,48 @@ def new_creative_rows(entries: DataFrame, as_of=None) -> DataFrame:
         "number", "file_size", "match_meta", "filename", t.alias("created_at"), t.alias("updated_at"))
 
 
-def run_creative_day_ingest(spark: SparkSession, tables_root: str, out_root: str, as_of=None) -> DataFrame:
+def run_creative_day_ingest(store: TableStore, as_of=None) -> DataFrame:
     """Ingest the pending creative days and write every resulting state.
 
-    Writes new snapshots of ``creatives`` (upsert on day and number),
-    ``content_index`` (registrations appended in order) and ``creative_days``
-    (the gate's verdict), the report and manifest of every day that passed
-    its gate, and the alerts.  Returns the entries.
+    Appends registrations to the index in order, upserts ``creatives`` on day
+    and number, delivers the report of every day that passed its gate, and then
+    records the days' verdicts and alerts.  A day counts as done once its
+    verdict is written; repeating it before that changes no identifier.
+    Returns the entries.
     """
-    from adsift.operators.delivery import export_grouped_csv, write_manifests
-    from adsift.session import cut_lineage
-
-    drops = read_table(spark, tables_root, "drop_files")
-    index = read_table(spark, tables_root, "content_index")
-    cdays = read_table(spark, tables_root, "creative_days")
-    old = read_table(spark, tables_root, "creatives")
+    drops, index, cdays, old = (store.read(n) for n in ("drop_files", "content_index", "creative_days", "creatives"))
     entries = cut_lineage(creative_day_ingest(drops, index, cdays, as_of))
+    new = entries.where(F.col("status") == "insert_ok")
+    reg = drops.where(F.col("path").contains("/ReferenceCreative/")).select(
+        C.dir_name("path").alias("dir"), C.base_name("path").alias("filename"), block_features("content").alias("features")) \
+        .join(new, ["dir", "filename"])
+    reg = global_rank(reg.select(F.col("match_meta").alias("meta_id"), "features", "ord1", "number"), ["ord1", "number"], "rank")
+    store.append("content_index", I.registrations_to_index(reg, index, "creative", as_of))
     merged = upsert_creatives(old, new_creative_rows(entries, as_of))
     base_id = old.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     fresh = global_rank(merged.where(F.col("id").isNull()), ["video_date", "number"], "_n") \
         .withColumn("id", (base_id + F.col("_n")).cast("long")).drop("_n")
-    merged = merged.where(F.col("id").isNotNull()).unionByName(fresh)
-    merged.write.mode("errorifexists").parquet(f"{out_root}/creatives.parquet")
-    reg = entries.where(F.col("status") == "insert_ok").join(
-        drops.select(F.concat(C.dir_name("path")).alias("dir"), C.base_name("path").alias("filename"),
-                     block_features("content").alias("features")), ["dir", "filename"])
-    reg = global_rank(reg.select(F.col("match_meta").alias("meta_id"), "features", "ord1", "number"),
-                      ["ord1", "number"], "rank")
-    index.unionByName(I.registrations_to_index(reg, index, "creative", as_of)) \
-        .write.mode("errorifexists").parquet(f"{out_root}/content_index.parquet")
-    gate = failure_gate(entries)
-    t = C.as_of_lit(as_of)
-    cdays.unionByName(gate.select(F.col("video_date"), F.col("entries").alias("num"), F.col("passed").alias("status"),
-                                  t.alias("start"), t.alias("end"), t.alias("created_at"), t.alias("updated_at")),
-                      allowMissingColumns=True) \
-        .write.mode("errorifexists").parquet(f"{out_root}/creative_days.parquet")
-    passed = gate.where("passed").select("video_date")
+    store.replace("creatives", merged.where(F.col("id").isNotNull()).unionByName(fresh))
+    gate = cut_lineage(failure_gate(entries))
     report = creative_report(new_creative_rows(entries, as_of).withColumn("id", F.col("number"))
-                             .join(passed, "video_date", "left_semi"))
-    export_grouped_csv(report.withColumn("_dir", C.day_dir("AdsIngestion", "video_date")),
-                       out_root, "_dir", "report_file", ["line"], ["filename", "metaID"])
-    write_manifests(spark, out_root, ".csv.gz")
+                             .join(gate.where("passed").select("video_date"), "video_date", "left_semi"))
+    publish(store.spark, report.withColumn("_dir", C.day_dir("AdsIngestion", "video_date")), f"{store.state_dir}/files",
+            "_dir", "report_file", ["line"], ["filename", "metaID"])
+    t = C.as_of_lit(as_of)
+    last_id = cdays.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    # One row per day of a four-day window, so ordering them takes one small task.
+    number = F.row_number().over(Window.orderBy("video_date"))
+    store.append("creative_days", gate.select(
+        (last_id + number).cast("long").alias("id"), "video_date", F.col("entries").cast(cdays.schema["num"].dataType).alias("num"),
+        F.col("passed").alias("status"), t.alias("start"), t.alias("end"), t.alias("created_at"), t.alias("updated_at")))
+    kind = F.when(F.col("passed"), "creative_report_delivered").otherwise("creative_gate_failed")
+    told = F.when(F.col("passed"), F.array(F.lit("customer"), F.lit("operator"))).otherwise(F.array(F.lit("operator")))
+    alerts = gate.select(F.col("video_date").alias("day"), kind.alias("kind"), F.explode(told).alias("audience"),
+                         F.concat(F.col("bad"), F.lit(" of "), F.col("entries"), F.lit(" bad")).alias("detail"))
+    missing = expected_days(store.spark, as_of).join(store.read("creative_days").select("video_date"), "video_date", "left_anti") \
+        .select(F.col("video_date").alias("day"), F.lit("creative_manifest_missing").alias("kind"),
+                F.lit("operator").alias("audience"), F.lit(None).cast("string").alias("detail"))
+    store.append("alerts", alerts.unionByName(missing))
     return entries
 
 
