@@ -1,11 +1,11 @@
 """Structured Streaming jobs over arriving drops and queue records."""
 
-from adsift.streaming.drops import stream_drops, stream_drops_job
+from adsift.streaming.drops import stream_drops, stream_drops_job, stream_drops_ledger_job
 from adsift.streaming.identify import stream_identify, stream_identify_job
 from adsift.streaming.reuse import stream_name_reuse, stream_name_reuse_job
 from adsift.streaming.tasks import (stream_queue_throughput, stream_queue_throughput_job, stream_task_intake,
                                     stream_task_intake_job)
 
-__all__ = ["stream_drops", "stream_drops_job", "stream_identify", "stream_identify_job", "stream_name_reuse",
+__all__ = ["stream_drops", "stream_drops_job", "stream_drops_ledger_job", "stream_identify", "stream_identify_job", "stream_name_reuse",
            "stream_name_reuse_job", "stream_queue_throughput", "stream_queue_throughput_job", "stream_task_intake",
            "stream_task_intake_job"]

@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from adsift.operators import identity as I
 from adsift.operators.monitoring import task_id
 from adsift.operators.reuse import digest_donors
+from adsift.session import cut_lineage
 from adsift.sources.tables import read_table
-from adsift.streaming.common import earlier_batches, output_root, run_available, table_stream, write_batch
+from adsift.streaming.common import earlier_batches, output_root, run_available, table_stream, write_batch, write_once
 
 
-def match_digests(tasks: DataFrame, requests: DataFrame, payloads: DataFrame, index: DataFrame) -> DataFrame:
-    """Outcome per task (id, file_md5): borrowed, matched, no_match or fingerprint_error."""
+def match_digests(tasks: DataFrame, requests: DataFrame, fingerprints: DataFrame, index: DataFrame,
+                  token_index=None) -> DataFrame:
+    """Outcome per task (id, file_md5): borrowed, matched, no_match or fingerprint_error.
+
+    ``fingerprints`` are those of the payloads.  Each digest is looked up once, however many tasks bring it.
+    """
     donors = digest_donors(requests).select("file_md5", F.col("match_meta").alias("d_meta"), "donor_id")
-    t = tasks.join(donors, "file_md5", "left")
-    todo = t.where(F.col("donor_id").isNull()).select("file_md5").distinct()
-    fps = I.payload_fingerprints(payloads, only=todo) \
-        .select("file_md5", "features", F.col("n_features").alias("n"))
-    hits = I.best_entry(fps, I.index_entries(index), "file_md5").select("file_md5", F.col("meta_id").alias("m_meta"))
+    known = cut_lineage(tasks.select("file_md5").distinct().join(donors, "file_md5", "left"))
+    fps = fingerprints.select("file_md5", "features", F.col("n_features").alias("n")) \
+        .join(known.where(F.col("donor_id").isNull()), "file_md5", "left_semi")
+    hits = I.search(fps, index, "file_md5", token_index).select("file_md5", F.col("meta_id").alias("m_meta"))
     searched = fps.select("file_md5", (F.col("n") > 0).alias("has_fp")).join(hits, "file_md5", "left")
-    t = t.join(searched, "file_md5", "left")
+    t = tasks.join(cut_lineage(known.join(searched, "file_md5", "left")), "file_md5", "left")
     outcome = (F.when(F.col("donor_id").isNotNull(), "borrowed")
                .when(~F.coalesce("has_fp", F.lit(False)), "fingerprint_error")
                .when(F.col("m_meta").isNotNull(), "matched").otherwise("no_match"))
@@ -38,11 +42,15 @@ def parse_match_tasks(records: DataFrame) -> DataFrame:
 
 
 def stream_identify(spark: SparkSession, tables_root: str, out_root: str | None = None,
-                    max_files_per_trigger: int | None = None) -> str:
-    """Resolve each request's first valid match task; later redeliveries are ignored."""
+                    max_files_per_trigger: int | None = None, token_index=None) -> str:
+    """Resolve each request's first valid match task; later redeliveries are ignored.
+
+    Payloads are fingerprinted once, when the stream first starts.  ``token_index`` is a stored
+    search structure of the index, as :func:`adsift.operators.identity.load_token_index` reads it.
+    """
     out = output_root(spark, "identify", out_root)
     requests = read_table(spark, tables_root, "url_requests")
-    payloads = read_table(spark, tables_root, "payloads")
+    fingerprints = write_once(I.payload_fingerprints(read_table(spark, tables_root, "payloads")), f"{out}/fingerprints")
     index = read_table(spark, tables_root, "content_index")
     tasks = parse_match_tasks(table_stream(spark, tables_root, "task_messages", max_files_per_trigger))
 
@@ -51,7 +59,7 @@ def stream_identify(spark: SparkSession, tables_root: str, out_root: str | None
         done = earlier_batches(spark, f"{out}/outcomes", batch_id)
         if done is not None:
             first = first.join(done.select("id"), "id", "left_anti")
-        write_batch(match_digests(first, requests, payloads, index), f"{out}/outcomes", batch_id)
+        write_batch(match_digests(first, requests, fingerprints, index, token_index), f"{out}/outcomes", batch_id)
 
     run_available(tasks.writeStream.foreachBatch(handle), "identify", spark, f"{out}/_checkpoint")
     return out

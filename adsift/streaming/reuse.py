@@ -1,34 +1,28 @@
 """Name-and-domain reuse over arriving fetch tasks, remembering roots between batches.
 
-Tasks are grouped by (file name, domain) and handled by a stateful function
-(``applyInPandasWithState``).  A key's state holds the ids it has handled
-and the roots fetched so far: the decision for a task depends on earlier
-tasks of the same key, so each key is taken in publication order.  Fetch
-results and stored roots come from stream-static joins, so the Python
-function only runs the per-key state machine.
+Tasks count in the order of their publication.  A fetched task becomes a root when no root of its
+name and domain lies within the window before it, so each new root is dated later than the
+last one by more than the window.  Per name and domain it is therefore enough to know the
+first fetched task of each day: that short list is folded to the new roots, and every
+task then finds its root in it.  No step holds all tasks of one name together.
+
+What the stream remembers are its own output tables: the ids handled and the roots found by
+earlier batches.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from adsift import settings as S
 from adsift.functions import columns as C
-from adsift.operators.monitoring import task_id
-from adsift.operators.requests import missing_keys
-from adsift.operators.reuse import donor_within_window, resolve_urls, stored_root_days
-from adsift.session import ship_package
+from adsift.operators.monitoring import task_id, task_number
+from adsift.operators.requests import missing_keys, task_json
+from adsift.operators.reuse import KEY, payload_facts, reusable_name
+from adsift.session import cut_lineage
 from adsift.sources.tables import read_table
-from adsift.streaming.common import output_root, run_available, table_stream, write_batch
-
-OUT_SCHEMA = "id long, outcome string, brother_id long, file_md5 string, url_date date"
-STATE_SCHEMA = "ids array<long>, root_days array<int>, root_ids array<long>, root_md5 array<string>"
-_EPOCH = _dt.date(1970, 1, 1)
+from adsift.streaming.common import earlier_batches, output_root, run_available, table_stream, write_batch, write_once
 
 
 def _field(key: str):
@@ -40,92 +34,96 @@ def parse_fetch_tasks(records: DataFrame) -> DataFrame:
     r = records.where(F.col("queue").isin("fetch", "fetch_retry"))
     ok = F.coalesce(F.size(missing_keys("body", S.FETCH_KEYS)) == 0, F.lit(False))
     r = r.where(ok)
-    return r.select("queue", "msg_offset", "published_at", task_id("body").alias("id"), _field("url").alias("url"),
+    return r.select(F.struct("published_at", "msg_offset").alias("place"), task_id("body").alias("id"), _field("url").alias("url"),
                     _field("domain").alias("domain"), _field("filename").alias("file_name"),
-                    C.yyyymmdd_to_date(_field("date")).alias("url_date"),
+                    C.yyyymmdd_to_date(_field("date")).alias("url_date"), _field("csv_file").alias("csv_file"),
+                    task_number("body", "csv_file_number").alias("csv_file_number"),
                     F.coalesce(_field("download_count").try_cast("int"), F.lit(0)).alias("download_count")) \
         .where(F.col("id").isNotNull())
 
 
-def _decide(key, pdfs, state):
-    """Per-key state machine: reuse a qualifying root, else fetch and possibly become a root."""
-    if state.exists:
-        ids, rdays, rids, rmd5 = state.get
-        ids, rdays, rids, rmd5 = set(ids), list(rdays), list(rids), list(rmd5)
-    else:
-        ids, rdays, rids, rmd5 = set(), [], [], []
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["published_at", "msg_offset"], kind="stable")
-    out = []
-    for r in pdf.itertuples(index=False):
-        if r.id in ids:
-            continue
-        ids.add(int(r.id))
-        day = None if pd.isna(r.url_date) else (pd.Timestamp(r.url_date).date() - _EPOCH).days
-        donor, md5 = None, None
-        if bool(r.keyed) and day is not None:
-            cands = []
-            if not pd.isna(r.stored_donor):
-                cands.append((int(r.stored_donor), r.stored_md5))
-            cands += [(i, m) for d, i, m in zip(rdays, rids, rmd5) if d >= day - r.window]
-            if cands:
-                donor, md5 = min(cands, key=lambda c: c[0])
-        if donor is not None:
-            out.append((int(r.id), "reused", donor, md5, r.url_date))
-        elif bool(r.ok):
-            out.append((int(r.id), "fetched", int(r.id), r.new_md5, r.url_date))
-            if bool(r.keyed) and day is not None:
-                rdays.append(day)
-                rids.append(int(r.id))
-                rmd5.append(r.new_md5)
-        else:
-            bro = None if pd.isna(r.stored_brother) else int(r.stored_brother)
-            out.append((int(r.id), "failed", bro, None, r.url_date))
-    state.update((sorted(ids), rdays, rids, rmd5))
-    yield pd.DataFrame(out, columns=["id", "outcome", "brother_id", "file_md5", "url_date"])
-
-
-def prepare(tasks: DataFrame, requests: DataFrame, payloads: DataFrame, window=S.REUSE_WINDOW_DAYS,
-            min_bytes=S.REUSE_MIN_NAME_BYTES, fallback_after=S.FALLBACK_AFTER_ATTEMPTS) -> DataFrame:
-    """Attach fetch results and stored-root donors to each task with stream-static joins."""
-    t = tasks.withColumn("fallback", F.when(F.col("download_count") >= fallback_after, C.fallback_url("url")))
-    t = resolve_urls(t, payloads, "url", "p_")
-    fb = resolve_urls(payloads.select(F.col("url").alias("fb_url")), payloads, "fb_url", "f_") \
-        .select("fb_url", "f_ok", "f_md5")
-    t = t.join(fb, t["fallback"] == fb["fb_url"], "left")
-    t = t.withColumn("ok", F.col("p_ok") | (~F.col("p_ok") & F.coalesce("f_ok", F.lit(False))))
-    t = t.withColumn("new_md5", F.when(F.col("p_ok"), F.col("p_md5")).otherwise(F.col("f_md5")))
-    keyed = F.coalesce(C.utf8_bytes("file_name") > min_bytes, F.lit(False)) & F.col("domain").isNotNull()
-    t = t.withColumn("keyed", keyed)
-    t = t.join(stored_root_days(requests), ["file_name", "domain"], "left") \
-        .withColumn("stored_donor", F.when(F.col("keyed"), donor_within_window(window=window))).drop("_roots")
-    stored = requests.select(F.col("id").alias("stored_donor"), F.col("file_md5").alias("stored_md5"))
-    t = t.join(stored, "stored_donor", "left")
-    bro = requests.select("id", F.col("brother_id").alias("stored_brother"))
-    t = t.join(bro, "id", "left")
-    return t.select("file_name", "domain", "id", "published_at", "msg_offset", "url_date", "keyed", "ok", "new_md5",
-                    "stored_donor", "stored_md5", "stored_brother", F.lit(int(window)).alias("window"))
+def _per_key(roots: DataFrame, name: str) -> DataFrame:
+    return roots.groupBy(*KEY).agg(F.collect_list(F.struct("d", "id", "md5", "path")).alias(name))
+
+
+def stored_roots(requests: DataFrame) -> DataFrame:
+    """The lowest-id stored root per name, domain and day, one row each."""
+    rows = requests.where((F.col("brother_id") == F.col("id")) & F.col("file_name").isNotNull() & F.col("domain").isNotNull())
+    first = rows.groupBy(*KEY, F.col("url_date").alias("d")).agg(
+        F.min(F.struct("id", F.col("file_md5").alias("md5"), F.col("video_path").alias("path"))).alias("r"))
+    return first.select(*KEY, "d", "r.*")
+
+
+def decide(tasks: DataFrame, known: DataFrame, facts: DataFrame, brothers: DataFrame, window=S.REUSE_WINDOW_DAYS,
+           min_bytes=S.REUSE_MIN_NAME_BYTES, fallback_after=S.FALLBACK_AFTER_ATTEMPTS) -> tuple[DataFrame, DataFrame]:
+    """Outcome of each task (one per id), and the roots it leaves for later ones.
+
+    ``known`` holds earlier roots, ``facts`` what each URL serves, ``brothers`` the stored ``brother_id``.
+    """
+    served = facts.where("ok").select("url", "md5")
+    fallback = F.when(F.col("download_count") >= fallback_after, C.fallback_url("url"))
+    t = tasks.withColumn("fallback", fallback).join(served, "url", "left") \
+        .join(served.select(F.col("url").alias("fallback"), F.col("md5").alias("f_md5")), "fallback", "left") \
+        .withColumn("md5", F.coalesce("md5", "f_md5")) \
+        .withColumn("path", C.payload_path("url_date", "csv_file", "csv_file_number", "id", "file_name"))
+    keyed = reusable_name("file_name", min_bytes) & F.col("domain").isNotNull() & F.col("url_date").isNotNull()
+    t = cut_lineage(t.withColumn("keyed", keyed))
+    named = t.where("keyed")
+    first = named.where(F.col("md5").isNotNull()).groupBy(*KEY, F.col("url_date").alias("d")).agg(
+        F.min(F.struct("place", "id", "md5", "path")).alias("c"))
+    days = first.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("c.place", "d", "c.id", "c.md5", "c.path"))).alias("days"))
+    keys = days.join(_per_key(known, "known"), list(KEY), "full")
+
+    def reaches(roots, day):
+        return F.coalesce(F.exists(roots, lambda r: r["d"] >= F.date_sub(day, int(window))), F.lit(False))
+
+    fresh = F.filter("days", lambda c: ~reaches("known", c["d"]))
+    new = F.aggregate(fresh, F.filter(fresh, lambda c: F.lit(False)),
+                      lambda acc, c: F.when(reaches(acc, c["d"]), acc).otherwise(F.concat(acc, F.array(c))))
+    keys = cut_lineage(keys.select(*KEY, "known", new.alias("new")))
+
+    def root(r):
+        return F.struct(r["id"].alias("id"), r["md5"].alias("md5"), r["path"].alias("path"))
+
+    earlier = F.filter("new", lambda r: r["place"] < F.col("place"))
+    in_reach = [F.array_min(F.transform(F.filter(roots, lambda r: r["d"] >= F.date_sub("url_date", int(window))), root))
+                for roots in ("known", earlier)]
+    named = named.join(keys, list(KEY), "left").withColumn("root", F.least(*in_reach)).select(*t.columns, "root")
+    t = named.unionByName(t.where("not keyed"), allowMissingColumns=True).join(brothers, "id", "left")
+    outcome = F.when(F.col("root").isNotNull(), "reused").when(F.col("md5").isNotNull(), "fetched").otherwise("failed")
+    result = t.select("id", outcome.alias("outcome"),
+                      F.coalesce("root.id", F.when(F.col("md5").isNotNull(), F.col("id")).otherwise(F.col("brother_id"))).alias("brother_id"),
+                      F.when(F.col("root").isNotNull(), F.col("root.md5")).otherwise(F.col("md5")).alias("file_md5"),
+                      F.when(F.col("root").isNotNull(), F.col("root.path")).otherwise(F.col("path")).alias("video_path"),
+                      "csv_file", "csv_file_number", F.date_format("url_date", "yyyyMMdd").alias("url_date"))
+    return result, keys.select(*KEY, F.explode("new").alias("r")).select(*KEY, "r.d", "r.id", "r.md5", "r.path")
 
 
 def stream_name_reuse(spark: SparkSession, tables_root: str, out_root: str | None = None,
                       max_files_per_trigger: int | None = None) -> str:
-    ship_package(spark)
+    """Decide every request's first valid fetch task, and emit match tasks for those with bytes."""
     out = output_root(spark, "name-reuse", out_root)
     requests = read_table(spark, tables_root, "url_requests")
-    payloads = read_table(spark, tables_root, "payloads")
+    facts = write_once(payload_facts(read_table(spark, tables_root, "payloads")).select("url", "ok", "md5"), f"{out}/served")
+    stored = write_once(stored_roots(requests), f"{out}/stored-roots")
     tasks = parse_fetch_tasks(table_stream(spark, tables_root, "task_messages", max_files_per_trigger))
-    decided = prepare(tasks, requests, payloads).groupBy("file_name", "domain").applyInPandasWithState(
-        _decide, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.select("id", "outcome", "brother_id", "file_md5"), f"{out}/outcomes", batch_id)
-        match_tasks = batch.where(F.col("outcome") != "failed").select(
-            "id", F.to_json(F.struct("id", "file_md5", F.date_format("url_date", "yyyyMMdd").alias("url_date")))
-            .alias("body"))
-        write_batch(match_tasks, f"{out}/match_tasks", batch_id)
-        batch.unpersist()
-
-    run_available(decided.writeStream.foreachBatch(write), "name-reuse", spark, f"{out}/_checkpoint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        columns = [c for c in batch.columns if c != "id"]
+        first = batch.groupBy("id").agg(F.min_by(F.struct(*columns), "place").alias("t")).select("id", "t.*")
+        done = earlier_batches(spark, f"{out}/outcomes", batch_id)
+        if done is not None:
+            first = first.join(done.select("id"), "id", "left_anti")
+        before = earlier_batches(spark, f"{out}/roots", batch_id)
+        known = stored if before is None else stored.unionByName(before.drop("batch"))
+        result, roots = decide(first, known, facts, requests.select("id", "brother_id"))
+        result = cut_lineage(result)
+        write_batch(roots, f"{out}/roots", batch_id)
+        fields = result.where(F.col("outcome") != "failed").select(*S.MATCH_KEYS)
+        write_batch(task_json(fields).select("id", F.lit("match").alias("queue"), "body"), f"{out}/match_tasks", batch_id)
+        write_batch(result.select("id", "outcome", "brother_id", "file_md5"), f"{out}/outcomes", batch_id)
+
+    run_available(tasks.writeStream.foreachBatch(handle), "name-reuse", spark, f"{out}/_checkpoint")
     return out
 
 
