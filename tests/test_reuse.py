@@ -120,7 +120,9 @@ def fetch_model(requests, payloads, window=60):
             return False, None, s
         ok, md5, size = get(r["url"])
         if not ok and r["download_count"] >= 5 and fallback(r["url"]):
+            first = size
             ok, md5, size = get(fallback(r["url"]))
+            size = size if ok else max(first, size)
         if ok:
             out[r["id"]] = ("fetched", md5, r["id"], size, r["download_count"] + 1)
             run.append((r["id"], r["file_name"], r["domain"], r["url_date"], md5))

@@ -4,6 +4,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from adsift.operators.identity import payload_fingerprints
 from adsift.operators.monitoring import redelivery_counts
 from adsift.plans import imports as IM
 from adsift.sources.tables import read_table
@@ -56,7 +57,8 @@ def test_identify_survives_restart(spark, sf001, tmp_path):
     assert got.count() == first == got.select("id").distinct().count()
     tasks = parse_match_tasks(read_table(spark, sf001, "task_messages"))
     first_task = tasks.groupBy("id").agg(F.min_by("file_md5", F.struct("published_at", "msg_offset")).alias("file_md5"))
-    want = match_digests(first_task, read_table(spark, sf001, "url_requests"), read_table(spark, sf001, "payloads"),
+    fingerprints = payload_fingerprints(read_table(spark, sf001, "payloads"))
+    want = match_digests(first_task, read_table(spark, sf001, "url_requests"), fingerprints,
                          read_table(spark, sf001, "content_index"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
