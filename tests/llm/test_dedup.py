@@ -40,10 +40,6 @@ def empty(spark):
     return spark.createDataFrame([], "doc_id long, text string")
 
 
-def larger(a, b):
-    return b if a is None or (b is not None and b > a) else a
-
-
 def test_exact_duplicates(docs, empty):
     groups = defaultdict(list)
     for i, text in documents():
