@@ -1,6 +1,5 @@
 """Small sequential models of order-dependent rules, written straight from their definitions."""
 
-import datetime as dt
 import hashlib
 import struct
 

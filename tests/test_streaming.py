@@ -1,12 +1,8 @@
 """Streams give the batch result, however the input is split and across a restart."""
 
-import shutil
-
 from pyspark.sql import functions as F
 
 from adsift.operators.identity import payload_fingerprints
-from adsift.operators.monitoring import redelivery_counts
-from adsift.plans import imports as IM
 from adsift.sources.tables import read_table
 from adsift import streaming as ST
 from adsift.streaming.identify import match_digests, parse_match_tasks
