@@ -16,6 +16,8 @@ from adsift.llm.common import stored
 MARKS = r"^((?:[ \t]*>)+)[ \t]?"
 # A line such as "On Monday, Ann wrote:" that only announces a quote.
 ANNOUNCES = r"(?i)^(?:on|am|le|el)\b.*\b(?:wrote|schrieb|écrit|escribió)\s?:\s*$"
+# The same within a text, where a quote follows.
+ANNOUNCED = r"(?im)^(?:on|am|le|el)\b.*\b(?:wrote|schrieb|écrit|escribió)\s?:[ \t]*\r?\n(?=\s*>)"
 
 
 def passages(text: Column) -> Column:
@@ -25,11 +27,11 @@ def passages(text: Column) -> Column:
     """
     def parse(line: Column) -> Column:
         bare = F.regexp_replace(line, MARKS, "")
-        words = F.regexp_replace(F.lower(bare), r"[^\p{L}\p{N}]+", " ")
+        words = F.trim(F.regexp_replace(F.lower(bare), r"[^\p{L}\p{N}]+", " "))
         return F.struct(F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), "[^>]", "")).alias("level"),
-                        bare.alias("line"), F.xxhash64(F.trim(words)).alias("hash"), F.length(words).alias("size"))
+                        bare.alias("line"), F.xxhash64(words).alias("hash"), F.length(words).alias("size"))
 
-    return F.filter(F.transform(F.split(text, r"\r?\n"), parse), lambda p: (p["size"] > 1) & ~p["line"].rlike(ANNOUNCES))
+    return F.filter(F.transform(F.split(text, r"\r?\n"), parse), lambda p: (p["size"] > 0) & ~p["line"].rlike(ANNOUNCES))
 
 
 def _longest(parsed: Column, level: int) -> Column:
@@ -38,6 +40,12 @@ def _longest(parsed: Column, level: int) -> Column:
     return F.array_max(F.transform(own, lambda p: F.struct(p["size"].alias("size"), p["hash"].alias("hash"))))["hash"]
 
 
+def own_text(text: Column) -> Column:
+    """All lines that are no quote and do not announce one."""
+    lines = F.split(F.regexp_replace(text, ANNOUNCED, ""), r"\r?\n")
+    return F.array_join(F.filter(lines, lambda line: ~line.rlike(MARKS)), "\n")
+
+
 def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """The message that each message answers, and its own words.
 
@@ -49,10 +57,9 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     are rows that repeat one, but for one.  Null texts are empty.
     """
     parsed = F.col("parsed")
-    own = F.array_join(F.transform(F.filter(parsed, lambda p: p["level"] == 0), lambda p: p["line"]), "\n")
     ids = messages.select(messages[id_col].alias("message_id"), F.coalesce(messages[text_col], F.lit("")).alias("text"))
-    read = stored(ids.where("message_id is not null").groupBy("message_id").agg(F.max("text").alias("text")).select("message_id", passages(F.col("text")).alias("parsed")).select(
-        "message_id", own.alias("text"), _longest(parsed, 1).alias("quoted"), _longest(parsed, 2).alias("before"),
+    read = stored(ids.where("message_id is not null").groupBy("message_id").agg(F.max("text").alias("text")).select("message_id", "text", passages(F.col("text")).alias("parsed")).select(
+        "message_id", own_text(F.col("text")).alias("text"), _longest(parsed, 1).alias("quoted"), _longest(parsed, 2).alias("before"),
         F.array_distinct(F.transform(F.filter(parsed, lambda p: p["level"] == 0), lambda p: p["hash"])).alias("said")), "messages")
     # One row per passage and context, however many messages share them.
     said = (read.select(F.explode("said").alias("quoted"), F.col("quoted").alias("before"), "message_id")

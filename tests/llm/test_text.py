@@ -175,3 +175,13 @@ def test_conversations_from_quotes(spark):
     assert {i: r.path for i, r in got.items()} == {1: [1], 2: [1, 2], 3: [1, 2, 3], 4: [1, 4], 5: [5], 6: [6], 7: [7], 8: [1, 2, 8]}
     assert got[3].text == "Thanks, that works!" and (got[3].role, got[2].role, got[3].turn) == ("user", "assistant", 2)
     assert quotes.conversations(spark.createDataFrame([], "message_id long, text string")).isEmpty()
+
+
+def test_only_quotes_leave_a_message(spark):
+    """Made-up messages."""
+    code = "if (a) {\n\n  b();\n}\n\n🙂\n---"
+    rows = [(1, "What is 3 + 4?"), (2, "> What is 3 + 4?\n7"), (3, f"Ann wrote:\n> 7\n{code}"), (4, "On the wall he wrote:\nhello"),
+            (5, "On Monday, Ann wrote:\n\n> hello\n!")]
+    got = {r.message_id: (r.parent_id, r.text) for r in quotes.link_replies(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: (None, "What is 3 + 4?"), 2: (1, "7"), 3: (2, f"Ann wrote:\n{code}"), 4: (None, "On the wall he wrote:\nhello"),
+                   5: (4, "\n!")}
