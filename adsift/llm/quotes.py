@@ -1,8 +1,8 @@
 """Conversations from messages that quote each other.
 
 A reply repeats what it answers behind ``>`` marks, and what that message answered behind
-two.  Each message is parsed into passages with their quote level.  Hashes of quoted passages are
-joined to the messages that first said them, which gives every reply its original, and
+two.  Each message is parsed into passages with their quote level.  Hashes of all quoted passages are
+joined to the messages that first said them.  The rarest gives every reply its original, and
 following the originals gives the conversation.  The quotes themselves are dropped.
 """
 
@@ -21,23 +21,27 @@ ANNOUNCED = r"(?im)^(?:on|am|le|el)\b.*\b(?:wrote|schrieb|écrit|escribió)\s?:[
 
 
 def passages(text: Column) -> Column:
-    """Lines with words as ``level`` (number of quote marks), ``line`` without them, and ``hash``.
+    """Lines with words as ``level`` (number of quote marks) and ``words``.
 
-    The hash ignores case, punctuation and white space, which mail programs change.
+    The words ignore case, punctuation and white space, which mail programs change.
     """
     def parse(line: Column) -> Column:
         bare = F.regexp_replace(line, MARKS, "")
         words = F.trim(F.regexp_replace(F.lower(bare), r"[^\p{L}\p{N}]+", " "))
         return F.struct(F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), "[^>]", "")).alias("level"),
-                        bare.alias("line"), F.xxhash64(words).alias("hash"), F.length(words).alias("size"))
+                        F.when(~bare.rlike(ANNOUNCES), words).otherwise("").alias("words"))
 
-    return F.filter(F.transform(F.split(text, r"\r?\n"), parse), lambda p: (p["size"] > 0) & ~p["line"].rlike(ANNOUNCES))
+    return F.filter(F.transform(F.split(text, r"\r?\n"), parse), lambda p: p["words"] != "")
 
 
-def _longest(parsed: Column, level: int) -> Column:
-    """Hash of the longest passage of a level, or null."""
-    own = F.filter(parsed, lambda p: p["level"] == level)
-    return F.array_max(F.transform(own, lambda p: F.struct(p["size"].alias("size"), p["hash"].alias("hash"))))["hash"]
+def _keys(parsed: Column, level: int) -> Column:
+    """``level``, ``hash`` and ``size`` of each passage of a level, and of all of them as one.
+
+    The whole is found again where a mail program wrapped its lines anew.
+    """
+    words = F.transform(F.filter(parsed, lambda p: p["level"] == level), lambda p: p["words"])
+    keys = F.filter(F.array_distinct(F.concat(words, F.array(F.array_join(words, " ")))), lambda w: w != "")
+    return F.transform(keys, lambda w: F.struct(F.lit(level).alias("level"), F.xxhash64(w).alias("hash"), F.length(w).alias("size")))
 
 
 def own_text(text: Column) -> Column:
@@ -49,8 +53,9 @@ def own_text(text: Column) -> Column:
 def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """The message that each message answers, and its own words.
 
-    Returns one row per message: ``message_id``, ``parent_id`` and ``text`` without quotes.  The longest
-    quoted passage names the original; where several messages said it, the one that
+    Returns one row per message: ``message_id``, ``parent_id`` and ``text`` without quotes.  Of all quoted
+    passages, the one that the fewest messages said names the original, so a signature or a
+    disclaimer decides only where nothing else is known.  Where several messages said it, the one that
     answered the same as the original did comes first, then the one with the smallest id.  Messages
     with the same words in the same place can't be told apart, so replies to any of them
     go to the first.  Only smaller ids can be originals.  Rows without an id are dropped, and so
@@ -58,19 +63,25 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
     """
     parsed = F.col("parsed")
     ids = messages.select(messages[id_col].alias("message_id"), F.coalesce(messages[text_col], F.lit("")).alias("text"))
-    read = stored(ids.where("message_id is not null").groupBy("message_id").agg(F.max("text").alias("text")).select("message_id", "text", passages(F.col("text")).alias("parsed")).select(
-        "message_id", own_text(F.col("text")).alias("text"), _longest(parsed, 1).alias("quoted"), _longest(parsed, 2).alias("before"),
-        F.array_distinct(F.transform(F.filter(parsed, lambda p: p["level"] == 0), lambda p: p["hash"])).alias("said")), "messages")
-    # One row per passage and context, however many messages share them.
-    said = (read.select(F.explode("said").alias("quoted"), F.col("quoted").alias("before"), "message_id")
-            .groupBy("quoted", "before").agg(F.min("message_id").alias("first")))
-    said = stored(said, "passages")
-    alone = said.groupBy("quoted").agg(F.min("first").alias("any_first"))
-    exact = said.where("before is not null")
-    replies = read.where("quoted is not null").select("message_id", "quoted", "before")
-    found = replies.join(exact, ["quoted", "before"], "left").where("first < message_id").select("message_id", "first")
-    loose = replies.join(alone, "quoted").where("any_first < message_id").select("message_id", "any_first")
-    parents = loose.join(found, "message_id", "full").select("message_id", F.coalesce("first", "any_first").alias("parent_id"))
+    ids = ids.where("message_id is not null").groupBy("message_id").agg(F.max("text").alias("text"))
+    read = stored(ids.select("message_id", "text", passages(F.col("text")).alias("parsed")).select(
+        "message_id", own_text(F.col("text")).alias("text"), _keys(parsed, 0)["hash"].alias("said"),
+        F.concat(_keys(parsed, 1), _keys(parsed, 2)).alias("quoted")), "messages")
+    # One row per passage, however many messages share it.
+    said = (read.select("message_id", F.explode("said").alias("hash"))
+            .groupBy("hash").agg(F.min("message_id").alias("first"), F.count("*").alias("sayers")))
+    known = read.select("message_id", F.inline("quoted")).join(said, "hash").where("first < message_id")
+    rarest = F.struct("sayers", -F.col("size"), "hash", "first")
+    found = stored(known.groupBy("message_id").agg(*(F.min(F.when(F.col("level") == level, rarest)).alias(name)
+                                                     for level, name in ((1, "answered"), (2, "before")))), "originals")
+    found = found.where("answered is not null").select(
+        "message_id", F.col("answered.hash").alias("hash"), F.col("answered.first").alias("first"), F.col("before.first").alias("before"))
+    # One row per passage and message that it answers.
+    placed = (read.join(found.select("message_id", F.col("first").alias("before")), "message_id")
+              .select("message_id", "before", F.explode("said").alias("hash"))
+              .groupBy("hash", "before").agg(F.min("message_id").alias("placed")))
+    parents = found.join(placed, ["hash", "before"], "left").select(
+        "message_id", F.when(F.col("placed") < F.col("message_id"), F.col("placed")).otherwise(F.col("first")).alias("parent_id"))
     return read.select("message_id", "text").join(parents, "message_id", "left").select("message_id", "parent_id", "text")
 
 

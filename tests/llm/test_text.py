@@ -177,6 +177,25 @@ def test_conversations_from_quotes(spark):
     assert quotes.conversations(spark.createDataFrame([], "message_id long, text string")).isEmpty()
 
 
+def test_every_quoted_passage_can_name_the_original(spark):
+    """Made-up messages whose longest line is wrapped anew, shortened or a disclaimer that many carry."""
+    notice = "This message is confidential and meant only for the people it is addressed to."
+    start, end = "The meeting about the new garden fence", "moves from Monday morning to Thursday afternoon."
+    long = f"{start} {end}"
+    rows = [
+        (1, f"Lunch at noon?\n{notice}"), (2, f"Where is the key?\n{notice}"),
+        (3, f"> Where is the key?\n> {notice}\nUnder the mat.\n{notice}"),
+        (4, f"{long}\nPlease tell Bob."), (5, f"> {start}\n> {end}\n> Please tell Bob.\nDone."),
+        (6, f"> {start} [...]\n> Please tell Bob.\nHe knows."),
+        (7, long + " Bring gloves."), (8, f"> {start}\n> {end} Bring gloves.\nI will."),
+        # The same answer in two places.
+        (9, "> Lunch at noon?\nYes."), (10, f"> {start}\n> Please tell Bob.\nYes."),
+        (11, "> > Lunch at\n> > noon?\n> Yes.\nThanks."), (12, f"> > {start}\n> > Please tell Bob.\n> Yes.\nGood."),
+    ]
+    got = {r.message_id: r.parent_id for r in quotes.link_replies(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 2, 4: None, 5: 4, 6: 4, 7: None, 8: 7, 9: 1, 10: 4, 11: 9, 12: 10}
+
+
 def test_only_quotes_leave_a_message(spark):
     """Made-up messages."""
     code = "if (a) {\n\n  b();\n}\n\n🙂\n---"
