@@ -70,7 +70,16 @@ GRANTS = ["licensed under", "released under", "distributed under", "this work is
           "this software is licensed under", "available under"]
 
 # Every known sentence holds one of these, so texts without any need no reading.
-CUES = r"(?i)licen[sc]e|permission|redistribut|warrant|liable|public domain|(?:released|distributed|available)\s+under"
+CUES = (r"(?i)licen[sc]e|permission|redistribut|warrant|liable|public[\W_]+domain|"
+        r"(?:released|distributed|available|published)[\W_]+under")
+
+# Where sentences end.  A line without words is empty, whatever comment marks it holds.
+_MARKS = r"[^\p{L}\p{N}\n]*"
+_STOPS = (r"(?<=[.!?])(?<!\b[vV]\.)\s+(?:[ \t*#/;]*\(?(?:[0-9]{1,2}|[a-z])[.)][ \t]+)?"
+          rf"|\n{_MARKS}(?=\n)|(?<=:)[ \t\r]*\n(?={_MARKS}[\p{{Lu}}\p{{N}}])"
+          r"|\n[ \t*#/;]*(?:[-•+]|\(?(?:[0-9]{1,2}|[a-z])[.)])[ \t]+")
+# A sentence may fill a line, or be wrapped over several, in which stars are comment marks or bullets.
+READINGS = (r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n", _STOPS, _STOPS + r"|\n[ \t]*\*[ \t]+")
 
 
 def _catalogue() -> dict[str, str]:
@@ -89,10 +98,10 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(words, "licence", "license"))
 
 
-def sentence_ids(text: Column) -> Column:
+def sentence_ids(text: Column, stops: str = READINGS[0]) -> Column:
     """Identifiers of the known sentences of a text, in order."""
     known = F.create_map(*(F.lit(x) for pair in _catalogue().items() for x in pair))
-    found = F.transform(F.split(text, r"(?<=[.!?])\s+|\n"), lambda s: F.when(s.rlike(CUES), F.try_element_at(known, normalised(s))))
+    found = F.transform(F.split(text, stops), lambda s: F.when(s.rlike(CUES), F.try_element_at(known, normalised(s))))
     return F.filter(found, lambda x: x.isNotNull())
 
 
@@ -101,22 +110,21 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns one row per input row: ``doc_id``, ``licences`` (SPDX names, sorted) and ``sentences``
     (identifiers of all known sentences in order, those that complete no rule too).  A
-    sentence may stand on a line of its own or be wrapped over several, so a text is read both
-    ways.  Null and empty texts have no licences.
+    sentence may stand on a line of its own or be wrapped over several, so a text is read in
+    each way.  Null and empty texts have no licences.
     """
     docs = id_and_text(docs, id_col, text_col)
-    wrapped = F.regexp_replace("text", r"[ \t]*\n[ \t*#/;-]*(?=\S)", " ")
     none = F.array().cast("array<string>")
-    read = docs.select("doc_id", F.when(F.col("text").rlike(CUES), F.array(sentence_ids(F.col("text")), sentence_ids(wrapped)))
-                       .otherwise(F.array(none, none)).alias("ways"))
+    ways = F.array(*(sentence_ids(F.col("text"), stops) for stops in READINGS))
+    read = docs.select("doc_id", F.when(F.col("text").rlike(CUES), ways).otherwise(F.array(none)).alias("ways"))
 
     def licences(ids: Column) -> Column:
         sequence = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
         return F.array(*(F.when(sequence.contains(f" {' '.join(rule)} "), F.lit(licence)) for licence, rule in _rules()))
 
-    both = F.array_compact(F.flatten(F.transform("ways", licences)))
-    longer = F.when(F.size(F.col("ways")[1]) > F.size(F.col("ways")[0]), F.col("ways")[1]).otherwise(F.col("ways")[0])
-    return read.select("doc_id", F.sort_array(F.array_distinct(both)).alias("licences"), longer.alias("sentences"))
+    found = F.array_compact(F.flatten(F.transform("ways", licences)))
+    longest = F.reduce("ways", none, lambda most, ids: F.when(F.size(ids) > F.size(most), ids).otherwise(most))
+    return read.select("doc_id", F.sort_array(F.array_distinct(found)).alias("licences"), longest.alias("sentences"))
 
 
 def scan_licences_job(spark: SparkSession, tables_dir: str) -> DataFrame:

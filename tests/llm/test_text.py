@@ -131,6 +131,71 @@ def test_licences(spark):
     assert cues == []
 
 
+HEADERS = {
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE""",
+    "Unlicense": "This is free and unencumbered software released into the public\ndomain.\n\nAnyone is free to copy it.",
+}
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+{0}Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+{1}Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{2}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT"""
+ENDORSE = """{}Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+
+
+def test_licence_headers(spark):
+    """The usual header of every licence, plain and as a comment."""
+    headers = list(HEADERS.items())
+    for a, b, c in (("1. ", "2. ", "3. "), ("* ", "* ", "* "), ("(a) ", "(b) ", "(c) "), ("- ", "- ", "- ")):
+        headers += [("BSD-2-Clause", BSD.format(a, b, "")), ("BSD-3-Clause", BSD.format(a, b, ENDORSE.format(c)))]
+    marked = lambda text, mark: "\n".join((mark + line).rstrip() for line in text.split("\n"))
+    rows = [(f"{n}{mark}", name, f"{mark}Copyright Ann\n{mark}\n{marked(text, mark)}\n\nint a;")
+            for n, (name, text) in enumerate(headers) for mark in ("", "// ", "# ", " * ")]
+    got = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, name string, text string")).collect()
+    assert {r.doc_id: r.licences for r in got} == {i: [name] for i, name, _ in rows}
+
+
 PAGES = [
     ("<body class='has-sidebar'><header><h1>Site</h1></header><main><header><h1>T</h1></header><p>one<br>two<aside>no</aside></main></body>", "T\n\none two"),
     ("<article><p><b>A&amp;B<br><p>c &nbsp; d</p><ul><li>x<li>y</ul><div class='comments'><p>nice!</div></article><p>after", "A&B\n\nc d\n\nx\n\ny"),
