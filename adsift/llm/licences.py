@@ -8,6 +8,9 @@ between.  Everything happens within a row, so a scan never shuffles.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,11 @@ SENTENCES = {
     "gpl2-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl3-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl2-only": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
+    "lgpl2.1-later": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "lgpl3-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "lgpl3-library": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "agpl3-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
@@ -45,29 +53,45 @@ RULES = {
     "Apache-2.0": [["apache-notice"]],
     "GPL-2.0-or-later": [["gpl2-later"]],
     "GPL-3.0-or-later": [["gpl3-later"]],
+    "GPL-2.0": [["gpl2-only"]],
+    "LGPL-2.1-or-later": [["lgpl2.1-later"]],
+    "LGPL-3.0-or-later": [["lgpl3-later"], ["lgpl3-library"]],
+    "AGPL-3.0-or-later": [["agpl3-later"]],
     "MPL-2.0": [["mpl-notice"]],
     "Unlicense": [["unlicense"]],
 }
 
-# Names by which one sentence grants a whole licence, and the sentences that do so.
+# Names by which one sentence grants a whole licence, without their article.
 NAMES = {
-    "Apache-2.0": ["the apache license version 2 0", "the apache license 2 0", "apache 2 0"],
-    "MIT": ["the mit license", "mit"],
-    "BSD-2-Clause": ["the bsd 2 clause license"],
-    "BSD-3-Clause": ["the bsd 3 clause license"],
-    "GPL-2.0": ["the gnu general public license version 2", "the gpl version 2"],
-    "GPL-3.0": ["the gnu general public license version 3", "the gpl version 3"],
-    "LGPL-2.1": ["the gnu lesser general public license version 2 1"],
-    "LGPL-3.0": ["the gnu lesser general public license version 3"],
-    "AGPL-3.0": ["the gnu affero general public license version 3"],
-    "MPL-2.0": ["the mozilla public license version 2 0"],
-    "CC-BY-4.0": ["cc by 4 0", "a creative commons attribution 4 0 international license"],
-    "CC-BY-SA-4.0": ["cc by sa 4 0", "a creative commons attribution sharealike 4 0 international license"],
-    "CC-BY-NC-4.0": ["cc by nc 4 0", "a creative commons attribution noncommercial 4 0 international license"],
-    "CC-BY-ND-4.0": ["cc by nd 4 0", "a creative commons attribution noderivatives 4 0 international license"],
+    "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0", "apache 2 0 license"],
+    "MIT": ["mit license", "mit"],
+    "ISC": ["isc license"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license"],
+    "GPL-2.0": ["gnu general public license version 2", "gnu general public license v2 0", "gpl version 2", "gplv2"],
+    "GPL-3.0": ["gnu general public license version 3", "gnu general public license v3 0", "gpl version 3", "gplv3"],
+    "GPL-2.0-or-later": ["gnu general public license version 2 or later"],
+    "GPL-3.0-or-later": ["gnu general public license version 3 or later"],
+    "LGPL-2.1": ["gnu lesser general public license version 2 1"],
+    "LGPL-3.0": ["gnu lesser general public license version 3"],
+    "LGPL-2.1-or-later": ["gnu lesser general public license version 2 1 or later"],
+    "LGPL-3.0-or-later": ["gnu lesser general public license version 3 or later"],
+    "AGPL-3.0": ["gnu affero general public license version 3"],
+    "AGPL-3.0-or-later": ["gnu affero general public license version 3 or later"],
+    "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license 2 0"],
+    "Unlicense": ["unlicense"],
+    "CC-BY-4.0": ["cc by 4 0", "creative commons attribution 4 0 international license"],
+    "CC-BY-SA-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"],
+    "CC-BY-NC-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"],
+    "CC-BY-ND-4.0": ["cc by nd 4 0", "creative commons attribution noderivatives 4 0 international license"],
 }
-GRANTS = ["licensed under", "released under", "distributed under", "this work is licensed under",
-          "this software is licensed under", "available under"]
+
+# How a sentence that grants a named licence begins and ends, normalised.
+GRANT = (r"^(?:(?:this|the|our|all) (?:source )?(?:article|book|code|content|data|dataset|document|documentation|file|image|library|"
+         r"material|module|package|page|program|project|repository|site|software|text|tool|website|work) is )?"
+         r"(?:licensed|released|distributed|(?:made )?available|published) under (?:the terms of )?(?:the |an? )?")
+GRANT_END = r" (?:please )?see (?:the )?(?:file )?(?:license|copying)\b.*$"
+SPDX = "SPDX-License-Identifier:"
 
 # Every known sentence holds one of these, so texts without any need no reading.
 CUES = (r"(?i)licen[sc]e|permission|redistribut|warrant|liable|public[\W_]+domain|"
@@ -82,15 +106,17 @@ _STOPS = (r"(?<=[.!?])(?<!\b[vV]\.)\s+(?:[ \t*#/;]*\(?(?:[0-9]{1,2}|[a-z])[.)][
 READINGS = (r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n", _STOPS, _STOPS + r"|\n[ \t]*\*[ \t]+")
 
 
-def _catalogue() -> dict[str, str]:
+def _catalogue(sentences: Mapping[str, str] = SENTENCES, names: Mapping[str, list[str]] = NAMES) -> dict[str, str]:
     """Identifier of each known sentence, by its normalised text."""
-    short = {f"{grant} {name}": f"grant-{licence}" for licence, names in NAMES.items() for name in names for grant in GRANTS}
-    return short | {text: identifier for identifier, text in SENTENCES.items()}
+    short = {f"licensed under {name}": f"grant-{licence}" for licence, own in names.items() for name in own}
+    for licence in names:
+        name = re.sub("[^a-z0-9]+", " ", licence.lower())
+        short |= {f"spdx license identifier {name}{end}": f"grant-{licence}" for end in ("", " only")}
+    return short | {text: identifier for identifier, text in sentences.items()}
 
 
-def _rules() -> list[tuple[str, list[str]]]:
-    return [(licence, rule) for licence, rules in RULES.items() for rule in rules] + [
-        (licence, [f"grant-{licence}"]) for licence in NAMES]
+def _rules(rules: Mapping[str, list[list[str]]], names: Mapping[str, list[str]]) -> list[tuple[str, list[str]]]:
+    return [(licence, rule) for licence, own in rules.items() for rule in own] + [(licence, [f"grant-{licence}"]) for licence in names]
 
 
 def normalised(sentence: Column) -> Column:
@@ -98,29 +124,46 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(words, "licence", "license"))
 
 
-def sentence_ids(text: Column, stops: str = READINGS[0]) -> Column:
+def _grant(words: Column) -> Column:
+    """A normalised sentence that grants a licence, with its usual beginning."""
+    return F.regexp_replace(F.regexp_replace(words, GRANT, "licensed under "), GRANT_END, "")
+
+
+def _spdx(line: Column) -> Column:
+    """One sentence for each licence of an SPDX expression."""
+    terms = F.split(F.regexp_replace(F.substring_index(line, SPDX, -1), r"\s+WITH\s+[\w.-]+", ""), r"\s+(?:OR|AND)\s+")
+    return F.transform(terms, lambda t: F.concat(F.lit(f"{SPDX} "), F.regexp_replace(t, r"\+", "-or-later")))
+
+
+def sentence_ids(text: Column, stops: str = READINGS[0], catalogue: Mapping[str, str] | None = None, cues: str = CUES) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    known = F.create_map(*(F.lit(x) for pair in _catalogue().items() for x in pair))
-    found = F.transform(F.split(text, stops), lambda s: F.when(s.rlike(CUES), F.try_element_at(known, normalised(s))))
-    return F.filter(found, lambda x: x.isNotNull())
+    known = F.create_map(*(F.lit(x) for pair in (catalogue or _catalogue()).items() for x in pair))
+    pieces = F.filter(F.split(text, stops), lambda s: s.rlike(cues))
+    pieces = F.flatten(F.transform(pieces, lambda s: F.when(s.contains(SPDX), _spdx(s)).otherwise(F.array(s))))
+    words = F.transform(pieces, normalised)
+    return F.array_compact(F.transform(words, lambda w: F.coalesce(F.try_element_at(known, w), F.try_element_at(known, _grant(w)))))
 
 
-def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: Mapping[str, str] = SENTENCES,
+                  rules: Mapping[str, list[list[str]]] = RULES, names: Mapping[str, list[str]] = NAMES) -> DataFrame:
     """Licences that each text grants or contains.
 
     Returns one row per input row: ``doc_id``, ``licences`` (SPDX names, sorted) and ``sentences``
     (identifiers of all known sentences in order, those that complete no rule too).  A
     sentence may stand on a line of its own or be wrapped over several, so a text is read in
-    each way.  Null and empty texts have no licences.
+    each way.  Null and empty texts have no licences.  ``sentences``, ``rules`` and ``names`` replace
+    the built-in catalogue and have its form.
     """
     docs = id_and_text(docs, id_col, text_col)
+    catalogue = _catalogue(sentences, names)
+    cues = CUES if all(re.search(CUES, text) for text in catalogue) else ""
     none = F.array().cast("array<string>")
-    ways = F.array(*(sentence_ids(F.col("text"), stops) for stops in READINGS))
-    read = docs.select("doc_id", F.when(F.col("text").rlike(CUES), ways).otherwise(F.array(none)).alias("ways"))
+    ways = F.array(*(sentence_ids(F.col("text"), stops, catalogue, cues) for stops in READINGS))
+    read = docs.select("doc_id", F.when(F.col("text").rlike(cues), ways).otherwise(F.array(none)).alias("ways"))
 
     def licences(ids: Column) -> Column:
         sequence = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
-        return F.array(*(F.when(sequence.contains(f" {' '.join(rule)} "), F.lit(licence)) for licence, rule in _rules()))
+        return F.array(*(F.when(sequence.contains(f" {' '.join(rule)} "), F.lit(licence)) for licence, rule in _rules(rules, names)))
 
     found = F.array_compact(F.flatten(F.transform("ways", licences)))
     longest = F.reduce("ways", none, lambda most, ids: F.when(F.size(ids) > F.size(most), ids).otherwise(most))

@@ -182,6 +182,10 @@ ENDORSE = """{}Neither the name of the copyright holder nor the names of its con
    may be used to endorse or promote products derived from this software
    without specific prior written permission.
 """
+GNU = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
 
 
 def test_licence_headers(spark):
@@ -189,6 +193,9 @@ def test_licence_headers(spark):
     headers = list(HEADERS.items())
     for a, b, c in (("1. ", "2. ", "3. "), ("* ", "* ", "* "), ("(a) ", "(b) ", "(c) "), ("- ", "- ", "- ")):
         headers += [("BSD-2-Clause", BSD.format(a, b, "")), ("BSD-3-Clause", BSD.format(a, b, ENDORSE.format(c)))]
+    headers += [(f"{name}-or-later", GNU.format(*words)) for name, words in {
+        "GPL-2.0": ("program", ";", "", "2"), "GPL-3.0": ("program", ":", "", "3"), "LGPL-2.1": ("library", ";", "Lesser ", "2.1"),
+        "LGPL-3.0": ("program", ":", "Lesser ", "3"), "AGPL-3.0": ("program", ":", "Affero ", "3")}.items()]
     marked = lambda text, mark: "\n".join((mark + line).rstrip() for line in text.split("\n"))
     rows = [(f"{n}{mark}", name, f"{mark}Copyright Ann\n{mark}\n{marked(text, mark)}\n\nint a;")
             for n, (name, text) in enumerate(headers) for mark in ("", "// ", "# ", " * ")]
@@ -196,6 +203,22 @@ def test_licence_headers(spark):
     assert {r.doc_id: r.licences for r in got} == {i: [name] for i, name, _ in rows}
 
 
+def test_licence_grants(spark):
+    want = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE.md) file for details.": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0 */\nint a;": ["GPL-2.0-or-later"],
+        "// SPDX-License-Identifier: (Apache-2.0 OR MIT)\n// Ann": ["Apache-2.0", "MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1"],
+        "The kernel that we met is licensed under the MIT License.": [],
+    }
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(want)), "doc_id int, text string")).collect()
+    assert [r.licences for r in sorted(got)] == list(want.values())
+    own = licences.scan_licences(spark.createDataFrame([(1, "Do as you like. MIT License.")], "doc_id int, text string"),
+                                 sentences={"free": "do as you like"}, rules={"Free": [["free"]]}, names={})
+    assert own.first().licences == ["Free"]
+
+
 PAGES = [
     ("<body class='has-sidebar'><header><h1>Site</h1></header><main><header><h1>T</h1></header><p>one<br>two<aside>no</aside></main></body>", "T\n\none two"),
     ("<article><p><b>A&amp;B<br><p>c &nbsp; d</p><ul><li>x<li>y</ul><div class='comments'><p>nice!</div></article><p>after", "A&B\n\nc d\n\nx\n\ny"),
