@@ -2,7 +2,8 @@
 
 Menus, footers and notices are the same on many pages of a site, while articles are not.
 Every page is read into elements, and each element's subtree is hashed.  Spark counts on how many
-different pages of a host each subtree occurs, and those on many pages are cut out.  Parts that
+different pages of a host each subtree occurs, and those on many of its pages are cut out.  An
+article that mostly consists of such subtrees is a copy and stays whole.  Parts that
 say what they are, such as ``nav`` elements or advert boxes, go from sites with few pages as well.
 """
 
@@ -21,17 +22,22 @@ from adsift.operators.common import null_safe_join
 from adsift.session import ship_package
 from adsift.sources.tables import read_table
 
-MIN_PAGES = 10  # different pages of a host that share a template's subtree
+MIN_PAGES = 10  # different pages of a host that share a template's subtree, at least
+MIN_SHARE = 0.1  # the same as a share of the host's different pages
 
 MAIN = ("article", "main")
 # Elements that never hold an article's text.
 OTHER_TAGS = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
               "script", "select", "style", "svg", "template", "textarea", "title"}
+# Blocks that are a template's only as parts of a larger one: short ones recur in ordinary text.
+SINGLE = {"body", "html", "head", "li", "p", "h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr", "thead", "tbody", "tfoot", "caption",
+          "dt", "dd", "figcaption", "summary", "hr", "pre", "blockquote", *MAIN}
 # Words in an element's class, id or role that say the same.
-OTHER_LABELS = re.compile(
-    r"(?:.*[-_])?(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|complementary|consent|cookies?|footer|login|"
+OTHER_WORDS = re.compile(
+    r"ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|complementary|consent|cookies?|footer|login|"
     r"menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|search|share|sharing|sidebar|social|sponsored|"
-    r"subscribe|toolbar)(?:[-_].*)?")
+    r"subscribe|toolbar")
+OTHER_LABELS = re.compile(rf"(?:.*[-_])?(?:{OTHER_WORDS.pattern})(?:[-_].*)?")
 
 
 def _is_other(element: Element) -> bool:
@@ -40,34 +46,55 @@ def _is_other(element: Element) -> bool:
     return element.tag not in ("html", "body", *MAIN[1:]) and any(map(OTHER_LABELS.fullmatch, element.label.split()))
 
 
-def subtrees(page: Element) -> set[int]:
-    """Digests of the block elements that may belong to a site's template.
+def _is_other_inside(element: Element) -> bool:
+    """The same within an article, whose headings have ids such as ``market-share``."""
+    return element.tag in OTHER_TAGS or any(map(OTHER_WORDS.fullmatch, element.names.split()))
 
-    An article is never one, nor is anything inside it or around it, however often it is copied.
-    """
-    inside = elements(page, lambda e: e.tag not in MAIN and e.tag != "head")
-    return {e.digest for e in inside if e.tag in BLOCKS and e.tag not in ("body", "html", "head", "li", *MAIN) and not e.holds_main}
+
+def subtrees(page: Element) -> set[int]:
+    """Digests of the block elements that may belong to a site's template."""
+    return {e.digest for e in elements(page, lambda e: e.tag != "head") if e.tag in BLOCKS - SINGLE and not e.holds_main}
 
 
 def main_text(page: Element, template: set[int]) -> str:
-    """The page's article, or all that is left of it, without the template's subtrees."""
-    def own(element: Element) -> bool:
-        return not _is_other(element)
+    """All text of a page without its template's subtrees and the parts that say what they are.
 
-    def unshared(element: Element) -> bool:
-        return own(element) and (element.holds_main or element.digest not in template)
+    Without a template, this is the text of the main element, or else of the articles, if there are any.
+    """
+    def shared(element: Element) -> bool:
+        return element.digest in template and not element.holds_main
 
-    for tag in MAIN:
-        found = [e for e in elements(page, lambda e: e.tag != tag and unshared(e)) if e.tag == tag and own(e)]
-        if texts := [line for e in found for line in blocks(e, own)]:
+    def inside(element: Element) -> bool:
+        return not _is_other_inside(element)
+
+    def unshared(element: Element) -> bool:
+        return inside(element) and not shared(element)
+
+    def article(element: Element) -> list[str] | None:
+        if element.tag not in MAIN or element.tag == "main" and element.holds_main:
+            return None
+        whole = blocks(element, inside)
+        rest = blocks(element, unshared) if template else whole
+        return rest if 2 * sum(map(len, rest)) > sum(map(len, whole)) else whole
+
+    def part(element: Element) -> list[str] | None:
+        return blocks(element, unshared, article) if element.tag == "main" and element.holds_main else article(element)
+
+    # Outside of articles, a page header is no part of the text.
+    def outside(element: Element) -> bool:
+        return element.tag != "header" and not _is_other(element) and not shared(element)
+
+    # Where nothing is known of the site's template, only the page's own markup can tell it from the text.
+    for tag in () if template else ("main", "article"):
+        found = [e for e in elements(page, lambda e: e.tag != tag and not _is_other(e)) if e.tag == tag and not _is_other(e)]
+        if texts := [line for e in found for line in part(e)]:
             return "\n\n".join(texts)
-    # Without an article, a page header is no part of the text.
-    return "\n\n".join(blocks(page, lambda e: e.tag != "header" and unshared(e)))
+    return "\n\n".join(blocks(page, outside, part))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      min_pages: int = MIN_PAGES) -> DataFrame:
-    """The text of every page's article.
+                      min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+    """The main text of every page.
 
     Returns one row per input row: ``page_id``, ``url`` and ``text``, whose blocks are separated by an
     empty line.  White space within a block is one space.  Null html counts as empty and gives an
@@ -89,8 +116,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     hosts = pages.select("host", "html_hash", "html").where("host is not null")
     found = hosts.mapInArrow(digests, "host string, html_hash bigint, subtrees array<bigint>")
     found = stored(found.select("host", "html_hash", F.explode("subtrees").alias("subtree")).distinct(), "subtrees")
-    templates = stored(found.groupBy("host", "subtree").count().where(F.col("count") >= min_pages).select("host", "subtree"),
-                       "templates")
+    sizes = hosts.select("host", "html_hash").distinct().groupBy("host").agg((F.count("*") * min_share).alias("least"))
+    shared = found.groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
+    templates = stored(shared.join(sizes, "host").where(F.col("count") >= F.col("least")).select("host", "subtree"), "templates")
     cuts = stored(found.join(templates, ["host", "subtree"]).groupBy("host", "html_hash")
                   .agg(F.collect_set("subtree").alias("template")),
                   "page-templates")

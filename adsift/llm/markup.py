@@ -10,7 +10,7 @@ import xxhash
 
 # A comment, a declaration, or a tag whose quoted attributes may hold ">".
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
-_LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title"}
@@ -28,13 +28,13 @@ class Element:
     """An element with its parts (text and elements) in order.
 
     ``digest`` depends on its tags and text only, not on attributes, so that the same menu counts as
-    the same on every page.  ``holds_main`` tells whether an article or main element is inside.
+    the same on every page.  ``label`` holds its class, id and role, ``names`` leaves out the id.  ``holds_main`` tells whether an article or main element is inside.
     """
 
-    __slots__ = ("tag", "label", "parts", "digest", "holds_main")
+    __slots__ = ("tag", "label", "names", "parts", "digest", "holds_main")
 
-    def __init__(self, tag: str, label: str = ""):
-        self.tag, self.label, self.parts, self.digest, self.holds_main = tag, label, [], 0, False
+    def __init__(self, tag: str, label: str = "", names: str = ""):
+        self.tag, self.label, self.names, self.parts, self.digest, self.holds_main = tag, label, names, [], 0, False
 
     def close(self) -> None:
         seen = [self.tag]
@@ -77,8 +77,8 @@ def parse(html: str) -> Element:
             close_last({"p"}, BLOCKS - {"p"})
         if tag in ENDS:
             close_last(ENDS[tag], LISTS)
-        label = " ".join(a or b or c for a, b, c in _LABEL.findall(match[3])).lower() if match[3] else ""
-        element = Element(tag, label)
+        labels = [(key.lower(), (a or b or c).lower()) for key, a, b, c in _LABEL.findall(match[3])] if match[3] else []
+        element = Element(tag, " ".join(v for _, v in labels), " ".join(v for key, v in labels if key != "id"))
         open_elements[-1].parts.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}[^>]*>", re.I).search(html, at)
@@ -104,8 +104,11 @@ def elements(root: Element, enter: Callable[[Element], bool]) -> Iterator[Elemen
             waiting += [part for part in reversed(element.parts) if not isinstance(part, str)]
 
 
-def blocks(root: Element, keep: Callable[[Element], bool]) -> list[str]:
-    """Text of each block below ``root``, in page order, without the elements that ``keep`` refuses."""
+def blocks(root: Element, keep: Callable[[Element], bool], read: Callable[[Element], list[str] | None] = lambda e: None) -> list[str]:
+    """Text of each block below ``root``, in page order, without the elements that ``keep`` refuses.
+
+    Where ``read`` returns an element's blocks, they are taken as they are.
+    """
     found, text, waiting = [], [], [root]
 
     def end_block() -> None:
@@ -121,7 +124,11 @@ def blocks(root: Element, keep: Callable[[Element], bool]) -> list[str]:
             text.append(part)
         elif part.tag == "br":
             text.append(" ")
-        elif keep(part):
+        elif part is root or keep(part):
+            if part is not root and (own := read(part)) is not None:
+                end_block()
+                found += own
+                continue
             if part.tag in BLOCKS:
                 end_block()
                 waiting.append(None)

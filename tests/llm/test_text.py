@@ -223,6 +223,9 @@ PAGES = [
     ("<body class='has-sidebar'><header><h1>Site</h1></header><main><header><h1>T</h1></header><p>one<br>two<aside>no</aside></main></body>", "T\n\none two"),
     ("<article><p><b>A&amp;B<br><p>c &nbsp; d</p><ul><li>x<li>y</ul><div class='comments'><p>nice!</div></article><p>after", "A&B\n\nc d\n\nx\n\ny"),
     ("<p>a<script>var x='</p>';</script>b</p><style>p{}</style><!-- no --><form><p>mail</form>", "ab"),
+    # Text beside an article in main counts, and ids such as these name no page part.
+    ("<main><header><h1>T</h1></header><p>intro</p><article>teaser</article></main><div>story</div>", "T\n\nintro\n\nteaser"),
+    ("<article><h2 id='market-share'>Share</h2><section id='related-work' class='ad-hoc'>x</section><p class='ad'>y</p></article>", "Share\n\nx"),
     ("plain &lt;text&gt;", "plain <text>"), ("", ""), ("<", "<"), ("<div>" * 3000 + "deep", "deep"),
 ]
 
@@ -247,6 +250,20 @@ def test_site_templates_are_cut(spark):
     assert (got[300], got[301], got[302]) == ("Home Shop", "", "x")
 
 
+def test_only_template_blocks_are_cut(spark):
+    """Made-up pages that share short paragraphs, a notice in their articles, or a whole article."""
+    notice = "<div><p>Read our terms.</p></div>"
+    copied = "<div><p>A copied story.</p><p>With more text.</p></div>"
+    rows = [(i, f"https://a.example/{i}", f"<div>Story {i}<p>Yes.</p></div><article><p>A long enough report {i}</p>{notice}</article>") for i in range(12)]
+    rows += [(100 + i, f"https://b.example/{i}", f"<article><h1>{i}</h1>{copied}</article>") for i in range(12)]
+    # On a host with many pages, ten of them are no template.
+    rows += [(200 + i, f"https://c.example/{i}", f"<p>{i}</p>{copied if i < 10 else ''}") for i in range(120)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert all(got[i] == f"Story {i}\n\nYes.\n\nA long enough report {i}" for i in range(12))
+    assert all(got[100 + i] == f"{i}\n\nA copied story.\n\nWith more text." for i in range(12))
+    assert all(got[200 + i] == f"{i}\n\nA copied story.\n\nWith more text." for i in range(10))
+
+
 def test_conversations_from_quotes(spark):
     """Made-up messages."""
     rows = [
