@@ -96,29 +96,31 @@ def export_grouped_csv(df: DataFrame, out_root: str, dir_col: str, name_col: str
     return sorted(written)
 
 
-def write_manifests(spark: SparkSession, out_root: str, suffix: str = ".csv.gz") -> DataFrame:
+def write_manifests(spark: SparkSession, out_root: str, suffix: str = ".csv.gz", folders: list[str] | None = None) -> DataFrame:
     """Write ``filelist.txt`` (name, four spaces, MD5) into every folder holding files with ``suffix``.
 
-    Digests are computed by Spark over the written files; only the file list
-    (one short line per file) reaches the driver to write each manifest last.
+    With ``folders``, given below ``out_root``, no other folder is read.  A manifest that is there
+    already is written anew when files were added.  Digests are computed by Spark; only the file list of
+    these folders (one short line per file) reaches the driver, which writes each manifest last.
     """
+    paths = [out_root] if folders is None else [f"{out_root}/{folder}" for folder in folders]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", f"*{suffix}").load(out_root)
-    lines = files.select(F.col("path"), C.dir_name("path").alias("dir"), C.base_name("path").alias("name"),
-                         F.concat(C.base_name("path"), F.lit("    "), F.md5("content")).alias("line"))
-    lines = lines.where(F.col("name") != "filelist.txt")
-    rows = lines.select("dir", "name", "line").orderBy("dir", "name").collect()
+        .option("pathGlobFilter", f"*{suffix}").load(paths)
+    lines = cut_lineage(files.select(C.dir_name("path").alias("dir"), C.base_name("path").alias("name"),
+                                     F.concat(C.base_name("path"), F.lit("    "), F.md5("content")).alias("line"))
+                        .where(F.col("name") != "filelist.txt"))
     by_dir: dict = {}
-    for r in rows:
+    for r in lines.orderBy("dir", "name").collect():
         by_dir.setdefault(r["dir"], []).append(r["line"])
     for d, ls in by_dir.items():
         fs, p = _fs(spark, f"{d}/filelist.txt")
-        if fs.exists(p):  # this folder was finished before
+        text = ("\n".join(ls) + "\n").encode("utf-8")
+        if fs.exists(p) and fs.getFileStatus(p).getLen() == len(text):  # digests have one length, so no file was added
             continue
-        out = fs.create(p, False)
-        out.write(bytearray(("\n".join(ls) + "\n").encode("utf-8")))
+        out = fs.create(p, True)
+        out.write(bytearray(text))
         out.close()
-    return lines.select("dir", "name", "line")
+    return lines
 
 
 def deliver(spark: SparkSession, prepared: str, target: str, files: list[str]) -> None:
@@ -134,7 +136,7 @@ def deliver(spark: SparkSession, prepared: str, target: str, files: list[str]) -
         if not fs.exists(dest) and not fs.rename(source, dest):
             raise RuntimeError(f"could not deliver {rel}")
     if files:
-        write_manifests(spark, target)
+        write_manifests(spark, target, folders=sorted({rel.rpartition("/")[0] for rel in files}))
 
 
 def publish(spark: SparkSession, rows: DataFrame, target: str, dir_col: str, name_col: str, order: list,

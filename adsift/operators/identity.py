@@ -10,10 +10,13 @@ exactly with ``array_intersect``, so no match is lost and none is invented.
 
 Registration is order dependent: an item that matches an earlier *registered*
 item takes its identifier and is itself never registered, so identity is not
-transitive.  :func:`match_or_register` resolves this as a greedy maximal
-independent set over the item similarity graph in rounds (Blelloch, Fineman
-and Shun, SPAA 2012), one pair of joins per round, with lineage cut between
-rounds.
+transitive.  :func:`match_or_register` takes items in batches, in order.
+What a batch registers is compared with all later items, and those that match are
+settled, so a piece of content is compared with its many near copies once, not they
+with each other.  Batches are as long as their own comparisons stay in proportion
+to the input; where content is varied, one batch holds everything.  Within
+a batch, order is resolved as a greedy maximal independent set in rounds
+(Blelloch, Fineman and Shun, SPAA 2012).
 """
 
 from __future__ import annotations
@@ -72,12 +75,18 @@ def fingerprints_to_compute(payloads: DataFrame, store_path: str, only: DataFram
     hp = jvm.org.apache.hadoop.fs.Path(store_path)
     if not hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp):
         return payload_fingerprints(payloads, only)
-    stored = spark.read.parquet(store_path).select("file_md5")
-    hashed = payloads.where(F.col("content").isNotNull()).select(C.md5_hex("content").alias("file_md5"))
-    todo = hashed.join(stored, "file_md5", "left_anti")
-    if only is not None:
-        todo = todo.join(only.select("file_md5"), "file_md5", "left_semi")
-    return payload_fingerprints(payloads, todo)
+    if only is None:
+        only = payloads.where(F.col("content").isNotNull()).select(C.md5_hex("content").alias("file_md5"))
+    todo = cut_lineage(only.select("file_md5").distinct().join(spark.read.parquet(store_path).select("file_md5"), "file_md5", "left_anti"))
+    # With nothing to do, no payload is read.
+    return payload_fingerprints(payloads.limit(0) if todo.isEmpty() else payloads, todo)
+
+
+def stored_fingerprints(payloads: DataFrame, only: DataFrame, store_path: str) -> DataFrame:
+    """:func:`payload_fingerprints` of the digests in ``only``, each computed once and then kept at ``store_path``."""
+    store_fingerprints(fingerprints_to_compute(payloads, store_path, only), store_path)
+    stored = payloads.sparkSession.read.parquet(store_path).dropDuplicates(["file_md5"])
+    return stored.join(only.select("file_md5").distinct(), "file_md5", "left_semi")
 
 
 def index_entries(index: DataFrame) -> DataFrame:
@@ -285,6 +294,98 @@ def similar_payload_pairs(payloads: DataFrame, threshold=S.SAMPLE_MIN_PERCENT) -
 
 # ---------------------------------------------------------------- registration
 
+COMPARISONS_PER_TOKEN = 50  # a batch's comparisons with itself, relative to the tokens of all open items
+MIN_COMPARISONS = 1_000_000
+
+
+def _batch_end(tokens: DataFrame, first: int, limit: float) -> int | None:
+    """The last rank of the longest batch from ``first`` on whose items meet each other at most ``limit`` times.
+
+    Lengths are powers of two, and their costs are found together: items that share a
+    feature meet once per pair.  None when all items fit.
+    """
+    length = F.ceil(F.log2(F.col("r") - first + 1)).cast("int")
+    per_feature = tokens.groupBy("f", length.alias("length")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("f").orderBy("length"))  # at most 64 rows for each feature
+    added = so_far * so_far - (so_far - F.col("n")) * (so_far - F.col("n"))
+    costs = per_feature.select("length", added.alias("added")).groupBy("length").agg(F.sum("added").alias("added")).collect()
+    total, end = 0.0, 0
+    for row in sorted(costs):
+        total += row.added
+        if total > limit:
+            return first + (1 << end) - 1
+        end = row.length
+    return None
+
+
+def matching_ranks(entries: DataFrame, samples: DataFrame, sets: DataFrame, sample_min: int, reference_min: int) -> DataFrame:
+    """Pairs (``entry``, ``sample``) of ranks, the entry before the sample, that contain enough of each other.
+
+    ``entries`` and ``samples`` are prefix tokens (r, n, f), ``sets`` the full feature sets.
+    """
+    pairs = entries.select(F.col("r").alias("entry"), F.col("n").alias("_ne"), F.col("f").alias("_fe")).join(
+        samples.select(F.col("r").alias("sample"), F.col("n").alias("_ns"), "f"),
+        (F.col("f") == F.col("_fe")) & _sizes_allow("_ns", "_ne", sample_min, reference_min) & (F.col("entry") < F.col("sample")))
+    e, s = (sets.select(F.col("r").alias(name), F.col("features").alias(f"_{name}"), F.col("n").alias(f"_n_{name}"))
+            for name in ("entry", "sample"))
+    both = pairs.select("entry", "sample").distinct().join(e, "entry").join(s, "sample")
+    shared = F.size(F.array_intersect("_entry", "_sample"))
+    return both.where(enough(shared, F.col("_n_sample"), sample_min) & enough(shared, F.col("_n_entry"), reference_min)) \
+        .select("entry", "sample")
+
+
+def _leaders_in_order(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``r`` and ``leader`` of each item: the first leader before it that it matches, or itself."""
+    state = items.select("r", F.lit("U").alias("st"))
+    if pairs.isEmpty():
+        return items.select("r", F.col("r").alias("leader"))
+    # Every round settles at least the earliest undecided item, so the loop ends.
+    while not (undecided := state.where(F.col("st") == "U")).isEmpty():
+        met = pairs.join(state.select(F.col("r").alias("entry"), F.col("st").alias("_st")), "entry") \
+            .join(undecided.select(F.col("r").alias("sample")), "sample").groupBy(F.col("sample").alias("r")).agg(
+                F.max(F.col("_st") == "L").alias("any_l"), F.max(F.col("_st") == "U").alias("any_u"))
+        state = cut_lineage(state.join(met, "r", "left").select(
+            "r", F.when(F.col("st") != "U", F.col("st")).when(F.coalesce("any_l", F.lit(False)), F.lit("F"))
+            .when(~F.coalesce("any_u", F.lit(False)), F.lit("L")).otherwise(F.lit("U")).alias("st")))
+    leaders = state.where(F.col("st") == "L").select(F.col("r").alias("entry"))
+    first = pairs.join(leaders, "entry", "left_semi").groupBy(F.col("sample").alias("r")).agg(F.min("entry").alias("leader"))
+    return state.join(first, "r", "left").select("r", F.when(F.col("st") == "L", F.col("r")).otherwise(F.col("leader")).alias("leader"))
+
+
+def first_registered(items: DataFrame, sample_min: int = S.SAMPLE_MIN_PERCENT, reference_min: int = S.REFERENCE_MIN_PERCENT) -> DataFrame:
+    """``r`` and ``leader`` for items (``r``, ``features``, ``n``) registered in the order of ``r``.
+
+    An item's leader is the earliest registered item that it matches; registered items lead themselves.
+    """
+    tokens = _tokens(items.where(F.col("n") > 0), "r")
+    freq = tokens.groupBy("f").agg(F.count(F.lit(1)).alias("df"))
+    # One prefix serves an item as sample and as entry, so it follows the smaller share.
+    open_tokens = cut_lineage(_prefix_tokens(tokens, freq, min(sample_min, reference_min)).select(F.col("_k").alias("r"), "n", "f"))
+    settled = []
+    while True:
+        first, size = open_tokens.agg(F.min("r"), F.count(F.lit(1))).first()
+        if first is None:
+            break
+        end = _batch_end(open_tokens, first, max(MIN_COMPARISONS, COMPARISONS_PER_TOKEN * size))
+        batch = open_tokens if end is None else open_tokens.where(F.col("r") <= end)
+        pairs = cut_lineage(matching_ranks(batch, batch, items, sample_min, reference_min))
+        settled.append(cut_lineage(_leaders_in_order(batch.select("r").distinct(), pairs)))
+        if end is None:
+            break
+        new = batch.join(settled[-1].where("leader = r"), "r", "left_semi")
+        later = open_tokens.where(F.col("r") > end)
+        followers = matching_ranks(new, later, items, sample_min, reference_min)
+        settled.append(cut_lineage(followers.groupBy(F.col("sample").alias("r")).agg(F.min("entry").alias("leader"))))
+        open_tokens = cut_lineage(later.join(settled[-1], "r", "left_anti"))
+    out = items.select("r")
+    if not settled:
+        return out.withColumn("leader", F.col("r"))
+    found = settled[0]
+    for more in settled[1:]:
+        found = found.unionByName(more)
+    return out.join(found, "r", "left").select("r", F.coalesce("leader", "r").alias("leader"))
+
+
 def match_or_register(items: DataFrame, index: DataFrame, order: list,
                       sample_min=S.SAMPLE_MIN_PERCENT, reference_min=S.REFERENCE_MIN_PERCENT) -> DataFrame:
     """Resolve items in ``order`` against an index that grows as items register.
@@ -302,46 +403,19 @@ def match_or_register(items: DataFrame, index: DataFrame, order: list,
                                       sample_min, reference_min).select("file_md5", "meta_id"))
     # Only items that match nothing in the index take part in the ordered registration.
     ranked = cut_lineage(global_rank(items.join(by_index.select("file_md5"), "file_md5", "left_anti"), order, "_rank"))
-    rest = ranked.select("file_md5", "features", "n", "_rank")
-    # Edges of the similarity graph among the remaining items, from earlier to later item.
-    pairs = similar_sets(rest.select(F.col("_rank").alias("r"), "features", "n"),
-                         rest.select(F.col("_rank").alias("r"), "features", "n"), "r", "r",
-                         reference_min, sample_min, same=True)  # the earlier item is the reference
-    edges = cut_lineage(pairs.select(F.col("key_a").alias("src"), F.col("key_b").alias("dst")))
-    state = cut_lineage(rest.select(F.col("_rank").alias("r"), F.lit("U").alias("st")))
-    if edges.isEmpty():
-        # No two remaining items match each other: every one of them registers.
-        state = state.select("r", F.lit("L").alias("st"))
-    # Every round settles at least the earliest undecided item, so the loop ends.
-    while not (undecided := state.where(F.col("st") == "U")).isEmpty():
-        inc = edges.join(state.withColumnRenamed("r", "src").withColumnRenamed("st", "src_st"), "src") \
-            .join(undecided.select(F.col("r").alias("dst")), "dst") \
-            .groupBy("dst").agg(F.max(F.col("src_st") == "L").alias("any_l"),
-                                F.max(F.col("src_st") == "U").alias("any_u"))
-        nxt = state.join(inc.withColumnRenamed("dst", "r"), "r", "left").select(
-            "r", F.when(F.col("st") != "U", F.col("st"))
-            .when(F.coalesce("any_l", F.lit(False)), F.lit("F"))
-            .when(~F.coalesce("any_u", F.lit(False)), F.lit("L"))
-            .otherwise(F.lit("U")).alias("st"))
-        state = cut_lineage(nxt)
-    leaders = state.where(F.col("st") == "L").select("r")
-    follower_of = edges.join(leaders.withColumnRenamed("r", "src"), "src") \
-        .join(state.where(F.col("st") == "F").select(F.col("r").alias("dst")), "dst") \
-        .groupBy("dst").agg(F.min("src").alias("leader"))
+    led = cut_lineage(first_registered(ranked.select(F.col("_rank").alias("r"), "features", "n"), sample_min, reference_min))
     max_seq = index.select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    reg = global_rank(leaders, ["r"], "_lrank")
+    numbered = global_rank(led.where("leader = r").select("r"), ["r"], "_lrank").withColumn("seq", max_seq + F.col("_lrank"))
     keyed = ranked.select("file_md5", F.col("_rank").alias("r"))
-    registered = reg.join(keyed, "r").select(
-        "file_md5", C.digest_to_id("file_md5").alias("meta_id"), F.lit("registered").alias("outcome"),
-        F.col("r").alias("order_rank"), (max_seq + F.col("_lrank")).alias("seq"))
-    followers = follower_of.join(keyed.withColumnRenamed("r", "dst"), "dst") \
-        .join(keyed.select(F.col("r").alias("leader"), F.col("file_md5").alias("_lm")), "leader") \
-        .select("file_md5", C.digest_to_id("_lm").alias("meta_id"), F.lit("matched_item").alias("outcome"),
-                F.col("dst").alias("order_rank"), F.lit(None).cast("long").alias("seq"))
+    names = keyed.select(F.col("r").alias("leader"), F.col("file_md5").alias("_lm"))
+    own = F.col("leader") == F.col("r")
+    resolved = keyed.join(led, "r").join(names, "leader").join(numbered.select("r", "seq"), "r", "left").select(
+        "file_md5", C.digest_to_id("_lm").alias("meta_id"), F.when(own, "registered").otherwise("matched_item").alias("outcome"),
+        F.col("r").alias("order_rank"), "seq")
     matched = by_index.select(
         "file_md5", "meta_id", F.lit("matched_index").alias("outcome"), F.lit(None).cast("long").alias("order_rank"),
         F.lit(None).cast("long").alias("seq"))
-    return matched.unionByName(followers).unionByName(registered)
+    return matched.unionByName(resolved)
 
 
 def register_content(requests: DataFrame, payloads: DataFrame, index: DataFrame) -> DataFrame:

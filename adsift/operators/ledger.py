@@ -216,8 +216,68 @@ FROM creatives WHERE status IN ('md5_err','no_exists','dna_err')
 """
 
 
+# ---------------------------------------------------------------- cut-offs
+
+INPUT_DUE_HOUR = 11  # of the day after, UTC
+
+
+def _moment(day, hour: int) -> F.Column:
+    """The given UTC hour of a day, whatever the session time zone."""
+    return F.timestamp_micros((F.unix_date(day).cast("long") * 24 + hour) * 3_600_000_000)
+
+
+def day_cutoffs(requests: DataFrame, return_ledger: DataFrame, as_of=None) -> DataFrame:
+    """When each day's request drop and results fall due, and how far the day has come.
+
+    Covers every day from the first request to the day before ``as_of``.  A day whose results were
+    not delivered is ``missed`` once no new delivery of it would start.
+    """
+    now, today = C.as_of_lit(as_of), C.as_of_day(as_of)
+    counts = requests.groupBy(F.col("url_date").alias("day")).agg(F.count(F.lit(1)).alias("requests"))
+    days = counts.agg(F.min("day").alias("first")).where(F.col("first") < F.lit(today)) \
+        .select(F.explode(F.sequence("first", F.lit(today - _dt.timedelta(days=1)))).alias("day"))
+    sent = return_ledger.where("status = 'upload_ok'").select(F.col("daily").alias("day"), F.lit(True).alias("_sent")).distinct()
+    latest, earliest = (-d for d in S.DELIVERY_DAYS)  # a delivery looks this many days back
+    rows = days.join(counts, "day", "left").join(sent, "day", "left").select(
+        "day", F.coalesce("requests", F.lit(0)).cast("long").alias("requests"),
+        _moment(F.date_add("day", 1), INPUT_DUE_HOUR).alias("input_due_at"),
+        _moment(F.date_add("day", earliest), S.DELIVERY_NOT_BEFORE.hour).alias("results_due_at"),
+        F.date_add("day", latest).alias("last_day"), "_sent")
+    state = (F.when(F.col("_sent"), "delivered")
+             .when((F.col("requests") == 0) & (now > F.col("input_due_at")), "input_missing")
+             .when(F.col("requests") == 0, "input_open")
+             .when(now <= F.col("results_due_at"), "waiting")
+             .when(F.lit(today) <= F.col("last_day"), "due").otherwise("missed"))
+    return rows.select("day", "requests", "input_due_at", "results_due_at", "last_day", state.alias("state"))
+
+
+DAY_CUTOFFS_SQL = """
+WITH c AS (SELECT url_date AS day, count(*) AS requests FROM url_requests GROUP BY url_date),
+     d AS (SELECT unnest(generate_series((SELECT min(day) FROM c), DATE '2016-10-28', INTERVAL 1 DAY))::DATE AS day),
+     r AS (SELECT day, coalesce(requests, 0)::BIGINT AS requests, day + INTERVAL 35 HOUR AS input_due_at,
+                  day + INTERVAL 49 DAY + INTERVAL 8 HOUR AS results_due_at, (day + INTERVAL 55 DAY)::DATE AS last_day
+           FROM d LEFT JOIN c USING (day))
+SELECT *, CASE WHEN day IN (SELECT daily FROM return_ledger WHERE status = 'upload_ok') THEN 'delivered'
+               WHEN requests = 0 AND TIMESTAMP '2016-10-29 12:00:00' > input_due_at THEN 'input_missing'
+               WHEN requests = 0 THEN 'input_open'
+               WHEN TIMESTAMP '2016-10-29 12:00:00' <= results_due_at THEN 'waiting'
+               WHEN DATE '2016-10-29' <= last_day THEN 'due' ELSE 'missed' END AS state
+FROM r
+"""
+
+
 # ---------------------------------------------------------------- alerts
 
+def missing_drop_alerts(drops: DataFrame, as_of=None) -> DataFrame:
+    """Customer and operator hear of every account whose drop of yesterday is not ready after the morning cut-off."""
+    from adsift.sources.drops import discover_drops
+
+    late = C.as_of_lit(as_of) > _moment(F.lit(C.as_of_day(as_of)), INPUT_DUE_HOUR)
+    return discover_drops(drops, as_of=as_of).where(~F.col("ready") & (F.col("day") >= F.lit(_day(as_of, -1))) & late).select(
+        "day", F.lit("request_manifest_missing").alias("kind"),
+        F.explode(F.array(F.lit("customer"), F.lit("operator"))).alias("audience"), F.col("account").alias("detail"))
+
+
 def derive_alerts(drops: DataFrame, input_ledger: DataFrame, return_ledger: DataFrame,
                   creative_days: DataFrame, creatives: DataFrame, as_of=None) -> DataFrame:
     """Who hears about which event, one row per (day, kind, audience).
@@ -227,20 +287,11 @@ def derive_alerts(drops: DataFrame, input_ledger: DataFrame, return_ledger: Data
     to both.  Creative gate failures go to the operator, delivered creative
     reports to both, each with the day's problem files.
     """
-    from adsift.sources.drops import discover_drops, verify_manifest
+    from adsift.sources.drops import verify_manifest
 
     spark = drops.sparkSession
     yesterday = _day(as_of, -1)
-    t = as_of or S.DEFAULT_AS_OF
-    if isinstance(t, str):
-        t = _dt.datetime.fromisoformat(t)
-    if t.tzinfo is not None:
-        t = t.astimezone(_dt.timezone.utc)
-    past_cutoff = F.lit(t.time() > _dt.time(11, 0, 0))
-    disc = discover_drops(drops, as_of=as_of)
-    a1 = disc.where(~F.col("ready") & (F.col("day") >= F.lit(yesterday)) & past_cutoff).select(
-        "day", F.lit("request_manifest_missing").alias("kind"),
-        F.explode(F.array(F.lit("customer"), F.lit("operator"))).alias("audience"), F.col("account").alias("detail"))
+    a1 = missing_drop_alerts(drops, as_of)
     ver = verify_manifest(drops).withColumn("day", C.yyyymmdd_to_date(C.base_name("dir")))
     a2 = ver.where((F.col("verdict") == "bad_md5") & (F.col("day") >= F.lit(yesterday))).select(
         "day", F.lit("request_checksum_mismatch").alias("kind"), F.lit("operator").alias("audience"),
@@ -307,6 +358,10 @@ def rerunnable_days_job(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "drop_files"))
 
 
+def day_cutoffs_job(spark: SparkSession, root: str) -> DataFrame:
+    return day_cutoffs(read_table(spark, root, "url_requests"), read_table(spark, root, "return_ledger"))
+
+
 def stage_durations_job(spark: SparkSession, root: str) -> DataFrame:
     return stage_durations(read_table(spark, root, "input_ledger"), read_table(spark, root, "return_ledger"))
 

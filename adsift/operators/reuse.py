@@ -98,26 +98,58 @@ def fallback_urls(requests: DataFrame) -> DataFrame:
 PAYLOAD_SCHEMA = "url string, content binary, served_bytes long, latency_ms int, content_type string"
 
 
-def _fetch_batches(fetcher):
+FETCHED_AT_ONCE = 1 << 26  # bytes that a task gathers before it hands them on
+
+
+def _fetch_turns(fetcher):
+    """Fetch the ``urls`` of each row in order, and of each ``turn_of`` only up to its first payload or foreign row."""
     import time
 
     import pandas as pd
 
+    def fetch(url):
+        t = time.monotonic()
+        try:
+            content, served, ctype = fetcher(url)
+        except Exception:
+            content, served, ctype = None, 0, None
+        ms = int((time.monotonic() - t) * 1000)
+        return url, content, int(served if served is not None else len(content or b"")), ms, ctype
+
     def run(batches):
+        columns = ["url", "content", "served_bytes", "latency_ms", "content_type"]
+        group, done = None, False
         for pdf in batches:
-            rows = []
-            for url in pdf["url"]:
-                t = time.monotonic()
-                try:
-                    content, served, ctype = fetcher(url)
-                except Exception:
-                    content, served, ctype = None, 0, None
-                ms = int((time.monotonic() - t) * 1000)
-                rows.append((url, content, int(served if served is not None else len(content or b"")), ms, ctype))
-            yield pd.DataFrame(rows, columns=["url", "content", "served_bytes", "latency_ms", "content_type"])
+            rows, size = [], 0
+            for turn_of, mine, urls in zip(pdf["turn_of"], pdf["mine"], pdf["urls"]):
+                if turn_of != group:
+                    group, done = turn_of, False
+                done = done or not mine
+                for url in urls:
+                    if done:
+                        break
+                    rows.append(fetch(url))
+                    done, size = bool(rows[-1][1]), size + len(rows[-1][1] or b"")
+                if size > FETCHED_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
     return run
 
 
+def fetch_in_turn(rows: DataFrame, fetcher, parallelism: int | None = None) -> DataFrame:
+    """Fetch rows (``turn_of``, ``place``, ``mine``, ``urls``) one after the other within each ``turn_of``.
+
+    A turn ends with the first payload, or at a row that is not ``mine``.  Returns every URL tried, as rows
+    shaped like ``payloads``.
+    """
+    from adsift.session import ship_package
+
+    ship_package(rows.sparkSession)
+    rows = rows.repartition(int(parallelism), "turn_of") if parallelism else rows.repartition("turn_of")
+    return rows.sortWithinPartitions("turn_of", "place").select("turn_of", "mine", "urls").mapInPandas(_fetch_turns(fetcher), PAYLOAD_SCHEMA)
+
+
 def fetch_urls(urls: DataFrame, fetcher, parallelism: int | None = None) -> DataFrame:
     """Fetch every distinct URL with a caller-supplied function, as rows shaped like ``payloads``.
 
@@ -127,13 +159,9 @@ def fetch_urls(urls: DataFrame, fetcher, parallelism: int | None = None) -> Data
     result can be stored by content address and passed to the workers in
     place of the ``payloads`` table.
     """
-    from adsift.session import ship_package
-
-    ship_package(urls.sparkSession)
     u = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    if parallelism:
-        u = u.repartition(int(parallelism), "url")
-    return u.mapInPandas(_fetch_batches(fetcher), PAYLOAD_SCHEMA)
+    return fetch_in_turn(u.select(F.col("url").alias("turn_of"), F.lit(0).alias("place"), F.lit(True).alias("mine"), F.array("url").alias("urls")),
+                         fetcher, parallelism)
 
 
 def store_payloads(payloads: DataFrame, store_path: str) -> DataFrame:
@@ -228,13 +256,17 @@ def current_root(roots_col: str = "_roots") -> F.Column:
 
 def anchor_reuse(requests: DataFrame, payloads: DataFrame, window=S.REUSE_WINDOW_DAYS,
                  min_bytes=S.REUSE_MIN_NAME_BYTES) -> DataFrame:
-    """Role of each request under the anchor recurrence: root, borrower or failed."""
+    """Role of each request under the anchor recurrence: root, borrower or failed.
+
+    An empty domain equals no other, so such a request is judged by its own fetch alone.
+    """
     rows = requests.where(F.col("domain").isNotNull() & reusable_name("file_name", min_bytes)) \
-        .select("id", *KEY, "url_date", "url")
+        .select("id", "file_name", C.blank_to_null("domain").alias("domain"), "url_date", "url")
     ok = payloads.where(F.octet_length("content") > 0).select("url", F.lit(True).alias("ok"))
     rows = rows.join(ok, "url", "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
-    roots = anchor_roots(rows, list(KEY), "ok", window)
-    j = rows.join(roots, list(KEY), "left").withColumn("_root", current_root())
+    roots = anchor_roots(rows.where("domain is not null"), list(KEY), "ok", window)
+    alone = F.when(F.col("domain").isNull() & F.col("ok"), F.struct(F.col("url_date").alias("d"), "id"))
+    j = rows.join(roots, list(KEY), "left").withColumn("_root", F.coalesce(current_root(), alone))
     role = (F.when(F.col("_root").isNull(), "failed")
             .when(F.col("_root.id") == F.col("id"), "root")
             .when(F.datediff("url_date", F.col("_root.d")) <= window, "borrower")
@@ -281,11 +313,11 @@ def propagate_identity(requests: DataFrame, assignments: DataFrame) -> DataFrame
     return j.where(~F.col("old_meta").eqNullSafe(F.col("new_meta"))).select("id", "file_md5", "old_meta", "new_meta")
 
 
-def apply_identity(requests: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The request table with every row of an assigned digest carrying its identifier."""
+def renamed_requests(requests: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The request rows that take another identifier when each digest's new one is spread, as they are afterwards."""
     a = assignments.where(F.col("meta_id").isNotNull()).select("file_md5", F.col("meta_id").alias("_new"))
-    return requests.join(a, "file_md5", "left").withColumn("match_meta", F.coalesce("_new", "match_meta")) \
-        .drop("_new").select(*requests.columns)
+    return requests.join(a, "file_md5").where(~F.col("match_meta").eqNullSafe(F.col("_new"))) \
+        .withColumn("match_meta", F.col("_new")).select(*requests.columns)
 
 
 def skip_cached(requests: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from adsift.operators import requests as R
 from adsift.operators.common import global_rank
 from adsift.operators.delivery import run_daily_delivery
 from adsift.operators.monitoring import task_number
-from adsift.operators.reuse import apply_identity
+from adsift.operators.reuse import renamed_requests
 from adsift.plans import workers as W
 from adsift.plans.creatives import run_creative_day_ingest
 from adsift.plans.imports import run_daily_request_import
@@ -27,6 +27,11 @@ from adsift.sources.tables import read_table
 from adsift.streaming.tasks import check_records
 
 
+def _with_ids(requests: DataFrame, ids: DataFrame) -> DataFrame:
+    """The request rows that a job is about to change."""
+    return requests.join(ids.select("id"), "id", "left_semi")
+
+
 # ---------------------------------------------------------------- queues
 
 def emit_tasks(store: TableStore, queue: str, fields: DataFrame, as_of=None) -> DataFrame:
@@ -53,7 +58,8 @@ def run_dispatch(store: TableStore, kind: str = "first", as_of=None) -> DataFram
     claims = cut_lineage(R.claim(requests, tasks, kind))
     queue = {"first": "fetch"}.get(kind, kind)
     emit_tasks(store, queue, tasks.join(claims.where("claimed").select("id"), "id", "left_semi"), as_of)
-    store.replace("url_requests", R.apply_claims(requests, claims))
+    claimed = claims.where("claimed")
+    store.update("url_requests", R.apply_claims(_with_ids(requests, claimed), claimed))
     return claims
 
 
@@ -76,29 +82,46 @@ def run_recovery(store: TableStore) -> DataFrame:
     """Put lost requests back, so that they are dispatched again; returns them."""
     requests = store.read("url_requests")
     lost = cut_lineage(recover_lost_tasks(requests, store.read("task_messages")))
-    store.replace("url_requests", R.apply_claims(requests, lost.withColumn("claimed", F.lit(True))))
+    store.update("url_requests", R.apply_claims(_with_ids(requests, lost), lost.withColumn("claimed", F.lit(True))))
     return lost
 
 
 # ---------------------------------------------------------------- workers
 
-def run_fetch_worker(store: TableStore, statuses=("downloading",), as_of=None, emit: bool = True) -> DataFrame:
-    """Resolve claimed requests, write their new state, and emit match tasks for those with bytes."""
-    requests = store.read("url_requests")
-    outcomes = cut_lineage(W.fetch_worker(requests, store.read("payloads"), statuses))
-    after = W.apply_fetch_outcomes(requests, outcomes)
+def _payloads(store: TableStore) -> DataFrame:
+    """The bytes of every payload at hand: those that URLs serve and those stored by earlier fetches."""
+    served, stored = store.read("payloads").select("content"), store.read("stored_payloads")
+    return served if stored is None else served.unionByName(stored.select("content"))
+
+
+def run_fetch_worker(store: TableStore, statuses=("downloading",), as_of=None, emit: bool = True, fetcher=None,
+                     parallelism: int | None = None) -> DataFrame:
+    """Resolve claimed requests, store their payloads, write their new state, and emit match tasks for those with bytes.
+
+    URLs are looked up in the ``payloads`` table, or fetched with ``fetcher``, which is then
+    asked only for payloads that no request can borrow.
+    """
+    requests, payloads = store.read("url_requests"), store.read("payloads")
+    if fetcher is not None:
+        payloads = W.fetch_needed(requests, fetcher, scratch_path(store.spark, "fetched"), statuses, parallelism)
+    outcomes = cut_lineage(W.fetch_worker(requests, payloads, statuses))
+    after = cut_lineage(W.apply_fetch_outcomes(_with_ids(requests, outcomes), outcomes))
+    fetched = after.join(outcomes.where("outcome = 'fetched'").select("id"), "id", "left_semi")
+    contents = payloads.where(F.octet_length("content") > 0).groupBy(C.md5_hex("content").alias("file_md5")).agg(F.any_value("content").alias("content"))
+    store.append("stored_payloads", fetched.join(contents, "file_md5").select("video_path", "file_md5", "content"))
     if emit:
         got = outcomes.where(F.col("outcome") != "failed").select("id")
         emit_tasks(store, "match", R.match_task_fields(after.join(got, "id", "left_semi")), as_of)
-    store.replace("url_requests", after)
+    store.update("url_requests", after)
     return outcomes
 
 
 def run_match_worker(store: TableStore, statuses=("download_success", "query")) -> DataFrame:
     """Match fetched requests against the index and write their new state; the index stays as it is."""
     requests = store.read("url_requests")
-    outcomes = cut_lineage(W.match_worker(requests, store.read("payloads"), store.read("content_index"), statuses))
-    store.replace("url_requests", W.apply_match_outcomes(requests, outcomes))
+    outcomes = cut_lineage(W.match_worker(requests, _payloads(store), store.read("content_index"), statuses,
+                                          feature_store=f"{store.state_dir}/fingerprints"))
+    store.update("url_requests", W.apply_match_outcomes(_with_ids(requests, outcomes), outcomes))
     return outcomes
 
 
@@ -108,13 +131,13 @@ def run_unmatched_sweep(store: TableStore, day, as_of=None) -> DataFrame:
     The index is written first.  After a stop, the sweep finds its own
     entries there and gives the same identifiers.
     """
-    requests, payloads, index = (store.read(n) for n in ("url_requests", "payloads", "content_index"))
-    found = cut_lineage(W.unmatched_sweep(requests, payloads, index, day))
+    requests, payloads, index = store.read("url_requests"), _payloads(store), store.read("content_index")
+    features = f"{store.state_dir}/fingerprints"
+    found = cut_lineage(W.unmatched_sweep(requests, payloads, index, day, features))
     new = found.where(F.col("outcome") == "registered")
-    features = I.payload_fingerprints(payloads, only=new).select("file_md5", "features")
-    store.append("content_index", new.join(features, "file_md5").select(
+    store.append("content_index", new.join(I.stored_fingerprints(payloads, new, features).select("file_md5", "features"), "file_md5").select(
         "meta_id", "seq", C.as_of_lit(as_of).alias("registered_at"), F.lit("request").alias("source"), "features"))
-    store.replace("url_requests", apply_identity(requests, found))
+    store.update("url_requests", renamed_requests(requests, found))
     return found
 
 

@@ -20,7 +20,9 @@ from adsift.functions import columns as C
 from adsift.operators.monitoring import task_id, task_number
 from adsift.operators.requests import missing_keys, task_json
 from adsift.operators.reuse import KEY, payload_facts, reusable_name
+from adsift.plans.workers import apply_fetch_outcomes
 from adsift.session import cut_lineage
+from adsift.sources.store import TableStore
 from adsift.sources.tables import read_table
 from adsift.streaming.common import earlier_batches, output_root, run_available, table_stream, write_batch, write_once
 
@@ -99,12 +101,32 @@ def decide(tasks: DataFrame, known: DataFrame, facts: DataFrame, brothers: DataF
     return result, keys.select(*KEY, F.explode("new").alias("r")).select(*KEY, "r.d", "r.id", "r.md5", "r.path")
 
 
+def fetched_requests(requests: DataFrame, tasks: DataFrame, outcomes: DataFrame, facts: DataFrame,
+                     fallback_after=S.FALLBACK_AFTER_ATTEMPTS) -> DataFrame:
+    """The request rows that the outcomes of their tasks change, as they are afterwards."""
+    fallback = F.when(F.col("download_count") >= fallback_after, C.fallback_url("url"))
+    tried = tasks.select("id", F.explode(F.array_compact(F.array("url", fallback))).alias("url")).join(facts, "url") \
+        .groupBy("id").agg(F.max("served").alias("served"), F.max(F.when(F.col("ok"), F.struct("md5", "len", "latency"))).alias("got"))
+    reused, fetched = F.col("outcome") == "reused", F.col("outcome") == "fetched"
+    rows = outcomes.join(tried, "id", "left").join(requests.select("id", "file_size", "download_count"), "id").select(
+        "id", "outcome", "file_md5", "brother_id",
+        F.when(reused, F.col("file_size")).when(fetched, F.col("got.len")).otherwise(F.coalesce("served", F.lit(0))).cast("long").alias("file_size"),
+        (F.coalesce("download_count", F.lit(0)) + F.when(reused, 0).otherwise(1)).cast("int").alias("download_count"),
+        F.when(fetched, C.fetch_speed(F.col("got.len"), F.col("got.latency"))).cast("int").alias("download_speed"),
+        F.when(reused, F.col("video_path")).alias("donor_video_path"))
+    return apply_fetch_outcomes(requests.join(outcomes.select("id"), "id", "left_semi"), rows)
+
+
 def stream_name_reuse(spark: SparkSession, tables_root: str, out_root: str | None = None,
-                      max_files_per_trigger: int | None = None) -> str:
-    """Decide every request's first valid fetch task, and emit match tasks for those with bytes."""
+                      max_files_per_trigger: int | None = None, store: TableStore | None = None) -> str:
+    """Decide every request's first valid fetch task, and emit match tasks for those with bytes.
+
+    Each batch writes the new state of its requests to ``store``, by default one beside the outcomes.
+    """
     out = output_root(spark, "name-reuse", out_root)
+    store = store or TableStore(spark, tables_root, f"{out}/tables")
     requests = read_table(spark, tables_root, "url_requests")
-    facts = write_once(payload_facts(read_table(spark, tables_root, "payloads")).select("url", "ok", "md5"), f"{out}/served")
+    facts = write_once(payload_facts(read_table(spark, tables_root, "payloads")).drop("present"), f"{out}/served")
     stored = write_once(stored_roots(requests), f"{out}/stored-roots")
     tasks = parse_fetch_tasks(table_stream(spark, tables_root, "task_messages", max_files_per_trigger))
 
@@ -121,6 +143,8 @@ def stream_name_reuse(spark: SparkSession, tables_root: str, out_root: str | Non
         write_batch(roots, f"{out}/roots", batch_id)
         fields = result.where(F.col("outcome") != "failed").select(*S.MATCH_KEYS)
         write_batch(task_json(fields).select("id", F.lit("match").alias("queue"), "body"), f"{out}/match_tasks", batch_id)
+        changed = fetched_requests(store.read("url_requests"), first, result, facts)
+        store.update("url_requests", changed, once=f"reuse-{batch_id}")
         write_batch(result.select("id", "outcome", "brother_id", "file_md5"), f"{out}/outcomes", batch_id)
 
     run_available(tasks.writeStream.foreachBatch(handle), "name-reuse", spark, f"{out}/_checkpoint")

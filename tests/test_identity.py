@@ -1,6 +1,7 @@
 """Fingerprints, similarity search and order-dependent registration against direct models."""
 
 import hashlib
+import random
 
 import duckdb
 from pyspark.sql import functions as F
@@ -183,3 +184,42 @@ def test_extended_token_index_stays_exact(spark, sf001, tmp_path):
     got = I.search(fps, index, token_index=I.load_token_index(spark, path))
     want = I.match_content_job(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+EMPTY_INDEX = "meta_id string, seq long, registered_at timestamp, source string, features array<bigint>"
+
+
+def test_registration_in_batches_equals_sequential_model(spark, monkeypatch):
+    """Made-up sets in chains and clusters, with batches cut short."""
+    r = random.Random(11)
+    bases = [[r.randrange(10**6) for _ in range(12)] for _ in range(6)]
+    items = []
+    for i in range(150):
+        mixed = r.sample(r.choice(bases), r.randint(1, 9)) + r.sample(r.choice(bases), r.randint(0, 4)) + [r.randrange(10**6)]
+        items.append((f"{i:032x}", set(mixed)))
+    want = match_or_register(items, [])
+    monkeypatch.setattr(I, "MIN_COMPARISONS", 200)
+    monkeypatch.setattr(I, "COMPARISONS_PER_TOKEN", 0.5)
+    got = I.match_or_register(_sets_df(spark, items), spark.createDataFrame([], EMPTY_INDEX), ["file_md5"]).collect()
+    assert {r.file_md5: (r.meta_id, r.outcome) for r in got} == want
+    registered = sorted((r.order_rank, r.seq) for r in got if r.outcome == "registered")
+    assert [seq for _, seq in registered] == list(range(1, len(registered) + 1))
+
+
+def test_near_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    """Made-up near copies: each shares all but one of its features with every other."""
+    pairs = []
+    compare = I.matching_ranks
+
+    def counted(*args):
+        found = compare(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(I, "matching_ranks", counted)
+    n = 10_000
+    items = spark.range(n).select(F.format_string("%032x", "id").alias("file_md5"), F.array(
+        *[F.lit(i).cast("long") for i in range(12)], F.col("id") + 100).alias("features"), F.lit(13).alias("n"))
+    got = I.match_or_register(items, spark.createDataFrame([], EMPTY_INDEX), ["file_md5"])
+    assert got.groupBy("meta_id", "outcome").count().collect() and got.select("meta_id").distinct().count() == 1
+    assert sum(pairs) < 20 * n

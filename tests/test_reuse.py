@@ -2,7 +2,9 @@
 
 import datetime as dt
 import hashlib
+import random
 import re
+import uuid
 
 import duckdb
 import pytest
@@ -205,3 +207,58 @@ def test_payload_store_is_content_addressed(spark, sf001, tmp_path):
     distinct = pay.where("octet_length(content) > 0").selectExpr("md5(content)").distinct().count()
     assert a + b == distinct and c == 0 and stored.count() == distinct
     assert stored.where("md5(content) <> file_md5").count() == 0
+
+
+def test_requests_without_a_domain_name_never_share_a_root(spark):
+    rows = [req(1, "long_name_000.mp4", 0, domain=""), req(2, "long_name_000.mp4", 1, domain=""),
+            req(3, "long_name_000.mp4", 2, domain="", url="h.example/gone.mp4"), req(4, "long_name_000.mp4", 3, domain=None)]
+    df = spark.createDataFrame(rows, REQ_SCHEMA)
+    out = {r.id: (r.role, r.root_id) for r in RU.anchor_reuse(df, payload_df(spark, ["h.example/1.mp4", "h.example/2.mp4"])).collect()}
+    assert out == {1: ("root", 1), 2: ("root", 2), 3: ("failed", None)}
+
+
+def _fetched_one_by_one(rows, served):
+    """The URLs that a worker asks for when it takes the made-up requests one by one, and the ids that get a payload."""
+    roots = [(r[2], r[5], r[4], r[0]) for r in rows if r[9] == r[0]]
+    asked, got = set(), set()
+    for r in sorted((r for r in rows if r[10] == "downloading"), key=lambda r: (r[4], r[0])):
+        keyed = r[2] and len(r[2].encode()) > 10 and r[5] is not None
+        if keyed and any((n, d) == (r[2], r[5]) and (r[4] - day).days <= 60 for n, d, day, _ in roots):
+            got.add(r[0])
+            continue
+        for url in [r[3]] + ([r[3].split("?")[0]] if r[14] >= 5 and "?" in r[3] else []):
+            asked.add(url)
+            if url in served:
+                got.add(r[0])
+                roots.append((r[2], r[5], r[4], r[0]))
+                break
+    return asked, got
+
+
+def test_fetching_asks_only_for_payloads_that_no_request_can_borrow(spark, tmp_path):
+    r = random.Random(4)
+    urls = [f"h.example/{i}/clip.mp4" for i in range(60)]
+    served = set(r.sample(urls, 25))
+    rows = [req(i, r.choice(["long_name_000.mp4", "long_name_001.mp4", "long_name_002.mp4", "short.mp4", None]), r.randint(0, 200),
+                r.choice(["downloading"] * 6 + ["query_success"]), r.choice(["a.example", "b.example", None]),
+                url=r.choice(urls) + r.choice(["", "?t=1"]), count=r.choice([0, 5])) for i in range(1, 161)]
+    rows = [row if row[10] == "downloading" else (*row[:9], row[0] if row[0] % 3 else 0, *row[10:]) for row in rows]
+    rows += [req(1000 + i, "every_fetch_fails.mp4", i, "downloading", url=f"h.example/never/{i}.mp4") for i in range(20)]
+    log = tmp_path / "asked"
+    log.mkdir()
+
+    def fetcher(url):
+        (log / uuid.uuid4().hex).write_text(url)
+        return (url.encode() * 9, None, "video/mp4") if url in served else (None, 3, None)
+
+    df = spark.createDataFrame(rows, REQ_SCHEMA)
+    fetched = W.fetch_needed(df, fetcher, str(tmp_path / "fetched"))
+    asked = [f.read_text() for f in log.iterdir()]
+    want, got = _fetched_one_by_one(rows, served)
+    assert len(asked) == len(set(asked)) and set(asked) <= want
+    # What is left out is a URL whose form without a query string was fetched for another request.
+    assert all(url.split("?")[0] in asked for url in want - set(asked))
+    assert {r.id for r in W.fetch_worker(df, fetched).where("outcome <> 'failed'").collect()} == got
+    # A run that was stopped later finds all results.
+    W.fetch_needed(df, fetcher, str(tmp_path / "fetched"))
+    assert len(list(log.iterdir())) == len(asked)

@@ -18,6 +18,7 @@ CASES = [
     (monitoring.shared_payload_urls_job, monitoring.SHARED_PAYLOAD_URLS_SQL),
     (ledger.pending_files_job, ledger.PENDING_FILES_SQL),
     (ledger.stage_durations_job, ledger.STAGE_DURATIONS_SQL),
+    (ledger.day_cutoffs_job, ledger.DAY_CUTOFFS_SQL),
     (ledger.failure_gate_job, ledger.FAILURE_GATE_SQL),
     (ledger.problem_files_job, ledger.PROBLEM_FILES_SQL),
     (reuse.fetch_payloads_job, reuse.FETCH_PAYLOADS_SQL),

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from adsift.operators.identity import payload_fingerprints
+from adsift.sources.store import TableStore
 from adsift.sources.tables import read_table
 from adsift import streaming as ST
 from adsift.streaming.identify import match_digests, parse_match_tasks
@@ -177,3 +178,36 @@ def test_task_intake_restart_repeats_nothing(spark, sf001, tmp_path):
     ST.stream_task_intake(spark, root, out, max_files_per_trigger=1)
     recs = spark.read.parquet(f"{out}/records")
     assert recs.count() == first == recs.select("queue", "msg_offset").distinct().count()
+
+
+def test_streams_update_the_workflow_tables(spark, sf001, tmp_path):
+    root = str(tmp_path / "t")
+    stage(spark, sf001, root, 2)
+    store = TableStore(spark, root, str(tmp_path / "state"))
+    before, ledger = store.read("url_requests"), store.read("input_ledger")
+
+    out = str(tmp_path / "drops")
+    for _ in range(2):  # the second run finds nothing new
+        ST.stream_drops(spark, root, out, max_files_per_trigger=1, store=store)
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    loaded = outcomes.where("outcome = 'loaded'").agg(F.sum("records")).first()[0]
+    added = store.read("url_requests").join(before.select("id"), "id", "left_anti")
+    assert added.count() == loaded > 0 and added.where("status <> 'new'").isEmpty()
+    days = {r.daily: r for r in store.read("input_ledger").collect()}
+    assert len(days) == store.read("input_ledger").count()
+    for row in ST.stream_drops_ledger_job(spark, root).collect():
+        assert (days[row.daily].status, days[row.daily].files) == (row.status, row.files)
+    for row in ledger.collect():
+        assert (days[row.daily].id, days[row.daily].created_at) == (row.id, row.created_at)
+
+    out = ST.stream_name_reuse(spark, root, str(tmp_path / "reuse"), max_files_per_trigger=1, store=store)
+    want = spark.read.parquet(f"{out}/outcomes").join(before.select("id"), "id", "left_semi").select(
+        "id", F.when(F.col("outcome") == "failed", "download_failed").otherwise("download_success").alias("status"), "brother_id")
+    got = store.read("url_requests").select("id", "status", "brother_id").join(want.select("id"), "id", "left_semi")
+    assert want.count() == got.count() > 0 and got.exceptAll(want).isEmpty()
+
+    out = ST.stream_identify(spark, root, str(tmp_path / "match"), max_files_per_trigger=1, store=store)
+    want = spark.read.parquet(f"{out}/outcomes").join(before.select("id"), "id", "left_semi").where("outcome <> 'fingerprint_error'") \
+        .select("id", F.lit("query_success").alias("status"), "match_meta")
+    got = store.read("url_requests").select("id", "status", "match_meta").join(want.select("id"), "id", "left_semi")
+    assert want.count() == got.count() > 0 and got.exceptAll(want).isEmpty()
