@@ -7,9 +7,13 @@ their anchor and travel together as one piece.
 
 An anchor seen once needs no further look, and neither does one whose pieces are all equal.  For
 the rest, one copy of each different piece is fetched, and the pieces of an anchor are sorted together
-in a suffix array, where equal windows are neighbours.  An anchor with very many different pieces,
-such as a notice quoted in a third of all documents, is counted by digests of its windows
-instead, which needs no group to be in one place.
+in a suffix array, where equal windows are neighbours.
+
+An anchor may have very many different pieces, such as a notice quoted in a third of all documents,
+with other text around it each time.  Equal windows hold their anchor at the same distance, so pieces are
+cut at fixed distances from it, and the parts are grouped by the bytes that all their windows
+share.  Parts within the notice are then equal and count as one, and those that reach into the text around it
+part ways.  What is still crowded is cut more finely.
 """
 
 from __future__ import annotations
@@ -30,21 +34,17 @@ from adsift.sources.tables import read_table
 
 WINDOW = 400  # bytes of the shortest passage that counts
 GRAM = 32  # bytes of the strings whose smallest hash is the anchor
-MANY_PIECES = 1000  # different pieces of one anchor beyond which windows are counted by digest
+MANY_PIECES = 1000  # different pieces that are sorted together; an anchor with more is cut up
+PART_WINDOWS = (64, 8, 1)  # windows in a part, from cut to cut
+_READ_BYTES = 1 << 22  # bytes of a text whose anchors are found at once
 _SORT_BYTES = 1 << 20  # bytes of pieces sorted together
+_WORD = (1 << 64) - 1
 
 DOC = ["doc_id", "text_hash"]
 
 
-def anchors(data: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same anchor.
-
-    Gives the anchor, the first window's position, the number of windows, and whether the anchor
-    stands in the run more than once, as only then can a window repeat within it.
-    """
-    count = len(data) - window + 1
-    if count < 1:
-        return np.zeros(0, np.int64), np.arange(0), np.arange(0), np.zeros(0, bool)
+def _lowest(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each short string, and the smallest one in each window."""
     words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     grams = len(data) - GRAM + 1
     hashes = np.zeros(grams, np.uint64)
@@ -52,16 +52,49 @@ def anchors(data: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray,
         hashes = (hashes ^ words[at:at + grams]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(32)
     # The smallest of every `span` hashes, from running minima to both ends of blocks of that length.
-    span = window - GRAM + 1
+    span, count = window - GRAM + 1, len(data) - window + 1
     blocks = np.full((-(-grams // span), span), np.iinfo(np.uint64).max, np.uint64)
     blocks.ravel()[:grams] = hashes
     to_left = np.minimum.accumulate(blocks, axis=1).ravel()
     to_right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    lowest = np.minimum(to_right[:count], to_left[span - 1:span - 1 + count])
-    starts = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1])))
-    found, counts = lowest[starts], np.diff(starts, append=count)
-    again = [np.count_nonzero(hashes[a:a + n + span - 1] == h) > 1 for a, n, h in zip(starts.tolist(), counts.tolist(), found)]
-    return found.view(np.int64), starts, counts, np.array(again, bool)
+    return hashes, np.minimum(to_right[:count], to_left[span - 1:span - 1 + count])
+
+
+def _same_as_before(data: bytes, found: np.ndarray, starts: np.ndarray, windows: np.ndarray, window: int) -> np.ndarray:
+    """Whether each piece equals the one right before it, as in text that repeats itself."""
+    text, same = np.frombuffer(data, np.uint8), np.zeros(len(starts), bool)
+    maybe = np.flatnonzero((found[1:] == found[:-1]) & (windows[1:] == windows[:-1])) + 1
+    for step in np.unique(windows[maybe]).tolist():
+        own = maybe[windows[maybe] == step]
+        first, last = starts[own[0]], starts[own[-1]] + step + window - 1
+        differ = np.concatenate(([0], np.cumsum(text[first:last] != text[first - step:last - step])))
+        same[own] = differ[starts[own] + step + window - 1 - first] == differ[starts[own] - first]
+    return same
+
+
+def anchors(data: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows whose anchor is the same string at the same place.
+
+    Gives the anchor, the first window's position, the number of windows, and how many windows the run and
+    its equal successors have together; these are left out.
+    """
+    found = []
+    for offset in range(0, max(0, len(data) - window + 1), _READ_BYTES):
+        part = data[offset:offset + _READ_BYTES + window - 1]
+        hashes, lowest = _lowest(part, window)
+        starts = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1])))
+        cuts = [starts]
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(lowest)]):
+            # When a window leaves the anchor behind, the next place of the same string takes over.
+            again = np.flatnonzero(hashes[a:b - 1] == lowest[a]) if b - a > 1 else ()
+            if len(again):
+                cuts.append(again + a + 1)
+        starts = np.unique(np.concatenate(cuts))
+        counts = np.diff(starts, append=len(lowest))
+        first = np.flatnonzero(~_same_as_before(part, lowest[starts], starts, counts, window))
+        covered = np.add.reduceat(counts, first)
+        found.append((lowest[starts[first]].view(np.int64), starts[first] + offset, counts[first], covered))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.zeros(0, np.int64) for _ in range(4))
 
 
 def _schema(df: DataFrame, columns: list[str], more: str) -> str:
@@ -81,13 +114,13 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
                 digests += [xxhash.xxh3_64_intdigest(data[a:a + n + window - 1]) for a, n in zip(starts.tolist(), counts.tolist())]
             if rows:
                 own = pa.array(np.concatenate(rows))
-                anchor, start, count, again = (np.concatenate(x) for x in zip(*found))
+                anchor, start, count, covered = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch[c].take(own) for c in DOC), pa.array(anchor), pa.array(np.array(digests, np.uint64).view(np.int64)),
-                     pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(again)],
-                    names=[*DOC, "anchor", "piece", "start", "windows", "again"])
+                     pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(covered.astype(np.int32))],
+                    names=[*DOC, "anchor", "piece", "start", "windows", "covered"])
 
-    return docs.mapInArrow(run, _schema(docs, DOC, "anchor bigint, piece bigint, start int, windows int, again boolean"))
+    return docs.mapInArrow(run, _schema(docs, DOC, "anchor bigint, piece bigint, start int, windows int, covered int"))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -145,22 +178,42 @@ def _sorted_together(pieces: DataFrame, window: int) -> DataFrame:
         run, "anchor bigint, piece bigint, ranges array<struct<first int, after int>>")
 
 
-def _counted_by_digest(pieces: DataFrame, window: int) -> DataFrame:
-    """The same for anchors with very many pieces, by counting each window's 128-bit digest."""
+def _parts(pieces: DataFrame, size: int, window: int) -> DataFrame:
+    """Pieces cut at multiples of ``size`` from their anchor; ``anchor`` names the bytes that a part's windows share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for anchor, piece, copies, data in zip(*(batch[c].to_pylist() for c in ("anchor", "piece", "copies", "data"))):
-                digests = [xxhash.xxh3_128_digest(data[a:a + window]) for a in range(len(data) - window + 1)]
-                size = len(digests)
+                place = int(_lowest(data[:window], window)[0].argmin())
+                last = place - (len(data) - window)  # distance of the last window from the anchor
+                for block in range(last // size, place // size + 1):
+                    start, stop = place - min(place, block * size + size - 1), place - max(last, block * size)
+                    shared = data[place - block * size:max(0, place - block * size - size + 1 + window)]
+                    own = data[start:stop + window]
+                    rows.append((anchor, piece, start, xxhash.xxh3_64_intdigest(shared, block) ^ anchor & _WORD, xxhash.xxh3_64_intdigest(own), copies, own))
+            if rows:
+                whole, of, start, anchor, piece, copies, own = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(size, anchor)), pa.array(np.full(size, piece)), pa.array(np.full(size, copies)),
-                     pa.array(np.arange(size, dtype=np.int32)), pa.array(digests, pa.binary())],
-                    names=["anchor", "piece", "copies", "at", "digest"])
+                    [pa.array(whole, pa.int64()), pa.array(of, pa.int64()), pa.array(start, pa.int32()),
+                     *(pa.array(np.array([x & _WORD for x in ids], np.uint64).view(np.int64)) for ids in (anchor, piece)),
+                     pa.array(copies, pa.int64()), pa.array(own, pa.binary())],
+                    names=["whole_anchor", "whole_piece", "at", "anchor", "piece", "copies", "data"])
+
+    return pieces.mapInArrow(run, "whole_anchor bigint, whole_piece bigint, at int, anchor bigint, piece bigint, copies bigint, data binary")
+
 
-    windows = stored(pieces.mapInArrow(run, "anchor bigint, piece bigint, copies bigint, at int, digest binary"), "window-digests")
-    repeated = stored(windows.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1").select("digest"), "repeated-digests")
-    found = windows.join(repeated, "digest", "left_semi").groupBy("anchor", "piece").agg(F.collect_list("at").alias("at"))
-    return found.select("anchor", "piece", F.transform("at", lambda a: F.struct(a.alias("first"), (a + 1).alias("after"))).alias("ranges"))
+def _repeated(pieces: DataFrame, window: int, many: int, sizes: tuple[int, ...] = PART_WINDOWS) -> DataFrame:
+    """``anchor``, ``piece`` and the ``ranges`` of its windows that also start elsewhere."""
+    crowded = stored(pieces.groupBy("anchor").count().where(F.col("count") > many).select("anchor"), "crowded-anchors")
+    if not sizes or crowded.isEmpty():
+        return _sorted_together(pieces, window)
+    parts = stored(_parts(pieces.join(crowded, "anchor", "left_semi"), sizes[0], window), "parts")
+    distinct = parts.groupBy("anchor", "piece").agg(F.sum("copies").alias("copies"), F.any_value("data").alias("data"))
+    found = stored(_repeated(stored(distinct, "distinct-parts"), window, many, sizes[1:]).where(F.size("ranges") > 0), "repeated-parts")
+    moved = F.transform("ranges", lambda r: F.struct((r["first"] + F.col("at")).alias("first"), (r["after"] + F.col("at")).alias("after")))
+    whole = parts.join(found, ["anchor", "piece"]).groupBy(F.col("whole_anchor").alias("anchor"), F.col("whole_piece").alias("piece")) \
+        .agg(F.flatten(F.collect_list(moved)).alias("ranges"))
+    return _sorted_together(pieces.join(crowded, "anchor", "left_anti"), window).unionByName(whole)
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
@@ -177,18 +230,17 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ship_package(docs.sparkSession)
     docs = id_and_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     pieces = stored(_pieces(docs, window), "pieces")
-    varied = (F.min("piece") != F.max("piece")) | F.max("again")
-    seen = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), varied.alias("varied")).where("n > 1 or varied")
+    repeats_itself = F.col("covered") > F.col("windows")
+    times = F.when(repeats_itself, 2).otherwise(1)  # more than two makes no difference
+    seen = pieces.groupBy("anchor").agg(F.sum(times).alias("n"), (F.min("piece") != F.max("piece")).alias("varied")).where("n > 1")
     pieces = pieces.join(stored(seen, "repeated-anchors"), "anchor")
-    copied = pieces.where("not varied").select(*DOC, "start", F.array(F.struct(F.lit(0).alias("first"), F.col("windows").alias("after"))).alias("ranges"))
-    varied = stored(pieces.where("varied").select(*DOC, "anchor", "piece", "start", "windows"), "varied-pieces")
-    distinct = stored(varied.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("copies"), F.first("windows").alias("windows"),
+    copied = pieces.where(~F.col("varied") | repeats_itself).select(
+        *DOC, "start", F.array(F.struct(F.lit(0).alias("first"), F.col("covered").alias("after"))).alias("ranges"))
+    varied = stored(pieces.where("varied").select(*DOC, "anchor", "piece", "start", "windows", times.alias("times")), "varied-pieces")
+    distinct = stored(varied.groupBy("anchor", "piece").agg(F.sum("times").alias("copies"), F.first("windows").alias("windows"),
                                                             F.min(F.struct(*DOC, "start")).alias("place")), "distinct-pieces")
-    many = stored(distinct.groupBy("anchor").count().where(F.col("count") > many_pieces).select("anchor"), "common-anchors")
     texts = stored(_texts(docs, distinct, window), "piece-texts")
-    found = _sorted_together(texts.join(many, "anchor", "left_anti"), window).unionByName(
-        _counted_by_digest(texts.join(many, "anchor", "left_semi"), window))
-    found = stored(found.where(F.size("ranges") > 0), "repeated-windows")
+    found = stored(_repeated(texts, window, many_pieces).where(F.size("ranges") > 0), "repeated-windows")
     places = copied.unionByName(varied.join(found, ["anchor", "piece"]).select(*DOC, "start", "ranges"))
     cuts = places.groupBy(*DOC).agg(F.collect_set(F.struct("start", "ranges")).alias("cuts"))
 

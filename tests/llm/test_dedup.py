@@ -160,7 +160,7 @@ def test_suffix_arrays():
 
 @pytest.mark.parametrize("many_pieces", [1000, 3])
 def test_repeated_passages(spark, empty, many_pieces):
-    """With few pieces allowed per anchor, most windows are counted by digest instead."""
+    """With few pieces allowed per anchor, most anchors are cut up."""
     r, size = random.Random(2), 48
     words = ["".join(r.choices("abcdeé ", k=r.randint(2, 9))) for _ in range(40)]
     base = "".join(r.choices(words, k=100))
@@ -179,3 +179,24 @@ def test_repeated_passages(spark, empty, many_pieces):
     assert {x.doc_id: (bytes(x.kept), len(x.spans)) for x in got} == want
     assert all(x.n_bytes - sum(s.stop - s.start for s in x.spans) == len(x.kept) for x in got)
     assert repeats.drop_repeats(empty).isEmpty()
+
+
+def test_a_passage_of_many_documents_and_a_text_that_repeats_itself(spark):
+    r, size = random.Random(8), 400
+    notice = "".join(r.choices("abcdefgh ", k=520))
+    rows = [(i, "".join(r.choices("abcdefgh ", k=r.randint(0, 200))) + notice[r.choice([0, 0, 0, 40]):]
+             + "".join(r.choices("abcdefgh ", k=r.randint(0, 200)))) for i in range(1500)]
+    seen = Counter(hash(t[s:s + size]) for _, t in rows for s in range(len(t) - size + 1))
+    want = {}
+    for i, text in rows:
+        gone = set()
+        for s in range(len(text) - size + 1):
+            if seen[hash(text[s:s + size])] > 1:
+                gone.update(range(s, s + size))
+        want[i] = len(gone)
+    assert min(want.values()) >= 480
+    rows += [(2000, "It goes on and on. " * 1_000_000), (2001, "x" * 1_000_000 + "the end")]
+    got = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {x.doc_id: len(x.kept) for x in got}
+    assert left.pop(2000) == 0 and left.pop(2001) == 7
+    assert left == {i: len(text) - want[i] for i, text in rows[:1500]}
