@@ -41,6 +41,10 @@ SENTENCES = {
     "lgpl3-library": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "agpl3-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "apache-terms": "license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9 of this document",
+    "gpl2-preamble": "by contrast the gnu general public license is intended to guarantee your freedom to share and change free software to make sure the software is free for all its users",
+    "gpl3-preamble": "the gnu general public license is a free copyleft license for software and other kinds of works",
+    "agpl3-preamble": "the gnu affero general public license is a free copyleft license for software and other kinds of works specifically designed to ensure cooperation with the community in the case of network server software",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
@@ -50,10 +54,12 @@ RULES = {
     "ISC": [["isc-grant", "isc-warranty"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-warranty"]],
-    "Apache-2.0": [["apache-notice"]],
+    "Apache-2.0": [["apache-notice"], ["apache-terms"]],
     "GPL-2.0-or-later": [["gpl2-later"]],
     "GPL-3.0-or-later": [["gpl3-later"]],
-    "GPL-2.0": [["gpl2-only"]],
+    "GPL-2.0": [["gpl2-only"], ["gpl2-preamble"]],
+    "GPL-3.0": [["gpl3-preamble"]],
+    "AGPL-3.0": [["agpl3-preamble"]],
     "LGPL-2.1-or-later": [["lgpl2.1-later"]],
     "LGPL-3.0-or-later": [["lgpl3-later"], ["lgpl3-library"]],
     "AGPL-3.0-or-later": [["agpl3-later"]],
@@ -92,6 +98,9 @@ GRANT = (r"^(?:(?:this|the|our|all) (?:source )?(?:article|book|code|content|dat
          r"(?:licensed|released|distributed|(?:made )?available|published) under (?:the terms of )?(?:the |an? )?")
 GRANT_END = r" (?:please )?see (?:the )?(?:file )?(?:license|copying)\b.*$"
 SPDX = "SPDX-License-Identifier:"
+# A sentence that protects names, whosever they are.
+ENDORSE = r"^.*\bmay (?:not )?be used to endorse or promote products derived from this software without specific prior written permission$"
+UNKNOWN = "?"  # stands for a sentence with a cue that the catalogue doesn't hold
 
 # Every known sentence holds one of these, so texts without any need no reading.
 CUES = (r"(?i)licen[sc]e|permission|redistribut|warrant|liable|public[\W_]+domain|"
@@ -129,6 +138,10 @@ def _grant(words: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(words, GRANT, "licensed under "), GRANT_END, "")
 
 
+def _endorse(words: Column) -> Column:
+    return F.regexp_replace(words, ENDORSE, SENTENCES["bsd-endorse"])
+
+
 def _spdx(line: Column) -> Column:
     """One sentence for each licence of an SPDX expression."""
     terms = F.split(F.regexp_replace(F.substring_index(line, SPDX, -1), r"\s+WITH\s+[\w.-]+", ""), r"\s+(?:OR|AND)\s+")
@@ -136,12 +149,12 @@ def _spdx(line: Column) -> Column:
 
 
 def sentence_ids(text: Column, stops: str = READINGS[0], catalogue: Mapping[str, str] | None = None, cues: str = CUES) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
+    """Identifiers of the sentences of a text that hold a cue, in order, with a mark for each unknown one."""
     known = F.create_map(*(F.lit(x) for pair in (catalogue or _catalogue()).items() for x in pair))
     pieces = F.filter(F.split(text, stops), lambda s: s.rlike(cues))
     pieces = F.flatten(F.transform(pieces, lambda s: F.when(s.contains(SPDX), _spdx(s)).otherwise(F.array(s))))
     words = F.transform(pieces, normalised)
-    return F.array_compact(F.transform(words, lambda w: F.coalesce(F.try_element_at(known, w), F.try_element_at(known, _grant(w)))))
+    return F.transform(words, lambda w: F.coalesce(*(F.try_element_at(known, form) for form in (w, _grant(w), _endorse(w))), F.lit(UNKNOWN)))
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: Mapping[str, str] = SENTENCES,
@@ -151,7 +164,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns one row per input row: ``doc_id``, ``licences`` (SPDX names, sorted) and ``sentences``
     (identifiers of all known sentences in order, those that complete no rule too).  A
     sentence may stand on a line of its own or be wrapped over several, so a text is read in
-    each way.  Null and empty texts have no licences.  ``sentences``, ``rules`` and ``names`` replace
+    each way.  An unknown sentence about permissions or warranties within a licence makes it another
+    one.  Null and empty texts have no licences, and every row is scanned, repeated ones too.  ``sentences``, ``rules`` and ``names`` replace
     the built-in catalogue and have its form.
     """
     docs = id_and_text(docs, id_col, text_col)
@@ -166,7 +180,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return F.array(*(F.when(sequence.contains(f" {' '.join(rule)} "), F.lit(licence)) for licence, rule in _rules(rules, names)))
 
     found = F.array_compact(F.flatten(F.transform("ways", licences)))
-    longest = F.reduce("ways", none, lambda most, ids: F.when(F.size(ids) > F.size(most), ids).otherwise(most))
+    known = F.transform("ways", lambda ids: F.array_remove(ids, UNKNOWN))
+    longest = F.reduce(known, none, lambda most, ids: F.when(F.size(ids) > F.size(most), ids).otherwise(most))
     return read.select("doc_id", F.sort_array(F.array_distinct(found)).alias("licences"), longest.alias("sentences"))
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
 
 import xxhash
 
-# A comment, a declaration, or a tag whose quoted attributes may hold ">".
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+# A comment, a declaration, or a tag whose quoted attributes may hold ">".  The first two may lack their end.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 _LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements whose content is not markup.
@@ -51,17 +52,22 @@ def parse(html: str) -> Element:
     """The tree of a page.  Missing and stray tags are read as browsers mostly do."""
     root = Element("#page")
     open_elements, at = [root], 0
+    depths: defaultdict[str, list[int]] = defaultdict(list)  # where elements of each tag are open
 
     def close_to(depth: int) -> None:
         while len(open_elements) > depth:
-            open_elements.pop().close()
+            element = open_elements.pop()
+            element.close()
+            if open_elements:
+                depths[element.tag].pop()
+
+    def innermost(tags: set[str]) -> int:
+        return max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
 
     def close_last(tags: set[str], limits: set[str]) -> None:
-        for depth in range(len(open_elements) - 1, 0, -1):
-            if open_elements[depth].tag in tags:
-                return close_to(depth)
-            if open_elements[depth].tag in limits:
-                return
+        depth = innermost(tags)
+        if depth and depth > innermost(limits):
+            close_to(depth)
 
     while match := _TOKEN.search(html, at):
         if match.start() > at:
@@ -81,13 +87,14 @@ def parse(html: str) -> Element:
         element = Element(tag, " ".join(v for _, v in labels), " ".join(v for key, v in labels if key != "id"))
         open_elements[-1].parts.append(element)
         if tag in RAW:
-            end = re.compile(rf"</{tag}[^>]*>", re.I).search(html, at)
+            end = re.compile(rf"</{tag}[^>]*(?:>|\Z)", re.I).search(html, at)
             element.parts.append(html[at:end.start() if end else len(html)])
             element.close()
             at = end.end() if end else len(html)
         elif tag in EMPTY:
             element.close()
         else:
+            depths[tag].append(len(open_elements))
             open_elements.append(element)
     open_elements[-1].parts.append(unescape(html[at:]))
     close_to(0)

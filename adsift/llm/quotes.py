@@ -88,21 +88,25 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Messages in reply order, without quotes, ready for chat training.
 
-    Returns ``conversation_id`` (the id of its first message), ``path`` (ids from the first message to
-    this one; sorting by it puts every reply below what it answers), ``turn`` (answers
-    before it), ``role`` (``user`` for even turns, ``assistant`` for odd ones), ``message_id``, ``parent_id``
-    and ``text``.  See :func:`link_replies` for nulls and repeated rows.
+    Returns ``conversation_id`` (the id of its first message), ``turn`` (answers before it; sorting a
+    conversation by it puts every reply below what it answers), ``role`` (``user`` for even turns,
+    ``assistant`` for odd ones), ``message_id``, ``parent_id`` and ``text``.  See :func:`link_replies` for nulls and
+    repeated rows.
     """
     linked = stored(link_replies(messages, id_col, text_col), "replies")
-    none = F.array().cast(f"array<{linked.schema['message_id'].dataType.simpleString()}>")
     # Each round doubles how far up a message has looked, so there are as many rounds as the
-    # longest chain has binary digits.
-    paths = stored(linked.select("message_id", F.col("parent_id").alias("top"), F.array("message_id").alias("path")), "paths")
-    while not paths.where("top is not null").isEmpty():
-        above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("path").alias("upper"))
-        paths = stored(paths.join(above, "top", "left").select(
-            "message_id", F.col("next").alias("top"), F.concat(F.coalesce("upper", none), "path").alias("path")), "paths")
-    turn = F.size("path") - 1
-    return linked.join(paths, "message_id").select(
-        F.col("path")[0].alias("conversation_id"), "path", turn.alias("turn"),
-        F.when(turn % 2 == 0, "user").otherwise("assistant").alias("role"), "message_id", "parent_id", "text")
+    # longest chain has binary digits.  Only messages that haven't reached the first one go on.
+    done = linked.where("parent_id is null").select("message_id", F.col("message_id").alias("conversation_id"), F.lit(0).alias("turn"))
+    climbing = linked.where("parent_id is not null").select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("steps"))
+    done, climbing = stored(done, "placed"), stored(climbing, "climbing")
+    while not climbing.isEmpty():
+        above = done.select(F.col("message_id").alias("top"), "conversation_id", F.col("turn").alias("more"), F.lit(None).cast(
+            linked.schema["message_id"].dataType).alias("next")).unionByName(
+                climbing.select(F.col("message_id").alias("top"), F.lit(None).cast(linked.schema["message_id"].dataType).alias("conversation_id"),
+                                F.col("steps").alias("more"), F.col("top").alias("next")))
+        moved = stored(climbing.join(above, "top").select("message_id", "conversation_id", "next", (F.col("steps") + F.col("more")).alias("steps")), "climbed")
+        done = done.unionByName(moved.where("next is null").select("message_id", "conversation_id", F.col("steps").alias("turn")))
+        climbing = moved.where("next is not null").select("message_id", F.col("next").alias("top"), "steps")
+    return linked.join(done, "message_id").select(
+        "conversation_id", "turn", F.when(F.col("turn") % 2 == 0, "user").otherwise("assistant").alias("role"),
+        "message_id", "parent_id", "text")

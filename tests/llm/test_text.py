@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import defaultdict
 
 import pytest
@@ -203,6 +204,42 @@ def test_licence_headers(spark):
     assert {r.doc_id: r.licences for r in got} == {i: [name] for i, name, _ in rows}
 
 
+def test_bsd_licences_that_name_their_project(spark):
+    """Made-up holders in the official text, which has a third condition."""
+    head = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+            "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+            "the following disclaimer in the documentation and/or other materials provided with the distribution.\n\n")
+    tail = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT "
+            "NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.")
+    third = "may be used to endorse or promote products derived from this software without specific prior written permission.\n\n"
+    want = {head + tail: ["BSD-2-Clause"], head + "An unknown condition about a written permission.\n\n" + tail: []}
+    for names in ("3. Neither the name of Example Inc. nor the names of its contributors ", "3. Neither the name of the copyright holder nor the names of its contributors ",
+                  "3. Neither the name of the Example Project nor the names of its\ncontributors "):
+        want[head + names + third + tail] = ["BSD-3-Clause"]
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(want)), "doc_id int, text string")).collect()
+    assert [r.licences for r in sorted(got)] == list(want.values())
+
+
+def test_openings_of_full_licences(spark):
+    want = {
+        "Apache License\nVersion 2.0, January 2004\n\n1. Definitions.\n\n\"License\" shall mean the terms and conditions for use, reproduction,\n"
+        "and distribution as defined by Sections 1 through 9 of this document.": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nThe GNU General Public License is a free, copyleft license for\n"
+        "software and other kinds of works.\n": ["GPL-3.0"],
+    }
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(want)), "doc_id int, text string")).collect()
+    assert [r.licences for r in sorted(got)] == list(want.values())
+
+
+def test_licence_scans_of_odd_tables(spark):
+    """Repeated rows are scanned one by one, and a long text is read to its end."""
+    long = "Nothing to see here. " * 50_000 + "\nThis project is licensed under the MIT License."
+    docs = spark.createDataFrame([(1, long), (1, long), (None, None)], "doc_id int, text string")
+    assert sorted(r.licences for r in licences.scan_licences(docs).collect()) == [[], ["MIT"], ["MIT"]]
+    assert licences.scan_licences(docs.limit(0)).isEmpty()
+
+
 def test_licence_grants(spark):
     want = {
         "This project is licensed under the MIT License.": ["MIT"],
@@ -277,7 +314,8 @@ def test_conversations_from_quotes(spark):
         (8, "> Thanks, that works!\n>\n> Use sorted(), it is simple.\nGlad to hear."),
     ]
     got = {r.message_id: r for r in quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
-    assert {i: r.path for i, r in got.items()} == {1: [1], 2: [1, 2], 3: [1, 2, 3], 4: [1, 4], 5: [5], 6: [6], 7: [7], 8: [1, 2, 8]}
+    placed = {i: (r.conversation_id, r.parent_id, r.turn) for i, r in got.items()}
+    assert placed == {1: (1, None, 0), 2: (1, 1, 1), 3: (1, 2, 2), 4: (1, 1, 1), 5: (5, None, 0), 6: (6, None, 0), 7: (7, None, 0), 8: (1, 2, 2)}
     assert got[3].text == "Thanks, that works!" and (got[3].role, got[2].role, got[3].turn) == ("user", "assistant", 2)
     assert quotes.conversations(spark.createDataFrame([], "message_id long, text string")).isEmpty()
 
@@ -309,3 +347,23 @@ def test_only_quotes_leave_a_message(spark):
     got = {r.message_id: (r.parent_id, r.text) for r in quotes.link_replies(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert got == {1: (None, "What is 3 + 4?"), 2: (1, "7"), 3: (2, f"Ann wrote:\n{code}"), 4: (None, "On the wall he wrote:\nhello"),
                    5: (4, "\n!")}
+
+
+def test_a_long_thread(spark):
+    """A made-up thread in which every message answers the one before it."""
+    clash = [F.lit(1).alias(c) for c in ("hash", "first", "turn", "top", "parsed")]
+    words = lambda i: F.concat(F.lit("message number "), i, F.lit(" of a long thread"))
+    rows = spark.range(1, 5001).select(F.col("id").alias("message_id"), F.when(F.col("id") > 1, F.concat(
+        F.lit("> "), words(F.col("id") - 1), F.lit("\n"), words(F.col("id")))).otherwise(words(F.col("id"))).alias("text"), *clash)
+    got = quotes.conversations(rows)
+    assert got.where("conversation_id = 1 and turn = message_id - 1").count() == 5000 == got.count()
+
+
+def test_large_broken_pages_are_read_in_linear_time():
+    """Made-up pages of several megabytes that once took hours."""
+    pages = ["<b>" * 200_000 + "</i>" * 1_000_000 + "<p>text", "<p>text</p>" + "<!" * 2_000_000, "<p>text" + "<b>" * 100_000 + "<hr>" * 100_000,
+             "<p>text</p><script>" + "</script" * 500_000]
+    start = time.monotonic()
+    for page in pages:
+        assert main_text.main_text(markup.parse(page), set()) == "text"
+    assert time.monotonic() - start < 60
