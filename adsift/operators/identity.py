@@ -235,6 +235,27 @@ def load_token_index(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return spark.read.parquet(f"{path}/freq"), spark.read.parquet(f"{path}/prefix")
 
 
+def current_token_index(index: DataFrame, path: str) -> tuple[DataFrame, DataFrame] | None:
+    """The token index kept at ``path``, after adding the entries registered since it was last used.
+
+    The first call builds it.  Entries only ever come after those before, so the largest ``seq``
+    tells which are new.  None if an attempt to build it was stopped; searches then read the whole index.
+    """
+    spark = index.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    fs = folder(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder(path)):
+        write_token_index(index, path)
+    elif not fs.exists(folder(f"{path}/prefix/_SUCCESS")):
+        return None
+    else:
+        last = spark.read.parquet(f"{path}/prefix").agg(F.coalesce(F.max("seq"), F.lit(-1))).first()[0]
+        new = index.where(F.col("seq") > last)
+        if not new.isEmpty():
+            extend_token_index(new, path)
+    return load_token_index(spark, path)
+
+
 def search(samples: DataFrame, index: DataFrame, sample_key: str = "file_md5", token_index=None,
            sample_min=S.SAMPLE_MIN_PERCENT, reference_min=S.REFERENCE_MIN_PERCENT) -> DataFrame:
     """Lowest-seq matching entry per sample, using a stored token index when one is given.

@@ -117,10 +117,13 @@ def run_fetch_worker(store: TableStore, statuses=("downloading",), as_of=None, e
 
 
 def run_match_worker(store: TableStore, statuses=("download_success", "query")) -> DataFrame:
-    """Match fetched requests against the index and write their new state; the index stays as it is."""
-    requests = store.read("url_requests")
-    outcomes = cut_lineage(W.match_worker(requests, _payloads(store), store.read("content_index"), statuses,
-                                          feature_store=f"{store.state_dir}/fingerprints"))
+    """Match fetched requests against the index and write their new state; the index stays as it is.
+
+    Fingerprints and the search structure of the index are kept with the state and only ever extended.
+    """
+    requests, index = store.read("url_requests"), store.read("content_index")
+    outcomes = cut_lineage(W.match_worker(requests, _payloads(store), index, statuses, feature_store=f"{store.state_dir}/fingerprints",
+                                          token_index=I.current_token_index(index, f"{store.state_dir}/index_tokens")))
     store.update("url_requests", W.apply_match_outcomes(_with_ids(requests, outcomes), outcomes))
     return outcomes
 

@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from adsift.operators import identity as I
+from adsift.sources.tables import read_table
 from tests.models import block_features, digest_id, match_or_register, matches
 
 
@@ -223,3 +224,18 @@ def test_near_copies_are_not_compared_with_each_other(spark, monkeypatch):
     got = I.match_or_register(items, spark.createDataFrame([], EMPTY_INDEX), ["file_md5"])
     assert got.groupBy("meta_id", "outcome").count().collect() and got.select("meta_id").distinct().count() == 1
     assert sum(pairs) < 20 * n
+
+
+def test_kept_token_index_follows_the_index(spark, sf001, tmp_path, monkeypatch):
+    index = read_table(spark, sf001, "content_index")
+    path = str(tmp_path / "tokens")
+    middle = index.agg(F.expr("percentile_disc(0.5) within group (order by seq)")).first()[0]
+    I.current_token_index(index.where(F.col("seq") <= middle), path)
+    added = []
+    extend = I.extend_token_index
+    monkeypatch.setattr(I, "extend_token_index", lambda rows, *args: added.append(rows.count()) or extend(rows, *args))
+    for _ in range(2):  # the second time there is nothing to add
+        kept = I.current_token_index(index, path)
+    assert added == [index.where(F.col("seq") > middle).count()]
+    got, want = I.match_content(read_table(spark, sf001, "payloads"), index, token_index=kept), I.match_content_job(spark, sf001)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
