@@ -56,7 +56,8 @@ def test_anchor_reuse_equals_model(spark, data_root):
             f"select url from '{root}/payloads.parquet' where octet_length(content) > 0").fetchall()}
         rows = con.execute(f"select id, file_name, domain, url_date, url from '{root}/url_requests.parquet' "
                            f"where domain is not null and strlen(file_name) > 10").fetchall()
-        model = anchor_roles([(i, (n, d), day, u in ok) for i, n, d, day, u in rows])
+        # An empty domain equals no other, so its requests are groups of their own.
+        model = anchor_roles([(i, (n, d) if d else i, day, u in ok) for i, n, d, day, u in rows])
         got = {r.id: (r.role, r.root_id) for r in RU.anchor_reuse_job(spark, root).collect()}
         if scale == "sf0.01":
             assert got == model
