@@ -95,7 +95,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: int | None = None,
         .withColumn("sent", F.col("turn") * F.col("source_size") + F.col("total")).where("sent - size < target")
     queue = copies.select(F.lit(0).alias("queue"), (F.col("sent") / F.col("weight")).alias("finish"), "number", "sent", "size")
     taken = running_total(queue, "queue", ["finish", "number", "sent"], "size").where(F.col("total") <= budget)
-    reached = taken.groupBy("number").agg(F.max("sent").alias("reached"))
+    # One row per source, stored so that its size is known and a common source needs no shuffle.
+    reached = stored(taken.groupBy("number").agg(F.max("sent").alias("reached")), "reached")
     # A source's copies finish in order, so how far it came tells how often each document was taken.
     times = F.expr("(coalesce(reached, 0) - total + source_size) div source_size")
     return sent.join(reached, "number", "left").select(
