@@ -59,11 +59,7 @@ def test_anchor_reuse_equals_model(spark, data_root):
         # An empty domain equals no other, so its requests are groups of their own.
         model = anchor_roles([(i, (n, d) if d else i, day, u in ok) for i, n, d, day, u in rows])
         got = {r.id: (r.role, r.root_id) for r in RU.anchor_reuse_job(spark, root).collect()}
-        if scale == "sf0.01":
-            assert got == model
-        else:
-            # Repeated ids in the odd tables make a row's role ambiguous; every id still gets one.
-            assert set(got) == set(model)
+        assert got == model
 
 
 @pytest.mark.parametrize("name,reused", [("a" * 6 + ".mp4", False), ("a" * 7 + ".mp4", True),

@@ -32,6 +32,8 @@ CASES = [
     (creatives.creative_report_job, creatives.CREATIVE_REPORT_SQL),
     (monitoring.fetch_failure_reasons_job, monitoring.FETCH_FAILURE_REASONS_SQL),
     (monitoring.creative_match_quality_job, monitoring.CREATIVE_MATCH_QUALITY_SQL),
+    (monitoring.creative_placements_job, monitoring.CREATIVE_PLACEMENTS_SQL),
+    (monitoring.retry_yield_job, monitoring.RETRY_YIELD_SQL),
 ]
 
 
