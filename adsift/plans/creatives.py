@@ -35,12 +35,14 @@ def resolve_entries(drops: DataFrame, index: DataFrame, newest_first: bool = Fal
     entries = D.verify_creatives(drops)
     if days is not None:
         entries = entries.join(days.select("video_date"), "video_date", "left_semi")
+    entries = cut_lineage(entries)
     day_num = F.datediff("video_date", F.lit("1970-01-01").cast("date"))
     entries = entries.withColumn("ord1", -day_num if newest_first else day_num)
     ok = entries.where(F.col("status") == "ok").withColumn("path", F.concat_ws("/", "dir", "filename"))
-    blobs = drops.join(ok.select("path"), "path", "left_semi") \
+    # Only creatives are fingerprinted, and each once: request files are far longer.
+    blobs = D.creative_files(drops).join(ok.select("path"), "path", "left_semi") \
         .select("path", block_features("content").alias("features"))
-    ok = ok.join(blobs, "path", "left").withColumn("n", F.size("features"))
+    ok = cut_lineage(ok.join(blobs, "path", "left")).withColumn("n", F.size("features"))
     good = ok.where(F.col("n") > 0).withColumn("file_md5", F.col("expected"))
     items = good.groupBy("file_md5").agg(
         F.min_by(F.struct("features", "n"), F.struct("ord1", "number")).alias("_f"),
@@ -126,10 +128,10 @@ def run_creative_day_ingest(store: TableStore, as_of=None) -> DataFrame:
     drops, index, cdays, old = (store.read(n) for n in ("drop_files", "content_index", "creative_days", "creatives"))
     entries = cut_lineage(creative_day_ingest(drops, index, cdays, as_of))
     new = entries.where(F.col("status") == "insert_ok")
-    reg = drops.where(F.col("path").contains("/ReferenceCreative/")).select(
-        C.dir_name("path").alias("dir"), C.base_name("path").alias("filename"), block_features("content").alias("features")) \
+    reg = D.creative_files(drops).select(C.dir_name("path").alias("dir"), C.base_name("path").alias("filename"), "content") \
         .join(new, ["dir", "filename"])
-    reg = global_rank(reg.select(F.col("match_meta").alias("meta_id"), "features", "ord1", "number"), ["ord1", "number"], "rank")
+    reg = global_rank(reg.select(F.col("match_meta").alias("meta_id"), block_features("content").alias("features"), "ord1", "number"),
+                      ["ord1", "number"], "rank")
     store.append("content_index", I.registrations_to_index(reg, index, "creative", as_of))
     merged = upsert_creatives(old, new_creative_rows(entries, as_of))
     base_id = old.select(F.coalesce(F.max("id"), F.lit(0))).scalar()

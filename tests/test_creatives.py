@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 
 import duckdb
+from pyspark.sql import functions as F
 
 from adsift.operators import ledger as L
 from adsift.plans import creatives as CR
@@ -78,3 +79,23 @@ def test_creative_day_ingest_newest_first(spark, data_root):
     got = {(r.video_date, r.number): (r.status, r.file_size, r.match_meta)
            for r in CR.creative_day_ingest_job(spark, root).collect()}
     assert got == model(root, newest_first=True, days=days)
+
+
+def test_request_files_are_not_fingerprinted_with_the_creatives(spark, monkeypatch):
+    # A made-up creative, and a request file that is longer than any creative.
+    creative, folder = bytes(range(256)), "/sftp/creative/ReferenceCreative/2016_10/20161028"
+    name = f"{hashlib.md5(creative).hexdigest()}.mp4"
+    drops = spark.createDataFrame([(f"{folder}/filelist.txt", name.encode()), (f"{folder}/{name}", creative),
+                                   ("/sftp/a/DailyInput/2016_10/20161028/url_20161028-1.csv.gz", bytes(5000))], "path string, content binary")
+    index = spark.createDataFrame([], "meta_id string, seq long, features array<long>")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<long>")
+    def counted(content):
+        read.add(len(content))
+        return sorted(block_features(content))
+
+    monkeypatch.setattr(CR, "block_features", counted)
+    got = CR.ingest_creatives(drops, index).select("status", "match_meta").collect()
+    assert [tuple(r) for r in got] == [("insert_ok", digest_id(name[:32]))]
+    assert read.value == len(creative)
